@@ -138,6 +138,45 @@ def enrich(df: DataFrame, rules: RuleSet) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
+def cleaning_frame(raw: DataFrame, rules: RuleSet) -> DataFrame:
+    """Every distinct normalised line with what cleaning decides about it.
+
+    Columns: the eight source columns, ``copies``, ``rule`` (NULL when kept),
+    ``canonical`` (the code's canonical description), ``descriptions`` (the
+    code's distinct non-NULL descriptions among kept lines) and the derived
+    clean columns, filled for kept lines only.  The clean table, the audit
+    totals and the quarantine of removed lines are all projections of this one
+    frame, so a job can materialise it once and derive everything from it.
+    """
+    tagged = tag_removals(line_groups(normalize_lines(raw)), rules)
+    stats = description_stats(kept_lines(tagged))
+    lookup = stats.select(
+        F.col("stock_code").alias("_canon_code"),
+        F.col("canonical"),
+        F.col("descriptions"),
+    )
+    joined = tagged.join(lookup, tagged["stock_code"] == lookup["_canon_code"], "left").drop("_canon_code")
+    kept = F.col("rule").isNull()
+    new_description = F.when(F.col("stock_code").isNull(), F.col("description")).otherwise(F.col("canonical"))
+    price = F.when(kept, to_price("unit_price"))
+    out = (
+        joined.withColumn("clean_description", F.when(kept, new_description))
+        .withColumn("clean_price", price)
+        .withColumn("is_return", F.when(kept, is_return_invoice("invoice_no")))
+        .withColumn("revenue", F.when(kept, line_revenue("quantity", price)))
+        .withColumn("invoice_month", F.when(kept, F.date_format("invoice_date", "yyyy-MM")))
+    )
+    return rules.assign_branch(out, "country", "customer_id")
+
+
+def clean_rows(frame: DataFrame) -> DataFrame:
+    """The clean sales table from a ``cleaning_frame``."""
+    renamed = {"description": F.col("clean_description"), "unit_price": F.col("clean_price")}
+    return frame.filter(F.col("rule").isNull()).select(
+        *[renamed.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS]
+    )
+
+
 def clean_transactions(raw: DataFrame, rules: RuleSet, standardize: bool = True) -> DataFrame:
     """The clean sales table (13 columns) from raw invoice lines.
 

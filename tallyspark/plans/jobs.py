@@ -3,20 +3,38 @@
 Every job takes ``(spark, data_dir)`` and returns a DataFrame.  ``data_dir``
 is a folder holding the raw tables as Parquet (see ``sources.tables``).  Jobs
 build one lazy plan from the raw tables, so Catalyst prunes columns and pushes
-filters to the scans; jobs that publish files write them under the session's
-shared checkpoint folder and return what they wrote, read back.
+filters to the scans.  Jobs that publish files write them under a fresh
+folder in the session's shared checkpoint folder and return what they wrote,
+read back.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.operators import reports
-from tallyspark.operators.cleaning import clean_transactions
+from tallyspark.operators import (
+    approx,
+    audit,
+    customers,
+    insights,
+    invoices,
+    products,
+    profiling,
+    reports,
+    sampling,
+)
+from tallyspark.operators.cleaning import cleaning_frame, clean_rows, clean_transactions, surviving_lines
 from tallyspark.operators.rules import RuleSet, load_rules
+from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
+from tallyspark.session import checkpoint_root, job_folder
+from tallyspark.sources import sinks
 from tallyspark.sources.tables import (
     read_country_branches,
     read_excluded_codes,
+    read_extracts,
     read_invoice_lines,
 )
 
@@ -35,7 +53,116 @@ def _reporting_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales_frame(spark, data_dir, standardize=False)
 
 
-# ---- headline reports ---------------------------------------------------------
+# ---- cleaning and its audit ---------------------------------------------------
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean sales table and publish it with its audit.
+
+    The per-line cleaning frame is materialised once; from it the job writes
+    the sales table as Parquet partitioned by month, the same rows as CSV and
+    the one-row audit of the run.  Returns the written sales table.
+    """
+    out = job_folder(spark, "clean_sales")
+    raw = read_invoice_lines(spark, data_dir)
+    frame = sinks.write_stage(cleaning_frame(raw, rules_for(spark, data_dir)), os.path.join(out, "lines"))
+    sales = sinks.write_stage(clean_rows(frame), os.path.join(out, "sales"), partition_by=["invoice_month"])
+    sinks.export_csv(sales, os.path.join(out, "sales_csv"))
+    sinks.write_stage(audit.cleaning_audit(frame), os.path.join(out, "audit"))
+    return sales.select(*CLEAN_COLUMNS)
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_invoice_lines(spark, data_dir)
+    return audit.cleaning_audit(cleaning_frame(raw, rules_for(spark, data_dir)))
+
+
+def removed_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every removed row with its rule, written as a quarantine table and returned."""
+    raw = read_invoice_lines(spark, data_dir)
+    frame = cleaning_frame(raw, rules_for(spark, data_dir))
+    path = os.path.join(job_folder(spark, "removed_lines"), "quarantine")
+    return sinks.write_stage(audit.removed_lines(frame), path, partition_by=["rule"]).select(*SOURCE_COLUMNS, "rule")
+
+
+def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.rule_overlap(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+
+
+def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.description_conflicts(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+
+
+def canonical_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.canonical_descriptions(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+
+
+def description_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.description_changes(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+
+
+def linked_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = surviving_lines(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+    return products.linked_product_codes(kept)
+
+
+# ---- raw profiles ---------------------------------------------------------------
+
+
+def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_raw(read_invoice_lines(spark, data_dir))
+
+
+def missing_values_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.missing_values_profile(read_invoice_lines(spark, data_dir))
+
+
+def top_nonconforming_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.top_nonconforming_codes(read_invoice_lines(spark, data_dir))
+
+
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.top_countries(read_invoice_lines(spark, data_dir))
+
+
+def return_encoding_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.return_encoding_check(read_invoice_lines(spark, data_dir))
+
+
+def duplicate_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_line_groups(read_invoice_lines(spark, data_dir))
+
+
+def cross_extract_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.cross_extract_duplicates(read_invoice_lines(spark, data_dir), read_extracts(spark, data_dir))
+
+
+def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.late_arriving_lines(read_invoice_lines(spark, data_dir), read_extracts(spark, data_dir))
+
+
+def inconsistent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.inconsistent_invoices(read_invoice_lines(spark, data_dir))
+
+
+def unmapped_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.unmapped_countries(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+
+
+def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_cardinality_profile(read_invoice_lines(spark, data_dir))
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review sample, written as one CSV file with a header and returned."""
+    sample = sampling.review_sample(read_invoice_lines(spark, data_dir))
+    folder = os.path.join(job_folder(spark, "review_sample"), "sample_csv")
+    stage = sinks.write_stage(sample, folder + "_parquet")
+    sinks.export_csv(stage, folder, single_file=True)
+    return stage
+
+
+# ---- headline reports -----------------------------------------------------------
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +195,187 @@ def return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.branch_summary(_reporting_sales(spark, data_dir))
+
+
+# ---- findings -------------------------------------------------------------------
+
+
+def decline_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.decline_concentration(_reporting_sales(spark, data_dir))
+
+
+def decline_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.decline_pattern(_reporting_sales(spark, data_dir))
+
+
+def declining_and_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.declining_and_returning(_reporting_sales(spark, data_dir))
+
+
+def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.price_distribution(clean_sales_frame(spark, data_dir))
+
+
+def small_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.small_branches(_reporting_sales(spark, data_dir))
+
+
+def book_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.book_return_rate(_reporting_sales(spark, data_dir))
+
+
+def branch_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.branch_share(_reporting_sales(spark, data_dir))
+
+
+def multi_branch_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.multi_branch_customers(_reporting_sales(spark, data_dir))
+
+
+def return_rate_vs_decline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.return_rate_vs_decline(_reporting_sales(spark, data_dir))
+
+
+def branch_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.branch_period_change(_reporting_sales(spark, data_dir))
+
+
+def monthly_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.monthly_trend_change(_reporting_sales(spark, data_dir))
+
+
+# ---- accounts ---------------------------------------------------------------------
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_lifetime_summary(_reporting_sales(spark, data_dir))
+
+
+def account_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.account_rfm(_reporting_sales(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(_reporting_sales(spark, data_dir))
+
+
+def new_and_returning_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.new_and_returning_accounts(_reporting_sales(spark, data_dir))
+
+
+def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_monthly_activity(_reporting_sales(spark, data_dir))
+
+
+def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.purchase_intervals(_reporting_sales(spark, data_dir))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.revenue_concentration(_reporting_sales(spark, data_dir))
+
+
+def top_accounts_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.top_accounts_per_branch(_reporting_sales(spark, data_dir))
+
+
+# ---- products and invoices ----------------------------------------------------------
+
+
+def declining_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.declining_products(clean_sales_frame(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_return_rates(_reporting_sales(spark, data_dir))
+
+
+def product_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_buyer_overlap(clean_sales_frame(spark, data_dir))
+
+
+def top_products_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.top_products_per_branch(clean_sales_frame(spark, data_dir))
+
+
+def product_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_monthly_prices(_reporting_sales(spark, data_dir))
+
+
+def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return invoices.invoice_totals(_reporting_sales(spark, data_dir))
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return invoices.match_cancellations(_reporting_sales(spark, data_dir))
+
+
+# ---- approximate aggregates -----------------------------------------------------------
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(_reporting_sales(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(_reporting_sales(spark, data_dir))
+
+
+def approx_top_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_stock_codes(_reporting_sales(spark, data_dir))
+
+
+# ---- publishing ---------------------------------------------------------------------------
+
+
+def load_sales_table(spark: SparkSession, data_dir: str, table: str = "sales", jdbc_url: str | None = None) -> DataFrame:
+    """Publish the clean sales rows and reconcile control totals from the published copy.
+
+    By default the rows become catalog table ``table`` (a new version folder,
+    then an atomic switch of the table's location).  With ``jdbc_url`` they
+    replace a database table instead, using credentials from the environment
+    only.  Either way the control totals are computed by re-reading what was
+    published.
+    """
+    sales = clean_sales_frame(spark, data_dir)
+    if jdbc_url is not None:
+        sinks.publish_jdbc(sales, jdbc_url, table)
+        published = spark.read.format("jdbc").option("url", jdbc_url).option("dbtable", table).load()
+    else:
+        root = os.path.join(checkpoint_root(spark), "tallyspark", "tables")
+        sinks.publish_table(sales, table, root)
+        published = spark.table(table)
+    return published.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.countDistinct("customer_id").cast("bigint").alias("customers"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+REPORT_FEEDS = ("monthly_trend", "declining_accounts", "product_opportunity", "return_risk", "branch_summary")
+
+
+def export_dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five dashboard reports as named CSV files; list what was written.
+
+    The clean rows are materialised once and all five reports read them.  Each
+    report is small and ordered, so it is written by a single task, which
+    keeps its row order in the file.
+    """
+    out = job_folder(spark, "dashboard_feeds")
+    sales = sinks.write_stage(clean_sales_frame(spark, data_dir), os.path.join(out, "_sales"))
+    builders = {
+        "monthly_trend": reports.monthly_trend,
+        "declining_accounts": reports.declining_accounts,
+        "product_opportunity": reports.product_opportunity,
+        "return_risk": reports.return_risk,
+        "branch_summary": reports.branch_summary,
+    }
+    written = []
+    for name in REPORT_FEEDS:
+        report = builders[name](sales)
+        path = os.path.join(out, f"{name}.csv")
+        stage = sinks.write_stage(report.coalesce(1), path + ".parquet")
+        sinks.export_csv(report, path, single_file=True)
+        written.append((name, stage.count(), path))
+    return spark.createDataFrame(written, "report string, rows bigint, path string")
