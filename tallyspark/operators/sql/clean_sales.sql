@@ -1,48 +1,7 @@
--- The clean sales table: normalised, de-duplicated lines that pass the account,
--- non-product and price rules, with canonical descriptions, return flag, line
--- revenue, month and branch.  {WS} stands for the set of Unicode white space.
-WITH norm AS (
-    SELECT
-        trim(invoice_no, {WS}) AS invoice_no,
-        upper(trim(stock_code, {WS})) AS stock_code,
-        upper(trim(description, {WS})) AS description,
-        quantity,
-        invoice_date,
-        CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS unit_price,
-        customer_id,
-        trim(country, {WS}) AS country
-    FROM invoice_lines
-),
-distinct_lines AS (
-    SELECT DISTINCT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
-    FROM norm
-),
-kept AS (
-    SELECT d.*
-    FROM distinct_lines d
-    WHERE d.customer_id IS NOT NULL
-      AND NOT EXISTS (
-          SELECT 1 FROM excluded_codes e
-          WHERE (e.match_kind = 'exact' AND d.stock_code = e.code)
-             OR (e.match_kind = 'prefix' AND starts_with(d.stock_code, e.code))
-      )
-      AND coalesce(d.unit_price > 0, false)
-),
-desc_votes AS (
-    SELECT stock_code, description, count(*) AS n
-    FROM kept
-    WHERE stock_code IS NOT NULL AND description IS NOT NULL
-    GROUP BY stock_code, description
-),
-canonical AS (
-    SELECT stock_code, description
-    FROM (
-        SELECT stock_code, description,
-               row_number() OVER (PARTITION BY stock_code ORDER BY n DESC, description) AS rn
-        FROM desc_votes
-    )
-    WHERE rn = 1
-),
+-- The clean sales table: kept lines with canonical descriptions, return flag,
+-- line revenue (half to even), month and branch.
+WITH kept AS ({kept_lines}),
+canonical AS ({canonical_descriptions}),
 branch_groups AS (
     SELECT branch, max(branch_group) AS branch_group FROM country_branches GROUP BY branch
 ),

@@ -78,7 +78,7 @@ def publish_table(
     cluster_by: Sequence[str] = ("customer_id", "invoice_date"),
     partitions: int | None = None,
 ) -> str:
-    """Publish ``df`` as catalog table ``name``, replacing the previous version.
+    """Publish ``df`` under catalog name ``name``, replacing the previous version.
 
     Layout for lookups: one folder per ``partition_by`` value (month pruning),
     rows range-partitioned and sorted by ``cluster_by`` inside it so Parquet
@@ -98,11 +98,10 @@ def publish_table(
         .partitionBy(*partition_by)
         .parquet(location)
     )
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
+    # A view over the version folder: replacing it is one catalog update, and
+    # reads discover the month folders from the path, so month filters prune.
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{location}`")
     return location
 
 
