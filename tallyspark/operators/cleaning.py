@@ -34,14 +34,15 @@ RULE_ORDER = ("duplicate", "no_customer", "non_product", "bad_price")
 
 
 def normalize_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Stripped text columns; code and description upper-cased."""
+    """Stripped text columns; code and description upper-cased; NaN price as NULL."""
+    price = F.col("unit_price")
     return raw.select(
         strip_edges("invoice_no").alias("invoice_no"),
         normalize_code("stock_code").alias("stock_code"),
         normalize_code("description").alias("description"),
         "quantity",
         "invoice_date",
-        "unit_price",
+        F.when(~F.isnan(price), price).alias("unit_price"),
         "customer_id",
         strip_edges("country").alias("country"),
         *keep,
