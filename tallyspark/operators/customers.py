@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.functions.numeric import money_sum, pct_of
 from tallyspark.operators import reports
 from tallyspark.operators.ranking import rank_with_running_total
-from tallyspark.schema import SUM_MONEY_TYPE
 
 
 def _month_index(month: F.Column) -> F.Column:
@@ -141,19 +139,10 @@ def purchase_intervals(sales: DataFrame) -> DataFrame:
 def revenue_concentration(sales: DataFrame) -> DataFrame:
     """Accounts ranked by gross sales with their cumulative share of the total."""
     per_customer = sales.filter(~F.col("is_return")).groupBy("customer_id").agg(money_sum("revenue").alias("gross_sales"))
-    cents = per_customer.withColumn("_cents", (F.col("gross_sales") * 100).cast("bigint"))
-    ranked = rank_with_running_total(
-        cents, [F.col("gross_sales").desc(), F.col("customer_id").asc()], "_cents"
-    )
+    ranked = rank_with_running_total(per_customer, "gross_sales", [F.col("customer_id").asc()])
     total = per_customer.agg(F.sum("gross_sales").alias("t")).scalar()
-    total_cents = (total * 100).cast(T.DecimalType(38, 0)).cast("double")
-    share = F.when(total_cents != 0, F.col("running_cents").cast("double") / total_cents * 100)
-    return ranked.select(
-        "customer_id",
-        F.col("gross_sales").cast(SUM_MONEY_TYPE).alias("gross_sales"),
-        "rank",
-        share.alias("cumulative_share_pct"),
-    ).orderBy("rank")
+    share = F.when(total != 0, F.col("running_total").cast("double") / total.cast("double") * 100)
+    return ranked.select("customer_id", "gross_sales", "rank", share.alias("cumulative_share_pct")).orderBy("rank")
 
 
 def top_accounts_per_branch(sales: DataFrame, k: int = 10) -> DataFrame:

@@ -1,89 +1,71 @@
 """Global ranking with a running total, without funnelling rows into one task.
 
 ``Window.orderBy`` without a partition key moves every row into a single
-partition.  Instead the rows are range-partitioned on the sort key (so each
-partition holds a contiguous slice of the global order), ranked and summed
-inside each partition with vectorised pandas code, and shifted by the
-counts and sums of all earlier partitions.  The offset table has one row
-per partition, so broadcasting it is bounded by the partition count.
+partition.  Instead rows are cut into contiguous slices of the global order:
+
+1. approximate quantiles of the ranking value give ``buckets - 1`` cut
+   points (a bounded list, computed as a scalar subquery of the same plan);
+2. each row's bucket is the number of cut points above its value, a pure
+   function of the row, so a re-run task assigns the same bucket and
+   equal values always share a bucket;
+3. rows are ranked and summed within their bucket with a window;
+4. a table with one row per bucket (its count and sum) gives each bucket's
+   offset, and is broadcast back: its size is bounded by ``buckets``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tallyspark.session import checkpoint_root
-
-
-def _local_running(value_col: str) -> callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        rank = 0
-        running = 0
-        for batch in batches:
-            n = len(batch)
-            if n == 0:
-                continue
-            values = batch[value_col].to_numpy(dtype=np.int64)
-            cum = np.cumsum(values) + running
-            out = batch.copy()
-            out["_pid"] = np.int32(pid)
-            out["_local_rank"] = np.arange(rank + 1, rank + n + 1, dtype=np.int64)
-            out["_local_cum"] = cum
-            rank += n
-            running = int(cum[-1])
-            yield out
-
-    return run
 
 
 def rank_with_running_total(
     df: DataFrame,
-    order: Sequence[Column],
-    cents_col: str,
-    partitions: int | None = None,
+    value_col: str,
+    tie_breakers: Sequence[Column],
+    buckets: int | None = None,
+    relative_error: float = 0.001,
 ) -> DataFrame:
-    """Add ``rank`` (1-based, in ``order``) and ``running_cents`` (cumulative sum).
-
-    ``cents_col`` must be a bigint column (money in cents).  The ranked frame
-    is checkpointed to the shared checkpoint folder before offsets are
-    computed, so the partition each row landed in is fixed even if a task is
-    re-run.
+    """Add ``rank`` (1-based, ``value_col`` descending then ``tie_breakers``)
+    and ``running_total`` (sum of ``value_col`` over ranks 1..rank).
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    schema = T.StructType(
-        df.schema.fields
-        + [
-            T.StructField("_pid", T.IntegerType(), False),
-            T.StructField("_local_rank", T.LongType(), False),
-            T.StructField("_local_cum", T.LongType(), False),
-        ]
+    if buckets is None:
+        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probabilities = [i / buckets for i in range(1, buckets)]
+    value = F.col(value_col).cast("double")
+    if probabilities:
+        # The cut points are a scalar subquery of the same plan, so the input
+        # is not recomputed by a separate job; COALESCE covers an empty input.
+        cuts = df.agg(
+            F.percentile_approx(value, probabilities, int(1 / relative_error)).alias("_cuts")
+        ).scalar()
+        with_cuts = df.withColumn("_cuts", F.coalesce(cuts, F.array().cast("array<double>")))
+        bucket = F.size(F.filter(F.col("_cuts"), lambda c: c > value))
+        with_bucket = with_cuts.withColumn("_bucket", bucket).drop("_cuts")
+    else:
+        with_bucket = df.withColumn("_bucket", F.lit(0))
+    order = [F.col(value_col).desc(), *tie_breakers]
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    local = with_bucket.withColumn("_local_rank", F.row_number().over(w)).withColumn(
+        "_local_total", F.sum(value_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    local = ordered.mapInPandas(_local_running(cents_col), schema).checkpoint(eager=True)
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        local.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(cents_col).alias("_s"))
+        with_bucket.groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(value_col).alias("_s"))
         .select(
-            "_pid",
+            "_bucket",
             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rank_offset"),
-            F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_cum_offset"),
+            F.sum("_s").over(before).alias("_total_offset"),
         )
     )
-    joined = local.join(F.broadcast(offsets), "_pid")
+    joined = local.join(F.broadcast(offsets), "_bucket")
+    running = F.col("_local_total") + F.coalesce(F.col("_total_offset"), F.lit(0))
     return joined.select(
         *df.columns,
         (F.col("_rank_offset") + F.col("_local_rank")).cast("bigint").alias("rank"),
-        (F.col("_cum_offset") + F.col("_local_cum")).cast("bigint").alias("running_cents"),
+        running.cast(df.schema[value_col].dataType).alias("running_total"),
     )

@@ -59,10 +59,13 @@ class RuleSet:
     def non_product_expr(self, code: Column) -> Column:
         if self.excluded_table is not None:
             raise ValueError("rule table too large to inline; use flag_non_product")
-        hit = code.isin(list(self.exact_codes)) if self.exact_codes else F.lit(False)
-        for prefix in self.prefix_codes:
-            hit = hit | code.startswith(prefix)
-        return F.coalesce(hit, F.lit(False))
+        # One anchored regular expression, so the (normalised) code expression
+        # is evaluated once per row even after Catalyst inlines it into filters.
+        alternatives = [f"\\Q{c}\\E$" for c in self.exact_codes] + [f"\\Q{p}\\E" for p in self.prefix_codes]
+        if not alternatives:
+            return F.lit(False)
+        pattern = "^(?:" + "|".join(alternatives) + ")"
+        return F.coalesce(code.rlike(pattern), F.lit(False))
 
     # ---- branches ------------------------------------------------------------
 

@@ -39,10 +39,29 @@ def conform_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Optional floor on the number of partitions the raw scan feeds into the first
+# stage.  Input splits never cut a Parquet row group, so a file written as one
+# large row group is read by one task; setting this spreads such a scan over
+# the cluster with one shuffle.  Rows are hashed on a per-row id, which is
+# unique (so no key can skew it) and reproducible when a split is re-read, and
+# needs none of the sorting a round-robin repartition does to stay
+# deterministic.  Unset, the scan's own splits are used, which is right
+# whenever the input has many files or row groups.
+MIN_SCAN_PARTITIONS_CONF = "tallyspark.scan.minPartitions"
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Repartition a scan that has fewer partitions than the configured floor."""
+    floor = df.sparkSession.conf.get(MIN_SCAN_PARTITIONS_CONF, None)
+    if floor and df.rdd.getNumPartitions() < int(floor):
+        return df.repartition(int(floor), F.monotonically_increasing_id())
+    return df
+
+
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines under the declared raw schema, NaN prices as NULL."""
     df = spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "invoice_lines"))
-    return conform_raw(df)
+    return conform_raw(spread_scan(df))
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
