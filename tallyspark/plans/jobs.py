@@ -28,9 +28,10 @@ from tallyspark.operators import (
 )
 from tallyspark.operators.cleaning import cleaning_frame, clean_rows, clean_transactions, surviving_lines
 from tallyspark.operators.rules import RuleSet, load_rules
+from tallyspark.plans import refresh
 from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
 from tallyspark.session import checkpoint_root, job_folder
-from tallyspark.sources import sinks
+from tallyspark.sources import ingest, sinks
 from tallyspark.sources.tables import (
     read_country_branches,
     read_excluded_codes,
@@ -106,6 +107,44 @@ def linked_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.linked_product_codes(kept)
 
 
+# ---- ingest ----------------------------------------------------------------------
+
+
+def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every extract row under the raw schema with its sheet and export time."""
+    stage = job_folder(spark, "ingest")
+    return ingest.land_all(read_invoice_lines(spark, data_dir), read_extracts(spark, data_dir), stage)
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str, extracts_per_run: int = 6) -> DataFrame:
+    """Land extracts a few per run until none is pending; return the raw stage.
+
+    Each run lands only extracts not landed before, so the result equals one
+    full load however the runs are cut (or stopped and restarted).
+    """
+    stage = job_folder(spark, "incremental_ingest")
+    lines = read_invoice_lines(spark, data_dir)
+    extracts = read_extracts(spark, data_dir)
+    while ingest.land_increment(lines, extracts, stage, max_extracts=extracts_per_run):
+        pass
+    return ingest.read_stage(spark, stage)
+
+
+def incremental_month_refresh(spark: SparkSession, data_dir: str, extracts_per_run: int = 5) -> DataFrame:
+    """Apply extracts a few per run to the published sales table; return it.
+
+    After every run the table equals the clean table of the extracts applied
+    so far; each run rewrites only the months its new lines change.
+    """
+    state = job_folder(spark, "month_refresh")
+    lines = read_invoice_lines(spark, data_dir)
+    extracts = read_extracts(spark, data_dir)
+    rules = rules_for(spark, data_dir)
+    while refresh.refresh(lines, extracts, rules, state, max_extracts=extracts_per_run) is not None:
+        pass
+    return refresh.published_sales(spark, state)
+
+
 # ---- raw profiles ---------------------------------------------------------------
 
 
