@@ -21,6 +21,7 @@ from tallyspark.operators import (
     customers,
     insights,
     invoices,
+    models,
     products,
     profiling,
     reports,
@@ -349,6 +350,25 @@ def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.match_cancellations(_reporting_sales(spark, data_dir))
 
 
+# ---- learned views ----------------------------------------------------------------------
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_risk_scores(_reporting_sales(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments(_reporting_sales(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.demand_forecast(clean_sales_frame(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(clean_sales_frame(spark, data_dir))
+
+
 # ---- approximate aggregates -----------------------------------------------------------
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV dialect that survives a round trip: double quotes escaped by doubling,
-# edge white space kept, NULL as an empty field, empty text as "".
+# edge white space kept, NULL as an empty field (empty text is written as "",
+# Spark's default, and read back as empty text).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -25,7 +26,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -56,9 +56,16 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+# When reading, an unquoted empty field becomes the null marker and a quoted
+# empty field ("") stays empty text; a marker that cannot occur in the data
+# keeps the two apart.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV folder written by ``export_csv`` under a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    options = dict(CSV_OPTIONS, nullValue=READ_NULL_MARKER)
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def csv_part_files(spark: SparkSession, folder: str) -> list[str]:
