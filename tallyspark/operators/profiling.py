@@ -257,3 +257,26 @@ def approx_cardinality_profile(raw: DataFrame, lg_nom_entries: int = THETA_LG_NO
         ).alias("e")
     )
     return stacked.select("e.column_name", "e.approx_distinct")
+
+
+def profile_overview(raw: DataFrame) -> DataFrame:
+    """Row count and the declared type of each raw column, one row per column."""
+    fields = raw.schema.fields
+    info = F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+            )
+            for i, f in enumerate(fields)
+        ]
+    )
+    counted = raw.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return counted.select(F.explode(info).alias("c"), "rows").select(
+        F.col("c.position").cast("int").alias("position"),
+        "c.column_name",
+        "c.data_type",
+        "rows",
+        F.lit(len(fields)).cast("int").alias("columns"),
+    )

@@ -149,6 +149,10 @@ def incremental_month_refresh(spark: SparkSession, data_dir: str, extracts_per_r
 # ---- raw profiles ---------------------------------------------------------------
 
 
+def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_overview(read_invoice_lines(spark, data_dir))
+
+
 def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_raw(read_invoice_lines(spark, data_dir))
 

@@ -10,7 +10,7 @@ from helpers import as_multiset, normalise
 
 QUERIES = [
     "clean_sales", "cleaning_audit", "removed_lines_audit", "rule_overlap", "description_conflicts",
-    "canonical_descriptions", "description_changes", "profile_raw", "missing_values_profile",
+    "canonical_descriptions", "description_changes", "profile_overview", "profile_raw", "missing_values_profile",
     "top_nonconforming_codes", "top_countries", "return_encoding_check", "duplicate_line_groups",
     "cross_extract_duplicates", "late_arriving_lines", "inconsistent_invoices", "unmapped_countries",
     "baseline_metrics", "account_periods", "declining_accounts", "product_stats", "product_opportunity",
