@@ -34,10 +34,11 @@ def is_merchandise(
     A NULL description carries no term and passes.
     """
     code = F.col(stock_code) if isinstance(stock_code, str) else stock_code
-    desc = F.upper(F.col(description) if isinstance(description, str) else description)
-    has_term = F.lit(False)
-    for term in terms:
-        has_term = has_term | desc.contains(term.upper())
+    desc = F.col(description) if isinstance(description, str) else description
+    # One case-insensitive (Unicode) scan for all terms instead of one
+    # upper-case copy and search per term.
+    pattern = "(?iu)" + "|".join(f"\\Q{t}\\E" for t in terms)
+    has_term = desc.rlike(pattern)
     return F.coalesce(code.rlike(code_pattern), F.lit(False)) & ~F.coalesce(has_term, F.lit(False))
 
 

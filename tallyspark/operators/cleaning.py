@@ -139,6 +139,11 @@ def enrich(df: DataFrame, rules: RuleSet) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
+def tagged_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
+    """Distinct normalised lines with ``copies`` and their removal ``rule``."""
+    return tag_removals(line_groups(normalize_lines(raw)), rules)
+
+
 def cleaning_frame(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Every distinct normalised line with what cleaning decides about it.
 
@@ -149,8 +154,16 @@ def cleaning_frame(raw: DataFrame, rules: RuleSet) -> DataFrame:
     totals and the quarantine of removed lines are all projections of this one
     frame, so a job can materialise it once and derive everything from it.
     """
-    tagged = tag_removals(line_groups(normalize_lines(raw)), rules)
-    stats = description_stats(kept_lines(tagged))
+    return cleaning_frame_from_tagged(tagged_lines(raw, rules), rules)
+
+
+def cleaning_frame_from_tagged(tagged: DataFrame, rules: RuleSet) -> DataFrame:
+    """``cleaning_frame`` from already tagged distinct lines (e.g. a written stage)."""
+    # The kept-line filter also mentions ``copies``, an aggregate result, so
+    # Catalyst keeps it above the de-duplication: both uses of ``tagged`` then
+    # share one de-duplication exchange instead of computing it twice.
+    kept = tagged.filter(F.col("rule").isNull() | (F.col("copies") < 1)).select(*SOURCE_COLUMNS)
+    stats = description_stats(kept)
     lookup = stats.select(
         F.col("stock_code").alias("_canon_code"),
         F.col("canonical"),

@@ -40,12 +40,16 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
       bounded by the number of days in the data.
     """
     key = ["customer_id", "stock_code"]
-    sale_lines = sales.filter(~F.col("is_return"))
-    invoice_qty = sale_lines.groupBy(*key, "invoice_no").agg(F.sum("quantity").cast("bigint").alias("sold_quantity"))
+    # One row per sale invoice and code with its quantity and the (few)
+    # distinct times of its lines, then one row per such time.
     entries = (
-        sale_lines.select(*key, "invoice_no", "invoice_date")
-        .distinct()
-        .join(invoice_qty, key + ["invoice_no"])
+        sales.filter(~F.col("is_return"))
+        .groupBy(*key, "invoice_no")
+        .agg(
+            F.sum("quantity").cast("bigint").alias("sold_quantity"),
+            F.collect_set("invoice_date").alias("times"),
+        )
+        .select(*key, "invoice_no", "sold_quantity", F.explode("times").alias("invoice_date"))
         .withColumn("day", F.to_date("invoice_date"))
     )
     sale_struct = F.struct(
@@ -90,9 +94,9 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
         .withColumn("same_day", F.last("sale", ignorenulls=True).over(within_day))
         .filter(F.col("kind") == 1)
     )
-    day_last = entries.groupBy(*key, "day").agg(F.max(sale_struct).alias("day_sale"))
-    return_days = returns.select(*key, "day").distinct().withColumn("day_sale", F.lit(None).cast(day_last.schema["day_sale"].dataType))
-    per_day = day_last.unionByName(return_days).groupBy(*key, "day").agg(F.max("day_sale").alias("day_sale"))
+    day_sales = entries.select(*key, "day", sale_struct.alias("day_sale"))
+    return_days = returns.select(*key, "day", F.lit(None).cast(day_sales.schema["day_sale"].dataType).alias("day_sale"))
+    per_day = day_sales.unionByName(return_days).groupBy(*key, "day").agg(F.max("day_sale").alias("day_sale"))
     earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.withColumn("carry", F.last("day_sale", ignorenulls=True).over(earlier)).select(*key, "day", "carry")
     joined = matched_same_day.join(carry, key + ["day"], "left")

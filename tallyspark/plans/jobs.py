@@ -27,7 +27,14 @@ from tallyspark.operators import (
     reports,
     sampling,
 )
-from tallyspark.operators.cleaning import cleaning_frame, clean_rows, clean_transactions, surviving_lines
+from tallyspark.operators.cleaning import (
+    clean_rows,
+    clean_transactions,
+    cleaning_frame,
+    cleaning_frame_from_tagged,
+    surviving_lines,
+    tagged_lines,
+)
 from tallyspark.operators.rules import RuleSet, load_rules
 from tallyspark.plans import refresh
 from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
@@ -61,13 +68,14 @@ def _reporting_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean sales table and publish it with its audit.
 
-    The per-line cleaning frame is materialised once; from it the job writes
+    The distinct, rule-tagged lines are materialised once; from them the job writes
     the sales table as Parquet partitioned by month, the same rows as CSV and
     the one-row audit of the run.  Returns the written sales table.
     """
     out = job_folder(spark, "clean_sales")
-    raw = read_invoice_lines(spark, data_dir)
-    frame = sinks.write_stage(cleaning_frame(raw, rules_for(spark, data_dir)), os.path.join(out, "lines"))
+    rules = rules_for(spark, data_dir)
+    tagged = sinks.write_stage(tagged_lines(read_invoice_lines(spark, data_dir), rules), os.path.join(out, "lines"))
+    frame = cleaning_frame_from_tagged(tagged, rules)
     sales = sinks.write_stage(clean_rows(frame), os.path.join(out, "sales"), partition_by=["invoice_month"])
     sinks.export_csv(sales, os.path.join(out, "sales_csv"))
     sinks.write_stage(audit.cleaning_audit(frame), os.path.join(out, "audit"))
