@@ -152,12 +152,21 @@ def return_rate_vs_decline(sales: DataFrame, params: DeclineParams = DeclinePara
         "customer_id",
         F.when(y2 < y1 * dec_lit(params.max_ratio), F.lit("declining")).otherwise(F.lit("other")).alias("cohort"),
     )
-    year_one = sales.filter(~in_year_two("invoice_date", params.cutoff)).select("customer_id", "is_return", "revenue")
+    # Lines are summed per account before the join, so both join sides have
+    # one row per account however many lines a large account has.
+    year_one = (
+        sales.filter(~in_year_two("invoice_date", params.cutoff))
+        .groupBy("customer_id")
+        .agg(
+            F.sum(F.when(~F.col("is_return"), F.col("revenue"))).alias("sales"),
+            F.sum(F.when(F.col("is_return"), F.col("revenue"))).alias("rets"),
+        )
+    )
     joined = year_one.join(accounts, "customer_id", "inner")
     per_cohort = joined.groupBy("cohort").agg(
-        F.countDistinct("customer_id").cast("bigint").alias("accounts"),
-        reports.sales_sum().alias("y1_sales"),
-        F.coalesce(reports.returns_abs(), F.lit(0).cast(SUM_MONEY_TYPE)).alias("y1_returns"),
+        F.count(F.lit(1)).cast("bigint").alias("accounts"),
+        money_sum("sales").alias("y1_sales"),
+        F.coalesce(F.abs(money_sum("rets")), F.lit(0).cast(SUM_MONEY_TYPE)).cast(SUM_MONEY_TYPE).alias("y1_returns"),
     )
     return per_cohort.withColumn("return_rate_pct", pct_of(F.col("y1_returns"), F.col("y1_sales"))).orderBy("cohort")
 

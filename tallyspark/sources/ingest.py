@@ -21,6 +21,20 @@ from tallyspark.schema import RAW_SCHEMA
 STAGE_COLUMNS = [f.name for f in RAW_SCHEMA.fields] + ["sheet_name", "exported_at"]
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Append extract batches by column name, keeping every row (repeats included).
+
+    Columns missing from a batch are NULL in its rows, so sheets that gained
+    or lost a column still line up.
+    """
+    if not batches:
+        raise ValueError("no batches to append")
+    result = batches[0]
+    for batch in batches[1:]:
+        result = result.unionByName(batch, allowMissingColumns=True)
+    return result
+
+
 def with_extract_info(lines: DataFrame, extracts: DataFrame) -> DataFrame:
     """Raw rows with their extract's sheet and export time (NULL when unknown).
 

@@ -134,3 +134,27 @@ def publish_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000,
         .option("batchsize", batch_size)
         .save()
     )
+
+
+def read_query(spark: SparkSession, sql: str, jdbc_url: str | None = None) -> DataFrame:
+    """The result of ``sql`` over the published tables.
+
+    Without ``jdbc_url`` the statement runs in Spark against the catalog (for
+    example the ``sales`` view that ``publish_table`` maintains).  With it,
+    the statement is sent to the database as a JDBC query, with credentials
+    from the environment only.
+    """
+    if jdbc_url is None:
+        return spark.sql(sql)
+    user = os.environ.get(DB_USER_ENV)
+    password = os.environ.get(DB_PASSWORD_ENV)
+    if not user or not password:
+        raise PermissionError(f"set {DB_USER_ENV} and {DB_PASSWORD_ENV} to query the database")
+    return (
+        spark.read.format("jdbc")
+        .option("url", jdbc_url)
+        .option("query", sql)
+        .option("user", user)
+        .option("password", password)
+        .load()
+    )

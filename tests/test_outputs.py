@@ -79,3 +79,19 @@ def test_publishing_twice_keeps_the_same_totals(spark, data_root):
     assert "PartitionFilters: [isnotnull(invoice_month" in plan.executedPlan().toString().replace("\n", " ") or (
         "invoice_month" in plan.optimizedPlan().toString()
     )
+
+
+def test_union_batches_keeps_repeats_and_aligns_columns(spark):
+    from tallyspark.sources.ingest import union_batches
+
+    a = spark.createDataFrame([("1", 5), ("1", 5)], "invoice_no string, quantity bigint")
+    b = spark.createDataFrame([(7, "2")], "quantity bigint, invoice_no string")
+    c = spark.createDataFrame([("3",)], "invoice_no string")
+    rows = sorted(union_batches(a, b, c).collect(), key=lambda r: r["invoice_no"])
+    assert [(r["invoice_no"], r["quantity"]) for r in rows] == [("1", 5), ("1", 5), ("2", 7), ("3", None)]
+
+
+def test_read_query_runs_on_the_published_view(spark, data_root):
+    jobs.load_sales_table(spark, data_folder(data_root, "sf0.001"), table="sales_query_test")
+    n = sinks.read_query(spark, "SELECT count(*) AS n FROM sales_query_test WHERE is_return").collect()[0]["n"]
+    assert n == spark.table("sales_query_test").filter("is_return").count()
