@@ -154,7 +154,7 @@ def description_conflicts(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Codes with two or more distinct non-NULL descriptions before standardisation."""
     stats = description_stats(_kept(raw, rules))
     return (
-        stats.filter(F.col("descriptions") >= 2)
+        stats.filter(F.col("stock_code").isNotNull() & (F.col("descriptions") >= 2))
         .select("stock_code", "descriptions", F.col("total_lines").alias("lines"))
         .orderBy("stock_code")
     )
@@ -162,7 +162,7 @@ def description_conflicts(raw: DataFrame, rules: RuleSet) -> DataFrame:
 
 def canonical_descriptions(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """The canonical description of each code with its vote counts."""
-    stats = description_stats(_kept(raw, rules))
+    stats = description_stats(_kept(raw, rules)).filter(F.col("stock_code").isNotNull())
     return stats.select(
         "stock_code", F.col("canonical").alias("description"), "lines", "total_lines"
     ).orderBy("stock_code")

@@ -87,11 +87,10 @@ def description_stats(kept: DataFrame) -> DataFrame:
     ``lines`` counts rows with the canonical description, ``total_lines`` all
     rows of the code and ``descriptions`` its distinct non-NULL descriptions.
     Both steps are partial aggregations, so a code with a huge share of the
-    rows is pre-aggregated on the map side.
+    rows is pre-aggregated on the map side.  Lines without a code form a group
+    of their own here; they keep their own description when joined.
     """
-    per_desc = kept.filter(F.col("stock_code").isNotNull()).groupBy("stock_code", "description").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_desc = kept.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n"))
     best = F.min(F.when(F.col("description").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("description"))))
     return (
         per_desc.groupBy("stock_code")
@@ -119,7 +118,10 @@ def standardize_descriptions(kept: DataFrame, stats: DataFrame) -> DataFrame:
     skew splitting for codes that dominate the table).
     """
     lookup = stats.select(F.col("stock_code").alias("_canon_code"), F.col("canonical").alias("_canonical"))
-    joined = kept.join(lookup, kept["stock_code"] == lookup["_canon_code"], "left")
+    # A null-safe key lets Catalyst infer no not-null filter for the lookup
+    # side, so both sides keep identical plans below the de-duplication and
+    # share one exchange.
+    joined = kept.join(lookup, kept["stock_code"].eqNullSafe(lookup["_canon_code"]), "left")
     description = F.when(F.col("stock_code").isNull(), F.col("description")).otherwise(F.col("_canonical"))
     return joined.select(*[description.alias(c) if c == "description" else F.col(c) for c in kept.columns])
 
@@ -169,7 +171,7 @@ def cleaning_frame_from_tagged(tagged: DataFrame, rules: RuleSet) -> DataFrame:
         F.col("canonical"),
         F.col("descriptions"),
     )
-    joined = tagged.join(lookup, tagged["stock_code"] == lookup["_canon_code"], "left").drop("_canon_code")
+    joined = tagged.join(lookup, tagged["stock_code"].eqNullSafe(lookup["_canon_code"]), "left").drop("_canon_code")
     kept = F.col("rule").isNull()
     new_description = F.when(F.col("stock_code").isNull(), F.col("description")).otherwise(F.col("canonical"))
     price = F.when(kept, to_price("unit_price"))

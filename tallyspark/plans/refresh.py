@@ -121,7 +121,9 @@ def refresh(
     line_runs = manifest["line_runs"] + [run]
     all_lines = _lines(spark, state_dir, line_runs)
 
-    description_stats(all_lines.select(*SOURCE_COLUMNS)).select("stock_code", "canonical").write.mode(
+    description_stats(all_lines.select(*SOURCE_COLUMNS)).filter(F.col("stock_code").isNotNull()).select(
+        "stock_code", "canonical"
+    ).write.mode(
         "overwrite"
     ).parquet(os.path.join(state_dir, "canonical", f"run={run}"))
     canonical = _canonical(spark, state_dir, run)
