@@ -109,7 +109,9 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 class _BatchHandler:
     """The per-batch work of ``run_extract_stream``."""
 
-    def __init__(self, extracts: DataFrame, rules: RuleSet, state_dir: str, risk: ReturnRiskParams):
+    def __init__(
+        self, extracts: DataFrame, rules: RuleSet, state_dir: str, risk: ReturnRiskParams, outputs: frozenset[str]
+    ):
         # The extracts table (one row per delivered sheet) is size-checked
         # once, not in every batch.
         self.extract_info = broadcast_if_small(
@@ -118,6 +120,7 @@ class _BatchHandler:
         self.rules = rules
         self.state_dir = state_dir
         self.risk = risk
+        self.outputs = outputs
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,12 +130,16 @@ class _BatchHandler:
         added = store.filter((F.col("batch") == batch_id) & F.col("kept"))
         months = sorted(r[0] for r in added.select("invoice_month").distinct().collect())
         kept = store.filter(F.col("kept"))
-        if months:
+        if not months:
+            return
+        if "trend" in self.outputs:
             trend = self._trend(kept.filter(F.col("invoice_month").isin(months)))
             _overwrite_partitions(trend, os.path.join(self.state_dir, "trend"), "invoice_month")
+        if "daily" in self.outputs:
             days = added.select("sale_date").distinct()
-            daily = self._daily(kept.join(days, "sale_date", "left_semi"))
+            daily = self._daily(kept.filter(F.col("invoice_month").isin(months)).join(days, "sale_date", "left_semi"))
             _overwrite_partitions(daily, os.path.join(self.state_dir, "daily"), "sale_date")
+        if "alerts" in self.outputs:
             self._alerts(spark, kept, added, batch_id)
 
     def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -274,13 +281,17 @@ def run_extract_stream(
     state_dir: str,
     risk: ReturnRiskParams = ReturnRiskParams(),
     available_now: bool = True,
+    outputs: tuple[str, ...] = ("trend", "daily", "alerts"),
 ):
     """Start the stream; with ``available_now`` it drains what has landed and stops.
 
-    Returns the StreamingQuery (already finished when ``available_now``).
+    The line store is always maintained; ``outputs`` chooses which results
+    are kept current as well ("trend", "daily", "alerts").  Returns the
+    StreamingQuery (already finished when ``available_now``).
     """
+    handler = _BatchHandler(extracts, rules, state_dir, risk, frozenset(outputs))
     writer = (
-        stream.writeStream.foreachBatch(_BatchHandler(extracts, rules, state_dir, risk))
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
