@@ -71,10 +71,13 @@ def cleaning_audit(frame: DataFrame) -> DataFrame:
 def removed_lines(frame: DataFrame) -> DataFrame:
     """Every removed raw row occurrence with the first rule that removed it.
 
+    ``frame`` holds distinct normalised lines with ``copies`` and ``rule``
+    (``cleaning.tagged_lines`` or a ``cleaning_frame``).
+
     A line with k copies yields k - 1 'duplicate' rows and, when its kept copy
     fails a later rule, one row for that rule.  Copies are expanded in chunks
-    that are spread round-robin before expansion, so a heavily repeated line
-    does not land in one task.
+    that are hash-spread over tasks before expansion, so a heavily repeated
+    line does not land in one task.
     """
     dupes = frame.filter(F.col("copies") > 1).select(
         *SOURCE_COLUMNS, (F.col("copies") - 1).alias("surplus")

@@ -89,14 +89,13 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
     within_day = Window.partitionBy(*key, "day").orderBy("t", "kind", "tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    events = sale_events.unionByName(return_events)
     matched_same_day = (
-        sale_events.unionByName(return_events)
-        .withColumn("same_day", F.last("sale", ignorenulls=True).over(within_day))
-        .filter(F.col("kind") == 1)
+        events.withColumn("same_day", F.last("sale", ignorenulls=True).over(within_day)).filter(F.col("kind") == 1)
     )
-    day_sales = entries.select(*key, "day", sale_struct.alias("day_sale"))
-    return_days = returns.select(*key, "day", F.lit(None).cast(day_sales.schema["day_sale"].dataType).alias("day_sale"))
-    per_day = day_sales.unionByName(return_days).groupBy(*key, "day").agg(F.max("day_sale").alias("day_sale"))
+    # The per-day summary groups the same events by the same keys, so it
+    # reuses the window's exchange.
+    per_day = events.groupBy(*key, "day").agg(F.max("sale").alias("day_sale"))
     earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.withColumn("carry", F.last("day_sale", ignorenulls=True).over(earlier)).select(*key, "day", "carry")
     joined = matched_same_day.join(carry, key + ["day"], "left")

@@ -89,10 +89,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def removed_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every removed row with its rule, written as a quarantine table and returned."""
-    raw = read_invoice_lines(spark, data_dir)
-    frame = cleaning_frame(raw, rules_for(spark, data_dir))
+    tagged = tagged_lines(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
     path = os.path.join(job_folder(spark, "removed_lines"), "quarantine")
-    return sinks.write_stage(audit.removed_lines(frame), path, partition_by=["rule"]).select(*SOURCE_COLUMNS, "rule")
+    return sinks.write_stage(audit.removed_lines(tagged), path, partition_by=["rule"]).select(*SOURCE_COLUMNS, "rule")
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
