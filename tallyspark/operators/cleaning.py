@@ -79,21 +79,16 @@ def surviving_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
     return kept_lines(tag_removals(line_groups(normalize_lines(raw)), rules))
 
 
-def description_stats(kept: DataFrame) -> DataFrame:
-    """Per stock code: canonical description and how the code's lines vote.
+def description_votes(kept: DataFrame) -> DataFrame:
+    """Rows per (stock code, description) among kept lines, as column ``n``."""
+    return kept.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n"))
 
-    ``canonical`` is the non-NULL description with the most rows, ties going
-    to the smallest string; NULL when the code has only NULL descriptions.
-    ``lines`` counts rows with the canonical description, ``total_lines`` all
-    rows of the code and ``descriptions`` its distinct non-NULL descriptions.
-    Both steps are partial aggregations, so a code with a huge share of the
-    rows is pre-aggregated on the map side.  Lines without a code form a group
-    of their own here; they keep their own description when joined.
-    """
-    per_desc = kept.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("n"))
+
+def stats_from_votes(votes: DataFrame) -> DataFrame:
+    """Per code: canonical description, its votes, all votes, distinct descriptions."""
     best = F.min(F.when(F.col("description").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("description"))))
     return (
-        per_desc.groupBy("stock_code")
+        votes.groupBy("stock_code")
         .agg(
             best.alias("best"),
             F.count("description").alias("descriptions"),
@@ -109,6 +104,20 @@ def description_stats(kept: DataFrame) -> DataFrame:
     )
 
 
+def description_stats(kept: DataFrame) -> DataFrame:
+    """Per stock code: canonical description and how the code's lines vote.
+
+    ``canonical`` is the non-NULL description with the most rows, ties going
+    to the smallest string; NULL when the code has only NULL descriptions.
+    ``lines`` counts rows with the canonical description, ``total_lines`` all
+    rows of the code and ``descriptions`` its distinct non-NULL descriptions.
+    Both steps are partial aggregations, so a code with a huge share of the
+    rows is pre-aggregated on the map side.  Lines without a code form a group
+    of their own here; they keep their own description when joined.
+    """
+    return stats_from_votes(description_votes(kept))
+
+
 def standardize_descriptions(kept: DataFrame, stats: DataFrame) -> DataFrame:
     """Replace each line's description with its code's canonical description.
 

@@ -4,14 +4,18 @@ State under ``state_dir``:
 
 * ``lines/run=R/invoice_month=M/`` -- kept, de-duplicated normalised lines
   first seen by run R;
+* ``votes/run=R/``                -- kept lines per (code, description) after run R;
+* ``code_months/run=R/``          -- the months each code has kept lines in;
 * ``canonical/run=R/``            -- canonical description per code after run R;
 * ``sales/run=R/invoice_month=M/`` -- clean rows of month M as rebuilt by run R;
 * ``manifests/run=R/``            -- what run R committed: applied extracts, the
   line runs, and for each month the run holding its current rows.
 
-A run lands new distinct lines, recomputes canonical descriptions, and
-rebuilds only the months that changed: months of new lines (late lines
-included) and months holding a code whose canonical description moved.  It
+A run lands new distinct lines, adds their votes to the vote table (so
+canonical descriptions are recomputed from a table the size of the
+catalogue, not from every stored line), and rebuilds only the months that
+changed: months of new lines (late lines included) and months holding a
+code whose canonical description moved.  It
 commits by writing its manifest last.  Readers follow the newest manifest, so
 they always see one complete version; a run stopped before its manifest is
 redone by the next run, which overwrites the stopped run's folders.
@@ -27,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.operators.cleaning import (
-    description_stats,
+    description_votes,
     enrich,
     standardize_descriptions,
+    stats_from_votes,
     surviving_lines,
 )
 from tallyspark.operators.rules import RuleSet
@@ -43,6 +48,16 @@ LINES_SCHEMA = T.StructType(
 CANONICAL_SCHEMA = T.StructType(
     [T.StructField("stock_code", T.StringType()), T.StructField("canonical", T.StringType())]
 )
+VOTES_SCHEMA = T.StructType(
+    [
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+CODE_MONTHS_SCHEMA = T.StructType(
+    [T.StructField("stock_code", T.StringType()), T.StructField("invoice_month", T.StringType())]
+)
 SALES_STATE_SCHEMA = T.StructType(
     [f for f in CLEAN_SCHEMA.fields if f.name != "invoice_month"]
     + [T.StructField("run", T.IntegerType()), T.StructField("invoice_month", T.StringType())]
@@ -74,6 +89,12 @@ def _canonical(spark: SparkSession, state_dir: str, run: int) -> DataFrame:
     return spark.read.schema(CANONICAL_SCHEMA).parquet(os.path.join(state_dir, "canonical", f"run={run}"))
 
 
+def _state(spark: SparkSession, state_dir: str, name: str, run: int, schema: T.StructType) -> DataFrame:
+    if not run:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(state_dir, name, f"run={run}"))
+
+
 def _months(df: DataFrame) -> list[str]:
     """Distinct months of ``df`` (a list bounded by the calendar)."""
     return sorted(r[0] for r in df.select("invoice_month").distinct().collect())
@@ -121,22 +142,38 @@ def refresh(
     line_runs = manifest["line_runs"] + [run]
     all_lines = _lines(spark, state_dir, line_runs)
 
-    description_stats(all_lines.select(*SOURCE_COLUMNS)).filter(F.col("stock_code").isNotNull()).select(
-        "stock_code", "canonical"
-    ).write.mode(
+    new_lines = _lines(spark, state_dir, [run])
+    previous = manifest["run"]
+    votes = (
+        _state(spark, state_dir, "votes", previous, VOTES_SCHEMA)
+        .unionByName(description_votes(new_lines.filter(F.col("stock_code").isNotNull())).select(
+            "stock_code", "description", F.col("n").cast("bigint")
+        ))
+        .groupBy("stock_code", "description")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+    )
+    votes.write.mode("overwrite").parquet(os.path.join(state_dir, "votes", f"run={run}"))
+    code_months = (
+        _state(spark, state_dir, "code_months", previous, CODE_MONTHS_SCHEMA)
+        .unionByName(new_lines.filter(F.col("stock_code").isNotNull()).select("stock_code", "invoice_month"))
+        .distinct()
+    )
+    code_months.write.mode("overwrite").parquet(os.path.join(state_dir, "code_months", f"run={run}"))
+    stats_from_votes(_state(spark, state_dir, "votes", run, VOTES_SCHEMA)).select("stock_code", "canonical").write.mode(
         "overwrite"
     ).parquet(os.path.join(state_dir, "canonical", f"run={run}"))
     canonical = _canonical(spark, state_dir, run)
-    months = set(_months(_lines(spark, state_dir, [run])))
-    if manifest["run"]:
-        before = _canonical(spark, state_dir, manifest["run"])
+    months = set(_months(new_lines))
+    if previous:
+        before = _canonical(spark, state_dir, previous)
         moved = (
             canonical.alias("n")
             .join(before.alias("o"), F.col("n.stock_code") == F.col("o.stock_code"), "full_outer")
             .filter(~F.col("n.canonical").eqNullSafe(F.col("o.canonical")))
             .select(F.coalesce(F.col("n.stock_code"), F.col("o.stock_code")).alias("stock_code"))
         )
-        months |= set(_months(all_lines.join(moved, "stock_code", "left_semi")))
+        index = _state(spark, state_dir, "code_months", run, CODE_MONTHS_SCHEMA)
+        months |= set(_months(index.join(moved, "stock_code", "left_semi")))
     months_list = sorted(months)
     if months_list:
         subset = all_lines.filter(F.col("invoice_month").isin(months_list)).select(*SOURCE_COLUMNS)
