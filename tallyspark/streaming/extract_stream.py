@@ -77,6 +77,26 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
+PAIR_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("branch_group", T.StringType()),
+        T.StructField("gross", T.DecimalType(28, 2)),
+        T.StructField("ret", T.DecimalType(28, 2)),
+        T.StructField("orders", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+PAIR_INVOICES_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("branch_group", T.StringType()),
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -102,6 +122,23 @@ def _store(spark: SparkSession, state_dir: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(path)
 
 
+def _latest_batch(spark: SparkSession, path: str, before: int) -> int | None:
+    """The newest ``batch=N`` folder under ``path`` with N < ``before`` (a driver-side listing)."""
+    if not _exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            n = int(name.split("=", 1)[1])
+            if n < before:
+                batches.append(n)
+    return max(batches) if batches else None
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
@@ -140,7 +177,7 @@ class _BatchHandler:
             daily = self._daily(kept.filter(F.col("invoice_month").isin(months)).join(days, "sale_date", "left_semi"))
             _overwrite_partitions(daily, os.path.join(self.state_dir, "daily"), "sale_date")
         if "alerts" in self.outputs:
-            self._alerts(spark, kept, added, batch_id)
+            self._alerts(spark, added, batch_id)
 
     def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
@@ -198,80 +235,113 @@ class _BatchHandler:
             F.countDistinct("invoice_no").alias("orders"),
         ).select("branch_group", "sales", "returns", "orders", "sale_date")
 
-    def _alerts(self, spark: SparkSession, kept: DataFrame, added: DataFrame, batch_id: int) -> None:
+    def _alerts(self, spark: SparkSession, added: DataFrame, batch_id: int) -> None:
         """Alert pairs that first meet the return-risk thresholds in this batch.
 
-        For each touched pair, lines are summed per arrival extract and
-        accumulated in arrival order (a window over at most one row per
-        extract); an invoice counts as an order from the first extract that
-        delivered one of its sale lines.  The first extract after which all
-        thresholds hold is the alert's extract.
+        Running totals per (account, branch group) and the invoices already
+        counted as orders are kept as state, so a batch reads state the size
+        of the accounts and invoices plus its own new lines, never the whole
+        line store.  Within the batch, the pair's new lines are summed per
+        arrival extract and accumulated in arrival order after the previous
+        totals (a window over at most one row per extract); an invoice counts
+        as an order from the first extract that delivered one of its sale
+        lines.  The first extract after which all thresholds hold is the
+        alert's extract.
         """
         p = self.risk
-        pairs = added.select("customer_id", "branch_group").distinct()
-        alerted = _store(spark, self.state_dir, "alerts", ALERT_SCHEMA).filter(F.col("batch") < batch_id)
-        todo = pairs.join(alerted.select("customer_id", "branch_group"), ["customer_id", "branch_group"], "left_anti")
-        lines = kept.join(todo, ["customer_id", "branch_group"], "left_semi")
+        pair = ["customer_id", "branch_group"]
         order_key = F.struct("arrival_unknown", "arrival_at", "first_extract_id")
-        zero = F.lit(0).cast("decimal(28,2)")
-        money = lines.select(
-            "customer_id",
-            "branch_group",
+        previous = _latest_batch(spark, os.path.join(self.state_dir, "pair_totals"), batch_id)
+        totals = (
+            _store(spark, self.state_dir, "pair_totals", PAIR_TOTALS_SCHEMA).filter(F.col("batch") == previous)
+            if previous is not None
+            else spark.createDataFrame([], PAIR_TOTALS_SCHEMA)
+        )
+        counted = _store(spark, self.state_dir, "pair_invoices", PAIR_INVOICES_SCHEMA).filter(F.col("batch") < batch_id)
+        new_invoices = (
+            added.filter(~F.col("is_return"))
+            .groupBy(*pair, "invoice_no")
+            .agg(F.min(order_key).alias("k"))
+            .join(counted.select(*pair, "invoice_no"), pair + ["invoice_no"], "left_anti")
+        )
+        money = added.select(
+            *pair,
             order_key.alias("k"),
             F.when(~F.col("is_return"), F.col("revenue")).alias("gross"),
             F.when(F.col("is_return"), F.col("revenue")).alias("ret"),
-            F.lit(0).alias("new_orders"),
+            F.lit(0).cast("bigint").alias("new_orders"),
         )
-        first_orders = (
-            lines.filter(~F.col("is_return"))
-            .groupBy("customer_id", "branch_group", "invoice_no")
-            .agg(F.min(order_key).alias("k"))
-            .select(
-                "customer_id",
-                "branch_group",
-                "k",
-                F.lit(None).cast("decimal(18,2)").alias("gross"),
-                F.lit(None).cast("decimal(18,2)").alias("ret"),
-                F.lit(1).alias("new_orders"),
-            )
+        orders = new_invoices.select(
+            *pair,
+            "k",
+            F.lit(None).cast("decimal(18,2)").alias("gross"),
+            F.lit(None).cast("decimal(18,2)").alias("ret"),
+            F.lit(1).cast("bigint").alias("new_orders"),
         )
         steps = (
-            money.unionByName(first_orders)
-            .groupBy("customer_id", "branch_group", "k")
+            money.unionByName(orders)
+            .groupBy(*pair, "k")
             .agg(
                 money_sum("gross").alias("gross"),
                 money_sum("ret").alias("ret"),
-                F.sum("new_orders").alias("new_orders"),
+                F.sum("new_orders").cast("bigint").alias("new_orders"),
             )
+            .withColumn("seq", F.lit(1))
         )
-        w = Window.partitionBy("customer_id", "branch_group").orderBy("k").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
+        base = totals.select(
+            *pair,
+            F.lit(None).cast(steps.schema["k"].dataType).alias("k"),
+            "gross",
+            "ret",
+            F.col("orders").alias("new_orders"),
+            F.lit(0).alias("seq"),
         )
-        cum = steps.select(
-            "customer_id",
-            "branch_group",
+        history = base.unionByName(steps)
+        touched = steps.select(*pair).distinct()
+        w = Window.partitionBy(*pair).orderBy("seq", "k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        zero = F.lit(0).cast("decimal(28,2)")
+        cum = history.join(touched, pair, "left_semi").select(
+            *pair,
             "k",
+            "seq",
             F.sum(F.coalesce("gross", zero)).over(w).alias("gross"),
             F.abs(F.sum(F.coalesce("ret", zero)).over(w)).alias("returns"),
             F.sum(F.coalesce("new_orders", F.lit(0))).over(w).alias("orders"),
         )
         qualifies = (
-            (F.col("gross") > dec_lit(p.min_sales))
+            (F.col("seq") == 1)
+            & (F.col("gross") > dec_lit(p.min_sales))
             & (F.col("orders") >= p.min_orders)
             & (F.col("returns") > F.col("gross") * dec_lit(p.min_rate))
         )
+        alerted = _store(spark, self.state_dir, "alerts", ALERT_SCHEMA).filter(F.col("batch") < batch_id)
         alerts = (
             cum.filter(qualifies)
-            .groupBy("customer_id", "branch_group")
+            .groupBy(*pair)
             .agg(F.min("k").alias("k"))
+            .join(alerted.select(*pair), pair, "left_anti")
             .select(
-                "customer_id",
-                "branch_group",
+                *pair,
                 F.col("k.first_extract_id").alias("alert_extract_id"),
                 F.lit(batch_id).cast("bigint").alias("batch"),
             )
         )
         _overwrite_partitions(alerts, os.path.join(self.state_dir, "alerts"), "batch")
+        new_totals = history.groupBy(*pair).agg(
+            money_sum("gross").alias("gross"),
+            money_sum("ret").alias("ret"),
+            F.sum("new_orders").cast("bigint").alias("orders"),
+        )
+        _overwrite_partitions(
+            new_totals.withColumn("batch", F.lit(batch_id).cast("bigint")),
+            os.path.join(self.state_dir, "pair_totals"),
+            "batch",
+        )
+        _overwrite_partitions(
+            new_invoices.select(*pair, "invoice_no", F.lit(batch_id).cast("bigint").alias("batch")),
+            os.path.join(self.state_dir, "pair_invoices"),
+            "batch",
+        )
 
 
 def run_extract_stream(
