@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, profiling, audit, reports and analytics."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import money_sum, round_ratio
 from tallyspark.operators.cleaning import (
+    RULE_ORDER,
     description_stats,
     kept_lines,
     line_groups,
@@ -130,14 +131,15 @@ def rule_overlap(raw: DataFrame, rules: RuleSet) -> DataFrame:
             F.col(here).alias("h"),
         )
 
+    columns = {
+        "duplicate": ("dup_violations", "dup_violations"),
+        "no_customer": ("nc_violations", "nc_here"),
+        "non_product": ("np_violations", "np_here"),
+        "bad_price": ("bp_violations", "bp_here"),
+    }
     stacked = agg.select(
         F.explode(
-            F.array(
-                entry("duplicate", 1, "dup_violations", "dup_violations"),
-                entry("no_customer", 2, "nc_violations", "nc_here"),
-                entry("non_product", 3, "np_violations", "np_here"),
-                entry("bad_price", 4, "bp_violations", "bp_here"),
-            )
+            F.array(*[entry(rule, step, *columns[rule]) for step, rule in enumerate(RULE_ORDER, start=1)])
         ).alias("r")
     )
     return stacked.select(

@@ -30,6 +30,8 @@ from tallyspark.functions.text import normalize_code, strip_edges
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
 
+# Removal steps in the order they are applied; a removed row is charged to
+# the first step that removes it.
 RULE_ORDER = ("duplicate", "no_customer", "non_product", "bad_price")
 
 
