@@ -76,7 +76,9 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_for(spark, data_dir)
     tagged = sinks.write_stage(tagged_lines(read_invoice_lines(spark, data_dir), rules), os.path.join(out, "lines"))
     frame = cleaning_frame_from_tagged(tagged, rules)
-    sales = sinks.write_stage(clean_rows(frame), os.path.join(out, "sales"), partition_by=["invoice_month"])
+    sales = sinks.write_stage(
+        clean_rows(frame), os.path.join(out, "sales"), partition_by=["invoice_month"], cluster_by=["customer_id", "invoice_date"]
+    )
     sinks.export_csv(sales, os.path.join(out, "sales_csv"))
     sinks.write_stage(audit.cleaning_audit(frame), os.path.join(out, "audit"))
     return sales.select(*CLEAN_COLUMNS)
@@ -91,7 +93,7 @@ def removed_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every removed row with its rule, written as a quarantine table and returned."""
     tagged = tagged_lines(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
     path = os.path.join(job_folder(spark, "removed_lines"), "quarantine")
-    return sinks.write_stage(audit.removed_lines(tagged), path, partition_by=["rule"]).select(*SOURCE_COLUMNS, "rule")
+    return sinks.write_stage(audit.removed_lines(tagged), path).select(*SOURCE_COLUMNS, "rule")
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

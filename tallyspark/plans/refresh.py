@@ -40,6 +40,7 @@ from tallyspark.operators.cleaning import (
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_SCHEMA, SOURCE_COLUMNS
 from tallyspark.sources.ingest import _exists, arrival_order
+from tallyspark.sources.sinks import laid_out
 
 LINES_SCHEMA = T.StructType(
     [f for f in RAW_SCHEMA.fields if f.name in SOURCE_COLUMNS]
@@ -138,7 +139,9 @@ def refresh(
         old = _lines(spark, state_dir, manifest["line_runs"], _months(candidates))
         keys = SOURCE_COLUMNS + ["invoice_month"]
         fresh = candidates.join(old, [candidates[c].eqNullSafe(old[c]) for c in keys], "left_anti")
-    fresh.write.mode("overwrite").partitionBy("invoice_month").parquet(os.path.join(state_dir, "lines", f"run={run}"))
+    laid_out(fresh, ["invoice_month"], ["customer_id", "invoice_date"]).write.mode("overwrite").partitionBy(
+        "invoice_month"
+    ).parquet(os.path.join(state_dir, "lines", f"run={run}"))
     line_runs = manifest["line_runs"] + [run]
     all_lines = _lines(spark, state_dir, line_runs)
 
@@ -178,7 +181,9 @@ def refresh(
     if months_list:
         subset = all_lines.filter(F.col("invoice_month").isin(months_list)).select(*SOURCE_COLUMNS)
         rebuilt = enrich(standardize_descriptions(subset, canonical), rules)
-        rebuilt.write.mode("overwrite").partitionBy("invoice_month").parquet(
+        laid_out(rebuilt, ["invoice_month"], ["customer_id", "invoice_date"]).write.mode("overwrite").partitionBy(
+            "invoice_month"
+        ).parquet(
             os.path.join(state_dir, "sales", f"run={run}")
         )
     if stop_before_commit:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import broadcast_if_small
+from tallyspark.sources.sinks import laid_out
 from tallyspark.schema import RAW_SCHEMA
 
 STAGE_COLUMNS = [f.name for f in RAW_SCHEMA.fields] + ["sheet_name", "exported_at"]
@@ -49,7 +50,9 @@ def land_all(lines: DataFrame, extracts: DataFrame, stage_dir: str) -> DataFrame
     """Full load: write every row with its extract info, then return the stage."""
     spark = lines.sparkSession
     staged = with_extract_info(lines, extracts)
-    staged.write.mode("overwrite").partitionBy("extract_id").parquet(os.path.join(stage_dir, "raw"))
+    laid_out(staged, ["extract_id"], ["invoice_date"]).write.mode("overwrite").partitionBy("extract_id").parquet(
+        os.path.join(stage_dir, "raw")
+    )
     ids = staged.select("extract_id").distinct().withColumn("landed_at", F.current_timestamp())
     ids.write.mode("overwrite").parquet(os.path.join(stage_dir, "landed"))
     return read_stage(spark, stage_dir)
@@ -109,7 +112,8 @@ def land_increment(
         chosen = chosen | F.col("extract_id").isNull()
     rows = with_extract_info(lines.filter(chosen), extracts)
     (
-        rows.write.mode("overwrite")
+        laid_out(rows, ["extract_id"], ["invoice_date"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_id")
         .parquet(os.path.join(stage_dir, "raw"))

@@ -34,9 +34,44 @@ DB_USER_ENV = "TALLYSPARK_DB_USER"
 DB_PASSWORD_ENV = "TALLYSPARK_DB_PASSWORD"
 
 
-def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return it read back."""
-    writer = df.write.mode("overwrite")
+def laid_out(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Range-partition rows on the folder columns, then the clustering columns.
+
+    A partitioned write otherwise has every task write one file into every
+    folder it meets, so files multiply as tasks x folders.  Range partitioning
+    on (folder columns, clustering columns) gives each task a contiguous slice
+    -- one or two folders -- while a large folder is still split over many
+    tasks, and sorting inside the task clusters rows for data skipping.
+    """
+    keys = [*partition_by, *cluster_by]
+    if not keys:
+        return df
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+
+
+def hashed_layout(df: DataFrame, partition_by: Sequence[str], salt_by: Sequence[str], salts: int = 8) -> DataFrame:
+    """Hash-partition rows on the folder columns plus a salt of ``salt_by``.
+
+    Like ``laid_out`` it keeps files per folder few and splits a large folder
+    over ``salts`` tasks, but needs no sampling pass, which suits small,
+    frequent writes such as streaming micro-batches.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts))
+    return df.repartition(partitions, *[F.col(c) for c in partition_by], salt)
+
+
+def write_stage(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``df`` as Parquet (replacing ``path``) and return it read back.
+
+    With ``partition_by``, rows are first laid out with ``laid_out`` so each
+    folder gets few, large files.
+    """
+    out = laid_out(df, partition_by, cluster_by) if partition_by else df
+    writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -83,7 +118,6 @@ def publish_table(
     root: str,
     partition_by: Sequence[str] = ("invoice_month",),
     cluster_by: Sequence[str] = ("customer_id", "invoice_date"),
-    partitions: int | None = None,
 ) -> str:
     """Publish ``df`` under catalog name ``name``, replacing the previous version.
 
@@ -93,14 +127,11 @@ def publish_table(
     bloom filter on the stock code.  Returns the new version's location.
     """
     spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     version = f"v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     location = os.path.join(root, name, version)
-    keys = [*partition_by, *cluster_by]
-    laid_out = df.repartitionByRange(partitions, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     (
-        laid_out.write.mode("error")
+        laid_out(df, partition_by, cluster_by)
+        .write.mode("error")
         .option("parquet.bloom.filter.enabled#stock_code", "true")
         .partitionBy(*partition_by)
         .parquet(location)

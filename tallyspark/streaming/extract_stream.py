@@ -39,6 +39,7 @@ from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import LINE_MONEY_TYPE, PRICE_TYPE, RAW_SCHEMA, SOURCE_COLUMNS
 from tallyspark.sources.ingest import _exists
+from tallyspark.sources.sinks import hashed_layout
 
 LINE_STORE_SCHEMA = T.StructType(
     [f for f in RAW_SCHEMA.fields if f.name in SOURCE_COLUMNS]
@@ -161,7 +162,7 @@ class _BatchHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_lines = self._new_lines(batch, batch_id)
+        new_lines = hashed_layout(self._new_lines(batch, batch_id), ["invoice_month"], ["customer_id", "invoice_no"])
         _overwrite_partitions(new_lines, os.path.join(self.state_dir, "lines"), "batch", "invoice_month")
         store = _store(spark, self.state_dir, "lines", LINE_STORE_SCHEMA).filter(F.col("batch") <= batch_id)
         added = store.filter((F.col("batch") == batch_id) & F.col("kept"))
