@@ -9,7 +9,7 @@
 * ``product_recommendations`` -- implicit-feedback ALS over purchase history,
   recommending products an account has not bought yet.
 
-Training and scoring run on the executors; the driver only loops over folds
+Training and scoring run on the executors; the Spark driver only loops over folds
 or purchase-count tiers, a bounded number of iterations.
 """
 

@@ -9,7 +9,7 @@ micro-batch:
 2. drops lines already seen in earlier batches (an anti-join against the
    line store, pruned to the months the batch touches) -- no line is ever
    dropped for being late, whatever its invoice date;
-3. appends the new lines, with their cleaning verdict and derived values,
+3. appends the new lines, with their cleaning decision and derived values,
    to the line store under ``batch=<id>``;
 4. recomputes the monthly trend of the months, and the daily sales of the
    days, that received new clean lines, and raises return-risk alerts for the
