@@ -447,7 +447,7 @@ def export_dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in REPORT_FEEDS:
         report = builders[name](sales)
         path = os.path.join(out, f"{name}.csv")
-        stage = sinks.write_stage(report.coalesce(1), path + ".parquet")
         sinks.export_csv(report, path, single_file=True)
-        written.append((name, stage.count(), path))
+        rows = sinks.read_csv(spark, path, report.schema).count()
+        written.append((name, rows, path))
     return spark.createDataFrame(written, "report string, rows bigint, path string")
