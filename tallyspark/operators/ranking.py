@@ -1,68 +1,86 @@
 """Global ranking with a running total, without funnelling rows into one task.
 
 ``Window.orderBy`` without a partition key moves every row into a single
-partition.  Instead rows are cut into contiguous slices of the global order:
+partition.  Instead rows are cut into contiguous slices of the global order
+(ranking value descending, then a numeric tie-breaker ascending):
 
 1. approximate quantiles of the ranking value give ``buckets - 1`` cut
    points (a bounded list, computed as a scalar subquery of the same plan);
-2. each row's bucket is the number of cut points above its value, a pure
-   function of the row, so a re-run task assigns the same bucket and
-   equal values always share a bucket;
-3. rows are ranked and summed within their bucket with a window;
-4. a table with one row per bucket (its count and sum) gives each bucket's
-   offset, and is broadcast back: its size is bounded by ``buckets``.
+   a row's bucket is the number of cut points above its value, a pure
+   function of the row, so a re-run task assigns the same bucket;
+2. equal values always share a bucket, so a value held by very many rows
+   makes a bucket with a single value; such a bucket is split again by
+   approximate quantiles of the tie-breaker, which are contiguous in the
+   global order because the value is the same throughout;
+3. rows are ranked and summed within their slice with a window;
+4. a table with one row per slice (its count and sum) gives each slice's
+   offset and is broadcast back: its size is bounded by the slice count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def rank_with_running_total(
     df: DataFrame,
     value_col: str,
-    tie_breakers: Sequence[Column],
+    tie_col: str,
     buckets: int | None = None,
     relative_error: float = 0.001,
 ) -> DataFrame:
-    """Add ``rank`` (1-based, ``value_col`` descending then ``tie_breakers``)
-    and ``running_total`` (sum of ``value_col`` over ranks 1..rank).
+    """Add ``rank`` (1-based; ``value_col`` descending, then ``tie_col``
+    ascending) and ``running_total`` (sum of ``value_col`` over ranks 1..rank).
+    ``tie_col`` must be numeric and unique per row.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probabilities = [i / buckets for i in range(1, buckets)]
+    accuracy = int(1 / relative_error)
     value = F.col(value_col).cast("double")
+    probabilities = [i / buckets for i in range(1, buckets)]
     if probabilities:
         # The cut points are a scalar subquery of the same plan, so the input
         # is not recomputed by a separate job; COALESCE covers an empty input.
-        cuts = df.agg(
-            F.percentile_approx(value, probabilities, int(1 / relative_error)).alias("_cuts")
-        ).scalar()
+        cuts = df.agg(F.percentile_approx(value, probabilities, accuracy).alias("_cuts")).scalar()
         with_cuts = df.withColumn("_cuts", F.coalesce(cuts, F.array().cast("array<double>")))
-        bucket = F.size(F.filter(F.col("_cuts"), lambda c: c > value))
-        with_bucket = with_cuts.withColumn("_bucket", bucket).drop("_cuts")
+        with_bucket = with_cuts.withColumn("_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c > value))).drop(
+            "_cuts"
+        )
     else:
         with_bucket = df.withColumn("_bucket", F.lit(0))
-    order = [F.col(value_col).desc(), *tie_breakers]
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    local = with_bucket.withColumn("_local_rank", F.row_number().over(w)).withColumn(
+
+    tie = F.col(tie_col).cast("double")
+    per_bucket = with_bucket.groupBy("_bucket").agg(
+        F.min(value).alias("_lo"),
+        F.max(value).alias("_hi"),
+        F.percentile_approx(tie, probabilities or [0.5], accuracy).alias("_tie_cuts"),
+    )
+    single_value = F.col("_lo") == F.col("_hi")
+    sub = F.when(single_value, F.size(F.filter(F.col("_tie_cuts"), lambda c: c < tie))).otherwise(F.lit(0))
+    sliced = (
+        with_bucket.join(F.broadcast(per_bucket), "_bucket")
+        .withColumn("_sub", sub)
+        .drop("_lo", "_hi", "_tie_cuts")
+    )
+
+    w = Window.partitionBy("_bucket", "_sub").orderBy(F.col(value_col).desc(), F.col(tie_col).asc())
+    local = sliced.withColumn("_local_rank", F.row_number().over(w)).withColumn(
         "_local_total", F.sum(value_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_bucket", "_sub").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        with_bucket.groupBy("_bucket")
+        sliced.groupBy("_bucket", "_sub")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(value_col).alias("_s"))
         .select(
             "_bucket",
+            "_sub",
             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rank_offset"),
             F.sum("_s").over(before).alias("_total_offset"),
         )
     )
-    joined = local.join(F.broadcast(offsets), "_bucket")
+    joined = local.join(F.broadcast(offsets), ["_bucket", "_sub"])
     running = F.col("_local_total") + F.coalesce(F.col("_total_offset"), F.lit(0))
     return joined.select(
         *df.columns,
