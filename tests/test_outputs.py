@@ -95,3 +95,27 @@ def test_read_query_runs_on_the_published_view(spark, data_root):
     jobs.load_sales_table(spark, data_folder(data_root, "sf0.001"), table="sales_query_test")
     n = sinks.read_query(spark, "SELECT count(*) AS n FROM sales_query_test WHERE is_return").collect()[0]["n"]
     assert n == spark.table("sales_query_test").filter("is_return").count()
+
+
+def test_database_paths_refuse_to_run_without_credentials(spark, monkeypatch):
+    import pytest
+
+    monkeypatch.delenv(sinks.DB_USER_ENV, raising=False)
+    monkeypatch.delenv(sinks.DB_PASSWORD_ENV, raising=False)
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(PermissionError):
+        sinks.publish_jdbc(df, "jdbc:derby:memory:unused", "sales")
+    with pytest.raises(PermissionError):
+        sinks.read_query(spark, "SELECT 1", jdbc_url="jdbc:derby:memory:unused")
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from tallyspark.operators.joins import broadcast_if_small
+
+    small = spark.range(5)
+    large = spark.range(50)
+    probe = spark.range(100)
+    plan_small = probe.join(broadcast_if_small(small, max_rows=10), "id")._jdf.queryExecution().optimizedPlan().toString()
+    plan_large = probe.join(broadcast_if_small(large, max_rows=10), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan_small.lower()
+    assert "broadcast" not in plan_large.lower()
