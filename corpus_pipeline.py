@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    times = mix_documents(docs).where("times > 0").select("doc_id", "times")
+    times = mix_documents(docs).groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0")
     return (
         docs.join(times, "doc_id")
         .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))

@@ -37,16 +37,18 @@ class Rule:
     rejects: Column
 
 
-TEXT = F.coalesce(F.col("text"), F.lit(""))
+def _text() -> Column:
+    return F.coalesce(F.col("text"), F.lit(""))
 
 
 def default_rules() -> list[Rule]:
-    letters = F.length(without(TEXT, WHITE_SPACE + SYMBOLS + "!.,;:?-0123456789"))
-    capitals = F.length(TEXT) - F.length(without(TEXT, CAPITALS))
-    lines = F.size(F.filter(F.split(TEXT, "\n"), _has_word))
+    text = _text()
+    letters = F.length(without(text, WHITE_SPACE + SYMBOLS + "!.,;:?-0123456789"))
+    capitals = F.length(text) - F.length(without(text, CAPITALS))
+    lines = F.size(F.filter(F.split(text, "\n"), _has_word))
     return [
         Rule("symbols", F.col("n_symbols") > 0.3 * F.col("n_words")),
-        Rule("word_length", ~(F.col("word_chars") / F.col("n_words")).between(2, 25)),
+        Rule("word_length", ~F.col("word_chars").between(2 * F.col("n_words"), 25 * F.col("n_words"))),
         Rule("repeated_lines", F.col("n_dup_lines") > 0.3 * lines),
         Rule("capitals", capitals > 0.5 * letters),
     ]
@@ -97,13 +99,14 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     The statistics are unpacked from one generated row, so that filters on them
     don't work them out again.
     """
-    lines = F.filter(F.split(TEXT, "\n"), _has_word)
+    text = _text()
+    lines = F.filter(F.split(text, "\n"), _has_word)
     statistics = bound(
-        words(TEXT),
+        words(text),
         lambda own: F.struct(
             F.size(own).cast("long").alias("n_words"),
-            F.length(without(TEXT, WHITE_SPACE)).cast("long").alias("word_chars"),
-            (F.length(TEXT) - F.length(without(TEXT, SYMBOLS))).cast("long").alias("n_symbols"),
+            F.length(without(text, WHITE_SPACE)).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(without(text, SYMBOLS))).cast("long").alias("n_symbols"),
             bound(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
             .cast("long")
             .alias("n_dup_lines"),

@@ -35,6 +35,9 @@ LONGEST_WORD = 20
 # Times that each unwanted word counts as seen, so that it can be split off.
 KNOWN_WORD_COUNT = 1000
 
+# Times that a word counts as seen in either class beyond what was seen.
+SMOOTHING = 0.1
+
 
 def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -> Column:
     """The longest rule that fits a host (or a parent domain) and the start of a path."""
@@ -149,8 +152,9 @@ def judge_addresses(
         .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
     )
     totals = seen.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    bad, good = (math.log(totals[n] + totals[2]) for n in (0, 1))
-    weights = stored(seen.select("word", (F.log(F.col("bad") + 1) - F.log(F.col("good") + 1) - (bad - good)).alias("weight")))
+    bad, good = (math.log((totals[n] or 0) + SMOOTHING * (totals[2] + 1)) for n in (0, 1))
+    weight = F.log(F.col("bad") + SMOOTHING) - F.log(F.col("good") + SMOOTHING) - (bad - good)
+    weights = stored(seen.select("word", weight.alias("weight")))
     host_scores = (
         host_words.select("host", F.explode("words").alias("word"))
         .join(weights, "word")
