@@ -147,13 +147,14 @@ def judge_addresses(
             .join(host_words, "host")
             .select(F.explode(_names(F.col("path"))).alias("word"), "blocked")
         )
-        .unionAll(spark.createDataFrame([(word, True) for word in unwanted], "word string, blocked boolean"))
         .groupBy("word")
         .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
     )
     totals = seen.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
     bad, good = (math.log((totals[n] or 0) + SMOOTHING * (totals[2] + 1)) for n in (0, 1))
-    weight = F.log(F.col("bad") + SMOOTHING) - F.log(F.col("good") + SMOOTHING) - (bad - good)
+    # An unwanted word counts as seen once more on a blocked host.
+    known = F.col("word").isin(*unwanted).cast("int")
+    weight = F.log(F.col("bad") + known + SMOOTHING) - F.log(F.col("good") + SMOOTHING) - (bad - good)
     weights = stored(seen.select("word", weight.alias("weight")))
     host_scores = (
         host_words.select("host", F.explode("words").alias("word"))
