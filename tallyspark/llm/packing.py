@@ -34,6 +34,9 @@ GROUP_PIECES = 2048
 # Sequences filled less than this are taken apart for the next round.
 FULL_SHARE = 0.998
 
+# A bin gives items away only if it is filled less than this.
+GIVING_SHARE = 0.98
+
 # Texts tokenized together.
 TEXTS_PER_CALL = 512
 
@@ -125,6 +128,8 @@ def _improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[l
         moved = False
         loose = sorted((n for n in range(len(bins)) if 0 < fills[n] < capacity), key=fills.__getitem__)
         for n, giver in enumerate(loose):
+            if fills[giver] >= GIVING_SHARE * capacity:
+                break
             for taker in reversed(loose[n + 1 :]):
                 if not 0 < fills[giver] <= fills[taker] < capacity:
                     continue
