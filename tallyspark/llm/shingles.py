@@ -17,7 +17,7 @@ import pyarrow as pa
 WORDS_PER_SHINGLE = 5
 
 # Texts hashed in one go hold about this many bytes; a longer text goes alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
