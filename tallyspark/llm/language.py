@@ -29,6 +29,9 @@ ORDER = 3
 # Letters after which more text adds little that is independent.
 INDEPENDENT_LETTERS = 200
 
+# Pages whose letters are counted together.
+PAGES_AT_ONCE = 512
+
 # Pages' worth of belief that a group takes from the larger group around it.
 SMOOTHING = 5.0
 
@@ -110,9 +113,11 @@ def identify_languages(
     size = len(languages)
 
     def believe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            beliefs = text_beliefs(batch["html"].tolist(), chances)
-            yield batch.drop(columns="html").assign(beliefs=list(beliefs))
+        for whole in batches:
+            for first in range(0, len(whole), PAGES_AT_ONCE):
+                batch = whole.iloc[first : first + PAGES_AT_ONCE]
+                beliefs = text_beliefs(batch["html"].tolist(), chances)
+                yield batch.drop(columns="html").assign(beliefs=list(beliefs))
 
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1))
     host = url_host(F.col("url"))

@@ -15,7 +15,7 @@ CLASS_BITS = 6
 CLASSES = 1 << CLASS_BITS
 
 # Texts whose n-grams are made in one go have about this many characters.
-CHUNK_CHARACTERS = 4 << 20
+CHUNK_CHARACTERS = 2 << 20
 
 
 def _ascii_classes() -> np.ndarray:

@@ -13,7 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -23,6 +23,9 @@ from tallyspark.llm.urls import url_host
 # Share of a host's running text that the winning container must hold.
 MAIN_SHARE = 0.75
 
+# Pages that a task turns into Python strings together.
+PAGES_AT_ONCE = 64
+
 # Elements whose whole content is no text.
 UNREAD = {"script", "style", "title", "template", "noscript", "textarea", "svg", "iframe"}
 
@@ -163,20 +166,30 @@ def main_text(page: str | None, host_path: str | None) -> str:
     return "\n".join(found or under(_main_path(container_shares(blocks))) or [text for _, text in blocks])
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(first, PAGES_AT_ONCE)
+
+
 def host_paths(pages: DataFrame) -> DataFrame:
     """The container path (``main_path``) that the pages of each ``host`` agree on."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
             votes: dict[tuple[str, str], float] = {}
-            for host, page in zip(batch["host"], batch["html"], strict=True):
+            for host, page in zip(*(column.to_pylist() for column in part.columns), strict=True):
                 for path, share in container_shares(text_blocks(page or "")).items():
                     votes[host, path] = votes.get((host, path), 0.0) + share
-            yield pd.DataFrame([(*key, votes[key]) for key in votes], columns=["host", "path", "votes"])
+            hosts, paths = ([key[n] for key in votes] for n in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.float64())],
+                names=["host", "path", "votes"],
+            )
 
     votes = (
         pages.select("host", "html")
-        .mapInPandas(score, "host string, path string, votes double")
+        .mapInArrow(score, "host string, path string, votes double")
         .groupBy("host", "path")
         .agg(F.sum("votes").alias("votes"))
     )
@@ -198,16 +211,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     an empty text; a null url is a host of its own; repeated rows are read each;
     other columns are ignored.
     """
-    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+    hosted = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", url_host(F.col("url")).alias("host"))
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            text = [main_text(page, path) for page, path in zip(batch["html"], batch["main_path"], strict=True)]
-            yield batch[["page_id", "url"]].assign(text=text)
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            pages_here, paths = part.column(2).to_pylist(), part.column(3).to_pylist()
+            text = [main_text(page, path) for page, path in zip(pages_here, paths, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array(text, pa.string())], names=["page_id", "url", "text"]
+            )
 
     return (
         hosted.join(host_paths(hosted), "host", "left")
         .select("page_id", "url", "html", "main_path")
-        .mapInPandas(extract, "page_id long, url string, text string")
+        .mapInArrow(extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
