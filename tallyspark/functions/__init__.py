@@ -1,19 +1 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
-
-from tallyspark.functions.numeric import dec_lit, line_revenue, money_sum, pct_of, round_ratio, to_price
-from tallyspark.functions.predicates import is_merchandise, is_return_invoice, in_year_two
-from tallyspark.functions.text import strip_edges, normalize_code
-
-__all__ = [
-    "dec_lit",
-    "money_sum",
-    "pct_of",
-    "round_ratio",
-    "to_price",
-    "line_revenue",
-    "is_merchandise",
-    "is_return_invoice",
-    "in_year_two",
-    "strip_edges",
-    "normalize_code",
-]

@@ -1,20 +1,17 @@
 """Approximate aggregates for dashboards and monitoring at full scale.
 
 Each function runs in one pass with bounded memory per task: HyperLogLog++
-for distinct counts, Greenwald-Khanna summaries for quantiles and mergeable
-Misra-Gries summaries for heavy hitters.  Only the small summaries are
+for distinct counts, Greenwald-Khanna summaries for quantiles and a
+frequent-items sketch for heavy hitters.  Only the small summaries are
 shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -49,45 +46,19 @@ def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def _misra_gries(column: str, capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly with pandas and merged into the
-    summary; whenever the summary exceeds ``capacity`` entries, the
-    (capacity+1)-th largest count is subtracted from all and non-positive
-    entries are dropped.  Estimates undercount by at most rows / (capacity+1).
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for batch in batches:
-            counts = batch[column].dropna().value_counts()
-            for value, n in counts.items():
-                counters[value] = counters.get(value, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame({column: list(counters.keys()), "count": list(counters.values())}, columns=[column, "count"])
-
-    return run
-
-
 def approx_top_stock_codes(sales: DataFrame, support: float = 0.005, error: float = 0.001) -> DataFrame:
     """Stock codes holding more than ``support`` of all lines, with estimated counts.
 
-    Misra-Gries summaries with capacity ceil(2 / error) undercount each code
-    by at most error/2 x rows in total, so reporting codes whose estimate is
-    at least (support - error/2) x rows returns every code above ``support``,
-    none below ``support - error``, and counts within ``error`` x rows.
+    A frequent-items sketch follows at most ``10 / error`` codes, which keeps each
+    estimate well within ``error`` x rows.  At most ``1 / (support - error)`` codes
+    can reach the reported share, so asking for that many loses none.
     """
-    capacity = math.ceil(2 / error)
-    schema = T.StructType([T.StructField("stock_code", T.StringType()), T.StructField("count", T.LongType())])
-    summaries = sales.select("stock_code").mapInPandas(_misra_gries("stock_code", capacity), schema)
-    estimates = summaries.groupBy("stock_code").agg(F.sum("count").alias("approx_lines"))
-    rows = sales.agg(F.count(F.lit(1)).alias("n")).scalar()
-    threshold = rows * F.lit(support - error / 2)
+    k, tracked = math.ceil(1 / (support - error)), math.ceil(10 / error)
+    top = F.expr(f"approx_top_k(stock_code, {k}, {tracked})")
     return (
-        estimates.filter(F.col("approx_lines") >= threshold)
-        .select("stock_code", F.col("approx_lines").cast("double").alias("approx_lines"))
+        sales.agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+        .select("rows", F.inline("top"))
+        .filter(F.col("count") >= F.col("rows") * F.lit(support - error / 2))
+        .select(F.col("item").alias("stock_code"), F.col("count").cast("double").alias("approx_lines"))
         .orderBy(F.col("approx_lines").desc(), "stock_code")
     )

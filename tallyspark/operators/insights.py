@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.config import DeclineParams, ProductParams, ReturnRiskParams
 from tallyspark.functions.numeric import dec_lit, money_sum, pct_of
@@ -217,3 +218,26 @@ def monthly_trend_change(sales: DataFrame) -> DataFrame:
         "prev_sales",
         pct_of(F.col("sales") - F.col("prev_sales"), F.col("prev_sales")).alias("change_pct"),
     ).orderBy("branch_group", "invoice_month")
+
+
+def sales_by_country(sales: DataFrame, country_branches: DataFrame) -> DataFrame:
+    """Net revenue, accounts and invoices per country and its share of its branch.
+
+    The branch is the one listed for exactly this country name, else ``Other``.
+    """
+    per_country = sales.groupBy("country").agg(
+        money_sum("revenue").alias("net_revenue"),
+        F.countDistinct("customer_id").cast("bigint").alias("accounts"),
+        F.countDistinct("invoice_no").cast("bigint").alias("invoices"),
+    )
+    listed = country_branches.select("country", F.col("branch").alias("listed_branch"))
+    placed = per_country.join(listed, "country", "left").fillna("Other", ["listed_branch"])
+    branch_total = F.sum("net_revenue").over(Window.partitionBy("listed_branch"))
+    return placed.select(
+        "country",
+        "listed_branch",
+        "net_revenue",
+        "accounts",
+        "invoices",
+        pct_of(F.col("net_revenue"), branch_total).alias("branch_share_pct"),
+    )

@@ -40,16 +40,15 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
       bounded by the number of days in the data.
     """
     key = ["customer_id", "stock_code"]
-    # One row per sale invoice and code with its quantity and the (few)
-    # distinct times of its lines, then one row per such time.
+    # One row per sale invoice, code and time of its lines, with the units that
+    # the invoice had sold by then.
+    so_far = Window.partitionBy(*key, "invoice_no").orderBy("invoice_date")
     entries = (
         sales.filter(~F.col("is_return"))
-        .groupBy(*key, "invoice_no")
-        .agg(
-            F.sum("quantity").cast("bigint").alias("sold_quantity"),
-            F.collect_set("invoice_date").alias("times"),
-        )
-        .select(*key, "invoice_no", "sold_quantity", F.explode("times").alias("invoice_date"))
+        .groupBy(*key, "invoice_no", "invoice_date")
+        .agg(F.sum("quantity").alias("units"))
+        .withColumn("sold_quantity", F.sum("units").over(so_far).cast("bigint"))
+        .drop("units")
         .withColumn("day", F.to_date("invoice_date"))
     )
     sale_struct = F.struct(

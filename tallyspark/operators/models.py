@@ -157,45 +157,48 @@ def customer_segments(sales: DataFrame, k: int = 4, seed: int = 42) -> DataFrame
     )
 
 
-def demand_forecast(sales: DataFrame, window_months: int = 12) -> DataFrame:
-    """Next-month units per merchandise product from a trailing linear trend.
+def demand_forecast(sales: DataFrame) -> DataFrame:
+    """Units per merchandise product in the month after the last complete one.
 
-    Over the last ``window_months`` calendar months of the data (months with
-    no sales count as zero), fit units = a + b x month by least squares and
-    forecast the month after.  With x = 0..n-1 the sums over x are constants,
-    so only the months with sales need to be aggregated.  Forecasts are
-    floored at zero.
+    Fits units = a + b x month by least squares over all complete months of the
+    data, those without sales as zero.  The last month counts as complete if the
+    data reach its last three days.  Every product that was ever sold gets a
+    forecast, at least zero.
     """
-    n = window_months
     merch = reports.merchandise_sales(sales)
     month_idx = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
-    last = merch.agg(F.max(month_idx).alias("m")).scalar()
+    reached = F.max("invoice_date") + F.expr("INTERVAL 3 DAYS")
+    span = merch.agg(
+        F.struct(F.min(month_idx).alias("first"), (F.year(reached) * 12 + F.month(reached) - 1).alias("next")).alias("s")
+    ).scalar()
     monthly = (
         merch.withColumn("m", month_idx)
-        .withColumn("x", F.col("m") - (last - (n - 1)))
-        .filter(F.col("x") >= 0)
-        .groupBy("stock_code", "x")
+        .groupBy("stock_code", "m")
         .agg(F.sum("quantity").cast("double").alias("units"))
+        .withColumn("span", span)
+        .select("stock_code", "units", (F.col("m") - F.col("span.first")).alias("x"),
+                (F.col("span.next") - F.col("span.first")).cast("double").alias("n"), F.col("span.next").alias("next"))
     )
-    sum_x = n * (n - 1) / 2
-    sum_xx = (n - 1) * n * (2 * n - 1) / 6
+    complete = F.col("x") < F.col("n")
     per_code = monthly.groupBy("stock_code").agg(
-        F.sum("units").alias("sy"),
-        F.sum(F.col("units") * F.col("x")).alias("sxy"),
-        F.count(F.lit(1)).alias("months_with_sales"),
+        F.coalesce(F.sum(F.when(complete, F.col("units"))), F.lit(0.0)).alias("sy"),
+        F.coalesce(F.sum(F.when(complete, F.col("units") * F.col("x"))), F.lit(0.0)).alias("sxy"),
+        F.count_if(complete).alias("months_with_sales"),
+        F.max("n").alias("n"),
+        F.max("next").alias("next"),
     )
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sum_x) * F.col("sy")) / F.lit(n * sum_xx - sum_x * sum_x)
-    intercept = (F.col("sy") - slope * F.lit(sum_x)) / F.lit(n)
-    forecast = F.greatest(intercept + slope * F.lit(n), F.lit(0.0))
-    next_month = last + 1
+    n = F.col("n")
+    mean = F.coalesce(F.try_divide(F.col("sy"), n), F.lit(0.0))
+    # Over x = 0 .. n-1 the squared distances from the middle sum to (n^3 - n) / 12.
+    slope = F.coalesce(F.try_divide(F.col("sxy") - F.col("sy") * (n - 1) / 2, (n * n * n - n) / 12), F.lit(0.0))
     forecast_month = F.format_string(
-        "%04d-%02d", F.floor(next_month / 12).cast("int"), (F.pmod(next_month, F.lit(12)) + 1).cast("int")
+        "%04d-%02d", F.floor(F.col("next") / 12).cast("int"), (F.pmod("next", F.lit(12)) + 1).cast("int")
     )
     return per_code.select(
         "stock_code",
         forecast_month.alias("forecast_month"),
-        forecast.alias("forecast_units"),
-        (F.col("sy") / F.lit(n)).alias("trailing_mean_units"),
+        F.greatest(mean + slope * (n + 1) / 2, F.lit(0.0)).alias("forecast_units"),
+        mean.alias("mean_units"),
         slope.alias("trend_units_per_month"),
         F.col("months_with_sales").cast("bigint").alias("months_with_sales"),
     ).orderBy("stock_code")

@@ -88,7 +88,7 @@ def product_buyer_overlap(sales: DataFrame, params: ProductParams = ProductParam
         .agg(F.count(F.lit(1)).alias("weight"))
     )
     a = baskets.select("basket", "weight", F.posexplode("basket").alias("ia", "code_a"))
-    pairs = a.select("weight", "code_a", F.explode(F.slice("basket", F.col("ia") + 2, F.lit(1_000_000))).alias("code_b"))
+    pairs = a.select("weight", "code_a", F.explode(F.slice("basket", F.col("ia") + 2, F.size("basket"))).alias("code_b"))
     shared = pairs.groupBy("code_a", "code_b").agg(F.sum("weight").cast("bigint").alias("shared"))
     pa = per_code.select(F.col("stock_code").alias("code_a"), F.col("buyers").alias("buyers_a"))
     pb = per_code.select(F.col("stock_code").alias("code_b"), F.col("buyers").alias("buyers_b"))

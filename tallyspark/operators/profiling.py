@@ -238,7 +238,10 @@ def approx_cardinality_profile(raw: DataFrame, lg_nom_entries: int = THETA_LG_NO
         # Sketches take numbers and strings; a zone-free timestamp keeps its
         # distinctness exactly as text.
         dtype = dict(raw.dtypes)[c]
-        return F.col(c).cast("string") if dtype.startswith("timestamp") else F.col(c)
+        if dtype.startswith("timestamp"):
+            return F.col(c).cast("string")
+        # Sketches skip empty text, so every text gets the same first letter.
+        return F.concat(F.lit("t"), F.col(c)) if dtype == "string" else F.col(c)
 
     agg = raw.agg(
         *[

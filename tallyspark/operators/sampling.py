@@ -50,3 +50,8 @@ def review_sample(
         .select(*SOURCE_COLUMNS, F.lit("extra").alias("part"))
     )
     return account_rows.unionByName(extra_rows)
+
+
+def sample_summary(sample: DataFrame) -> DataFrame:
+    """How many rows and distinct customers a review sample holds."""
+    return sample.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("customer_id").alias("customers"))

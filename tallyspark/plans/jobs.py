@@ -207,11 +207,15 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review sample, written as one CSV file with a header and returned."""
+    """The review sample, written as one CSV file with a header and returned.
+
+    A one-row CSV beside it tells how many rows and distinct customers it holds.
+    """
     sample = sampling.review_sample(read_invoice_lines(spark, data_dir))
     folder = os.path.join(job_folder(spark, "review_sample"), "sample_csv")
     stage = sinks.write_stage(sample, folder + "_parquet")
     sinks.export_csv(stage, folder, single_file=True)
+    sinks.export_csv(sampling.sample_summary(stage), folder + "_summary", single_file=True)
     return stage
 
 
@@ -277,6 +281,10 @@ def book_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.book_return_rate(_reporting_sales(spark, data_dir))
 
 
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.sales_by_country(_reporting_sales(spark, data_dir), read_country_branches(spark, data_dir))
+
+
 def branch_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.branch_share(_reporting_sales(spark, data_dir))
 
@@ -412,15 +420,14 @@ def load_sales_table(spark: SparkSession, data_dir: str, table: str = "sales", j
     sales = clean_sales_frame(spark, data_dir)
     if jdbc_url is not None:
         sinks.publish_jdbc(sales, jdbc_url, table)
-        published = spark.read.format("jdbc").option("url", jdbc_url).option("dbtable", table).load()
     else:
         root = os.path.join(checkpoint_root(spark), "tallyspark", "tables")
         sinks.publish_table(sales, table, root)
-        published = spark.table(table)
-    return published.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.countDistinct("customer_id").cast("bigint").alias("customers"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    totals = f"SELECT count(*) AS lines, count(DISTINCT customer_id) AS customers, sum(revenue) AS revenue FROM {table}"
+    return sinks.read_query(spark, totals, jdbc_url).select(
+        F.col("lines").cast("bigint").alias("rows"),
+        F.col("customers").cast("bigint").alias("customers"),
+        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
     )
 
 

@@ -10,6 +10,7 @@ folder and register it as the checkpoint directory.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -56,6 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(WORKDIR_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError(
+                f"set spark.checkpoint.dir to a folder that all executors of {master} share; stages are written there"
+            )
         root = tempfile.mkdtemp(prefix="tallyspark-")
         spark.conf.set(WORKDIR_CONF, root)
     spark.sparkContext.setCheckpointDir(root)

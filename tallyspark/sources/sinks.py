@@ -71,7 +71,8 @@ def write_stage(
     folder gets few, large files.
     """
     out = laid_out(df, partition_by, cluster_by) if partition_by else df
-    writer = out.write.mode("overwrite")
+    # The whole stage is replaced, folders without new rows included.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -99,7 +100,7 @@ READ_NULL_MARKER = "\u0000"
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV folder written by ``export_csv`` under a declared schema."""
-    options = dict(CSV_OPTIONS, nullValue=READ_NULL_MARKER)
+    options = dict(CSV_OPTIONS, nullValue=READ_NULL_MARKER, multiLine="true")
     return spark.read.options(**options).schema(schema).csv(path)
 
 
@@ -117,7 +118,7 @@ def publish_table(
     name: str,
     root: str,
     partition_by: Sequence[str] = ("invoice_month",),
-    cluster_by: Sequence[str] = ("customer_id", "invoice_date"),
+    cluster_by: Sequence[str] = ("branch_group", "customer_id", "invoice_date"),
 ) -> str:
     """Publish ``df`` under catalog name ``name``, replacing the previous version.
 

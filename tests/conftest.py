@@ -1,12 +1,9 @@
 import os
 
-import duckdb
 import pytest
 
 from tallyspark.session import build_session
 
-PROJECT_TABLES = ("invoice_lines", "extracts", "excluded_codes", "country_branches")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,15 +15,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the project tables of ``folder`` as views."""
-    con = duckdb.connect()
-    for table in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con

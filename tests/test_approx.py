@@ -10,7 +10,7 @@ from tallyspark.plans import jobs
 from tallyspark.schema import SOURCE_COLUMNS
 from tallyspark.sources.tables import read_invoice_lines
 
-from conftest import data_folder
+from helpers import data_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -9,7 +9,7 @@ from tallyspark.session import job_folder
 from tallyspark.sources import ingest
 from tallyspark.sources.tables import read_extracts, read_invoice_lines
 
-from conftest import data_folder, duck_for
+from helpers import data_folder, duck_for
 from helpers import as_multiset
 
 

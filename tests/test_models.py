@@ -13,7 +13,7 @@ from tallyspark.operators import models
 from tallyspark.plans import jobs
 from tallyspark.schema import CLEAN_SCHEMA
 
-from conftest import data_folder
+from helpers import data_folder
 
 
 def test_churn_scores_are_out_of_fold_and_rank_lost_accounts_higher(spark, data_root):
@@ -54,20 +54,19 @@ def _sale(code, when, units):
             Decimal(2 * units).quantize(Decimal("0.01")), f"{when:%Y-%m}", "France", "France")
 
 
-def test_forecast_matches_least_squares_with_zero_months(spark):
-    rows = [_sale("20001", dt.datetime(2011, m, 3), u) for m, u in [(1, 5), (3, 9), (4, 12), (7, 20), (12, 31)]]
-    rows += [_sale("20002", dt.datetime(2011, 12, 1), 4)]
-    rows += [_sale("20003", dt.datetime(2010, 6, 1), 100)]
-    df = spark.createDataFrame(rows, CLEAN_SCHEMA)
-    got = {r["stock_code"]: r for r in models.demand_forecast(df, window_months=12).collect()}
-    units = np.zeros(12)
-    for m, u in [(1, 5), (3, 9), (4, 12), (7, 20), (12, 31)]:
-        units[m - 1] = u
-    slope, intercept = np.polyfit(np.arange(12), units, 1)
-    assert got["20001"]["forecast_units"] == pytest.approx(max(0.0, intercept + slope * 12))
-    assert got["20001"]["forecast_month"] == "2012-01"
-    assert "20003" not in got
-    assert got["20002"]["forecast_units"] >= 0
+def test_forecast_fits_all_complete_months_and_keeps_every_product(spark):
+    sold = [(1, 5), (3, 9), (4, 12), (7, 20), (11, 31)]
+    rows = [_sale("20001", dt.datetime(2011, m, 3), u) for m, u in sold]
+    rows += [_sale("20002", dt.datetime(2011, 12, 9), 4), _sale("20003", dt.datetime(2010, 6, 1), 100)]
+    got = {r["stock_code"]: r for r in models.demand_forecast(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()}
+    # June 2010 to November 2011; December 2011 has just begun.
+    units = np.zeros(18)
+    for m, u in sold:
+        units[6 + m] = u
+    slope, intercept = np.polyfit(np.arange(18), units, 1)
+    assert got["20001"]["forecast_units"] == pytest.approx(max(0.0, intercept + slope * 18))
+    assert {r["forecast_month"] for r in got.values()} == {"2011-12"}
+    assert got["20002"]["forecast_units"] == got["20003"]["forecast_units"] == 0
 
 
 def test_recommendations_skip_bought_products(spark, data_root):

@@ -14,7 +14,7 @@ from tallyspark.session import job_folder
 from tallyspark.sources import sinks
 from tallyspark.sources.tables import read_invoice_lines
 
-from conftest import data_folder
+from helpers import data_folder
 from helpers import as_multiset
 
 
@@ -119,3 +119,25 @@ def test_broadcast_only_below_the_checked_size(spark):
     plan_large = probe.join(broadcast_if_small(large, max_rows=10), "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan_small.lower()
     assert "broadcast" not in plan_large.lower()
+
+
+def test_rewritten_stage_drops_vanished_folders(spark):
+    path = os.path.join(job_folder(spark, "test_stage"), "out")
+    first = spark.createDataFrame([(1, "2010-01"), (2, "2010-02")], "n long, month string")
+    sinks.write_stage(first, path, partition_by=["month"])
+    again = sinks.write_stage(first.where("n = 2"), path, partition_by=["month"])
+    assert [row.n for row in again.collect()] == [2]
+
+
+def test_csv_keeps_line_breaks_inside_text(spark):
+    # Made-up description with a line break.
+    frame = spark.createDataFrame([("RED\nMUG", 1)], "a string, n long")
+    path = os.path.join(job_folder(spark, "test_csv_lines"), "out")
+    sinks.export_csv(frame, path)
+    assert sinks.read_csv(spark, path, frame.schema).collect() == frame.collect()
+
+
+def test_country_sales_add_up(spark, data_root):
+    folder = data_folder(data_root, "sf0.001")
+    by_country = jobs.sales_by_country(spark, folder).agg(F.sum("net_revenue")).first()[0]
+    assert by_country == jobs.baseline_metrics(spark, folder).first()["net_revenue"]

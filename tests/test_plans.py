@@ -4,7 +4,7 @@ import pytest
 
 from tallyspark.plans import jobs
 
-from conftest import data_folder
+from helpers import data_folder
 
 
 def executed_plan(df) -> str:

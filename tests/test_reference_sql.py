@@ -5,7 +5,7 @@ import pytest
 from tallyspark.operators.reference_sql import reference_sql
 from tallyspark.plans import jobs
 
-from conftest import data_folder, duck_for
+from helpers import data_folder, duck_for
 from helpers import as_multiset, normalise
 
 QUERIES = [
