@@ -8,8 +8,8 @@ partition.  Instead rows are cut into contiguous slices of the global order
    points (a bounded list, computed as a scalar subquery of the same plan);
    a row's bucket is the number of cut points above its value, a pure
    function of the row, so a re-run task assigns the same bucket;
-2. equal values always share a bucket, so a value held by very many rows
-   makes a bucket with a single value; such a bucket is split again by
+2. equal values always share a bucket; a bucket that holds one value alone,
+   as at the ends of the range, is split again by
    approximate quantiles of the tie-breaker, which are contiguous in the
    global order because the value is the same throughout;
 3. rows are ranked and summed within their slice with a window;
