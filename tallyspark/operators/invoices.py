@@ -92,8 +92,7 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
     matched_same_day = (
         events.withColumn("same_day", F.last("sale", ignorenulls=True).over(within_day)).filter(F.col("kind") == 1)
     )
-    # The per-day summary groups the same events by the same keys, so it
-    # reuses the window's exchange.
+    # One row per key and day, so the window over earlier days stays small.
     per_day = events.groupBy(*key, "day").agg(F.max("sale").alias("day_sale"))
     earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.withColumn("carry", F.last("day_sale", ignorenulls=True).over(earlier)).select(*key, "day", "carry")
