@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.numeric import money_sum
+from tallyspark.functions.numeric import money_sum, pct_of
+from tallyspark.schema import SUM_MONEY_TYPE
 
 
 def invoice_totals(sales: DataFrame) -> DataFrame:
@@ -26,9 +27,12 @@ def invoice_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def match_cancellations(sales: DataFrame) -> DataFrame:
+def match_cancellations(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Link each return line to the latest earlier sale of the same code to the same account.
 
+    ``keep`` names further columns of the return lines to return.  ``sales`` is
+    read several times, so pass a written table.
+
     This is an as-of join keyed by (account, code).  To keep one busy account
     and code from landing in a single task, events are bucketed by day:
 
@@ -62,6 +66,7 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
         F.col("invoice_date").alias("return_date"),
         F.col("quantity").alias("returned_quantity"),
         F.to_date("invoice_date").alias("day"),
+        *keep,
     )
     sale_events = entries.select(
         *key,
@@ -70,25 +75,21 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
         F.lit(0).alias("kind"),
         F.col("invoice_no").alias("tie"),
         sale_struct.alias("sale"),
-        F.lit(None).cast("string").alias("return_invoice_no"),
-        F.lit(None).cast("timestamp_ntz").alias("return_date"),
-        F.lit(None).cast("bigint").alias("returned_quantity"),
     )
     return_events = returns.select(
         *key,
         "day",
         F.col("return_date").alias("t"),
         F.lit(1).alias("kind"),
-        F.lit(None).cast("string").alias("tie"),
-        F.lit(None).cast(sale_events.schema["sale"].dataType).alias("sale"),
         "return_invoice_no",
         "return_date",
         "returned_quantity",
+        *keep,
     )
     within_day = Window.partitionBy(*key, "day").orderBy("t", "kind", "tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    events = sale_events.unionByName(return_events)
+    events = sale_events.unionByName(return_events, allowMissingColumns=True)
     matched_same_day = (
         events.withColumn("same_day", F.last("sale", ignorenulls=True).over(within_day)).filter(F.col("kind") == 1)
     )
@@ -107,4 +108,25 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
         match["sale_invoice_no"].alias("sale_invoice_no"),
         match["sale_date"].alias("sale_date"),
         match["sold_quantity"].alias("sold_quantity"),
+        *keep,
+    )
+
+
+def return_lag_distribution(sales: DataFrame) -> DataFrame:
+    """Days between matched returns and their sales, per branch group.
+
+    ``cumulative_pct`` is the share of the group's matched returns that came
+    back within that many days.  Like ``match_cancellations`` it needs a
+    written table.
+    """
+    matched = match_cancellations(sales, keep=("branch_group", "revenue")).filter(F.col("sale_date").isNotNull())
+    group = Window.partitionBy("branch_group")
+    so_far = F.sum("return_lines").over(group.orderBy("lag_days"))
+    return (
+        matched.groupBy("branch_group", F.datediff("return_date", "sale_date").alias("lag_days"))
+        .agg(
+            F.count(F.lit(1)).alias("return_lines"),
+            F.abs(F.sum("revenue")).cast(SUM_MONEY_TYPE).alias("returned_value"),
+        )
+        .withColumn("cumulative_pct", pct_of(so_far, F.sum("return_lines").over(group)))
     )

@@ -12,7 +12,8 @@ from tallyspark.functions.numeric import dec_lit, money_sum, pct_of
 from tallyspark.functions.predicates import in_year_two
 from tallyspark.operators import reports
 from tallyspark.schema import SUM_MONEY_TYPE
-from tallyspark.session import checkpoint_root
+from tallyspark.session import checkpoint_root, job_folder
+from tallyspark.sources.sinks import write_stage
 
 
 def declining_products(
@@ -182,3 +183,34 @@ def linked_product_codes(kept: DataFrame, max_iterations: int = 10_000) -> DataF
         .select("stock_code", F.col("label").alias("component"), "codes")
         .orderBy("component", "stock_code")
     )
+
+
+def products_bought_together(sales: DataFrame, min_orders: int = 5) -> DataFrame:
+    """Pairs of merchandise products on the same orders, and how far beyond chance.
+
+    ``lift`` is the number of shared orders over what independent products would
+    share.  Products on fewer than ``min_orders`` orders can't be in a pair and
+    are left out before pairs are formed.
+    """
+    spark = sales.sparkSession
+    # Read four times below.
+    lines = write_stage(
+        reports.merchandise_sales(sales).filter("invoice_no is not null").select("invoice_no", "stock_code").distinct(),
+        job_folder(spark, "bought_together"),
+    )
+    orders = lines.agg(F.countDistinct("invoice_no")).scalar()
+    frequent = lines.groupBy("stock_code").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
+    counted = lines.join(frequent, "stock_code")
+    left, right = (
+        counted.select("invoice_no", F.col("stock_code").alias(f"code_{side}"), F.col("orders").alias(f"orders_{side}"))
+        for side in "ab"
+    )
+    lift = F.col("orders_both") * orders / (F.col("orders_a") * F.col("orders_b"))
+    return (
+        left.join(right, "invoice_no")
+        .filter(F.col("code_a") < F.col("code_b"))
+        .groupBy("code_a", "code_b", "orders_a", "orders_b")
+        .agg(F.count(F.lit(1)).alias("orders_both"))
+        .filter(F.col("orders_both") >= min_orders)
+        .withColumn("lift", lift)
+    )

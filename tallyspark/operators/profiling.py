@@ -211,13 +211,9 @@ def inconsistent_invoices(raw: DataFrame) -> DataFrame:
 def unmapped_countries(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Stripped country values that no branch rule maps (exact, case-sensitive)."""
     lines = raw.select(strip_edges("country").alias("country"), "customer_id").filter(F.col("country").isNotNull())
-    if rules.branches_table is None:
-        unmapped = lines.filter(~F.col("country").isin(list(rules.country_branch)))
-    else:
-        known = rules.branches_table.select("country").distinct()
-        unmapped = lines.join(known, "country", "left_anti")
     return (
-        unmapped.groupBy("country")
+        lines.filter(~F.col("country").isin(list(rules.country_branch)))
+        .groupBy("country")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("lines"),
             F.countDistinct("customer_id").cast("bigint").alias("customers"),

@@ -1,89 +1,54 @@
 """Global ranking with a running total, without funnelling rows into one task.
 
 ``Window.orderBy`` without a partition key moves every row into a single
-partition.  Instead rows are cut into contiguous slices of the global order
-(ranking value descending, then a numeric tie-breaker ascending):
-
-1. approximate quantiles of the ranking value give ``buckets - 1`` cut
-   points (a bounded list, computed as a scalar subquery of the same plan);
-   a row's bucket is the number of cut points above its value, a pure
-   function of the row, so a re-run task assigns the same bucket;
-2. equal values always share a bucket; a bucket that holds one value alone,
-   as at the ends of the range, is split again by
-   approximate quantiles of the tie-breaker, which are contiguous in the
-   global order because the value is the same throughout;
-3. rows are ranked and summed within their slice with a window;
-4. a table with one row per slice (its count and sum) gives each slice's
-   offset and is broadcast back: its size is bounded by the slice count.
+partition.  Instead rows are range-partitioned on the ranking value and its
+tie-breaker, which cuts the global order into slices of nearly equal size even
+where many rows share a value.  The slices are written once, each row with the
+number of its slice; rows are then ranked and summed within their slice, and a
+table with one row per slice (its count and sum) says where each slice starts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import job_folder
+from tallyspark.sources.sinks import write_stage
 
-def rank_with_running_total(
-    df: DataFrame,
-    value_col: str,
-    tie_col: str,
-    buckets: int | None = None,
-    relative_error: float = 0.001,
-) -> DataFrame:
-    """Add ``rank`` (1-based; ``value_col`` descending, then ``tie_col``
-    ascending) and ``running_total`` (sum of ``value_col`` over ranks 1..rank).
-    ``tie_col`` must be numeric and unique per row.
-    """
+
+def ordered_slices(df: DataFrame, *order: Column, slices: int | None = None) -> DataFrame:
+    """``df``, written once, with the number ``slice`` of each row's part of ``order``."""
     spark = df.sparkSession
-    if buckets is None:
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    accuracy = int(1 / relative_error)
-    value = F.col(value_col).cast("double")
-    probabilities = [i / buckets for i in range(1, buckets)]
-    if probabilities:
-        # The cut points are a scalar subquery of the same plan, so the input
-        # is not recomputed by a separate job; COALESCE covers an empty input.
-        cuts = df.agg(F.percentile_approx(value, probabilities, accuracy).alias("_cuts")).scalar()
-        with_cuts = df.withColumn("_cuts", F.coalesce(cuts, F.array().cast("array<double>")))
-        with_bucket = with_cuts.withColumn("_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c > value))).drop(
-            "_cuts"
-        )
-    else:
-        with_bucket = df.withColumn("_bucket", F.lit(0))
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    return write_stage(cut, job_folder(spark, "ranking"))
 
-    tie = F.col(tie_col).cast("double")
-    per_bucket = with_bucket.groupBy("_bucket").agg(
-        F.min(value).alias("_lo"),
-        F.max(value).alias("_hi"),
-        F.percentile_approx(tie, probabilities or [0.5], accuracy).alias("_tie_cuts"),
-    )
-    single_value = F.col("_lo") == F.col("_hi")
-    sub = F.when(single_value, F.size(F.filter(F.col("_tie_cuts"), lambda c: c < tie))).otherwise(F.lit(0))
-    sliced = (
-        with_bucket.join(F.broadcast(per_bucket), "_bucket")
-        .withColumn("_sub", sub)
-        .drop("_lo", "_hi", "_tie_cuts")
-    )
 
-    w = Window.partitionBy("_bucket", "_sub").orderBy(F.col(value_col).desc(), F.col(tie_col).asc())
-    local = sliced.withColumn("_local_rank", F.row_number().over(w)).withColumn(
-        "_local_total", F.sum(value_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    before = Window.orderBy("_bucket", "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_bucket", "_sub")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(value_col).alias("_s"))
+def rank_with_running_total(df: DataFrame, value_col: str, tie_col: str, slices: int | None = None) -> DataFrame:
+    """Add ``rank`` (1-based; ``value_col`` descending, then ``tie_col``
+    ascending) and ``running_total`` (sum of ``value_col`` over ranks 1..rank).
+    ``tie_col`` must be unique per row.
+    """
+    order = (F.col(value_col).desc(), F.col(tie_col).asc())
+    sliced = ordered_slices(df, *order, slices=slices)
+    own = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        sliced.groupBy("slice")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(value_col).alias("total"))
         .select(
-            "_bucket",
-            "_sub",
-            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rank_offset"),
-            F.sum("_s").over(before).alias("_total_offset"),
+            "slice",
+            F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
+            F.coalesce(F.sum("total").over(before), F.lit(0)).alias("total_before"),
         )
     )
-    joined = local.join(F.broadcast(offsets), ["_bucket", "_sub"])
-    running = F.col("_local_total") + F.coalesce(F.col("_total_offset"), F.lit(0))
-    return joined.select(
+    # One row per slice.
+    placed = sliced.join(F.broadcast(starts), "slice")
+    return placed.select(
         *df.columns,
-        (F.col("_rank_offset") + F.col("_local_rank")).cast("bigint").alias("rank"),
-        running.cast(df.schema[value_col].dataType).alias("running_total"),
+        (F.col("rows_before") + F.row_number().over(own))
+        .cast("bigint")
+        .alias("rank"),
+        (F.col("total_before") + F.sum(value_col).over(own)).cast(df.schema[value_col].dataType).alias("running_total"),
     )

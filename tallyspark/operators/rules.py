@@ -2,12 +2,9 @@
 
 ``excluded_codes`` lists non-product stock codes (exact codes and code
 prefixes) and ``country_branches`` maps a country to a sales branch and a
-branch to its reporting group.  Both are configuration: a few dozen rows that
-do not grow with the data.  While they stay under ``max_inline_rules`` rows
-they are collected once and compiled into literal expressions (an ``InSet``
-and a literal map), which costs no shuffle at all.  Larger rule tables are
-applied with equi-joins instead, which Spark broadcasts or shuffles depending
-on their measured size.
+branch to its reporting group.  Both are settings that people keep by hand, a
+few dozen rows that do not grow with the data.  They are read once and become
+literal expressions, which cost no shuffle.
 """
 
 from __future__ import annotations
@@ -17,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_RULES = 5000
-
 
 @dataclass(frozen=True)
 class BranchPolicy:
@@ -38,12 +33,6 @@ class RuleSet:
     country_branch: dict[str, str] = field(default_factory=dict)
     branch_group: dict[str, str] = field(default_factory=dict)
     policy: BranchPolicy = field(default_factory=BranchPolicy)
-    excluded_table: DataFrame | None = None
-    branches_table: DataFrame | None = None
-
-    @property
-    def inline(self) -> bool:
-        return self.excluded_table is None and self.branches_table is None
 
     # ---- non-product codes -------------------------------------------------
 
@@ -52,13 +41,9 @@ class RuleSet:
 
         A NULL code matches nothing and stays.
         """
-        if self.excluded_table is None:
-            return df.withColumn(out, self.non_product_expr(F.col(code_col)))
-        return _flag_non_product_by_join(df, self.excluded_table, code_col, out)
+        return df.withColumn(out, self.non_product_expr(F.col(code_col)))
 
     def non_product_expr(self, code: Column) -> Column:
-        if self.excluded_table is not None:
-            raise ValueError("rule table too large to inline; use flag_non_product")
         # One anchored regular expression, so the (normalised) code expression
         # is evaluated once per row even after Catalyst inlines it into filters.
         alternatives = [f"\\Q{c}\\E$" for c in self.exact_codes] + [f"\\Q{p}\\E" for p in self.prefix_codes]
@@ -72,16 +57,7 @@ class RuleSet:
     def assign_branch(self, df: DataFrame, country_col: str = "country", customer_col: str = "customer_id") -> DataFrame:
         """Add ``branch`` and ``branch_group`` from the (already stripped) country."""
         p = self.policy
-        if self.branches_table is None:
-            mapped = self.country_branch_expr(F.col(country_col))
-        else:
-            lookup = (
-                self.branches_table.select(
-                    F.col("country").alias("_cb_country"), F.col("branch").alias("_cb_branch")
-                ).dropDuplicates(["_cb_country"])
-            )
-            df = df.join(lookup, df[country_col] == lookup["_cb_country"], "left").drop("_cb_country")
-            mapped = F.col("_cb_branch")
+        mapped = self.country_branch_expr(F.col(country_col))
         home = F.col(country_col) == F.lit(p.home_country)
         parity = F.pmod(F.col(customer_col), F.lit(2))
         branch = (
@@ -90,20 +66,7 @@ class RuleSet:
             .otherwise(F.coalesce(mapped, F.lit(p.default_branch)))
         )
         df = df.withColumn("branch", branch)
-        if "_cb_branch" in df.columns:
-            df = df.drop("_cb_branch")
-        if self.branches_table is None:
-            return df.withColumn("branch_group", self.branch_group_expr(F.col("branch")))
-        groups = self.branches_table.groupBy(F.col("branch").alias("_bg_branch")).agg(
-            F.max("branch_group").alias("_bg_group")
-        )
-        df = df.join(groups, df["branch"] == groups["_bg_branch"], "left").drop("_bg_branch")
-        group = F.coalesce(
-            F.col("_bg_group"),
-            F.when(F.col("branch") == p.even_branch, F.lit(p.even_branch)),
-            F.lit(p.default_group),
-        )
-        return df.withColumn("branch_group", group).drop("_bg_group")
+        return df.withColumn("branch_group", self.branch_group_expr(F.col("branch")))
 
     def country_branch_expr(self, country: Column) -> Column:
         if not self.country_branch:
@@ -120,59 +83,19 @@ class RuleSet:
 
 
 def load_rules(
-    excluded_codes: DataFrame,
-    country_branches: DataFrame,
-    policy: BranchPolicy | None = None,
-    max_inline_rules: int = MAX_INLINE_RULES,
+    excluded_codes: DataFrame, country_branches: DataFrame, policy: BranchPolicy | None = None
 ) -> RuleSet:
-    """Build a rule set, inlining each rule table only while it is provably small."""
-    rules = RuleSet(policy=policy or BranchPolicy())
-    codes = excluded_codes.select("code", "match_kind").limit(max_inline_rules + 1).collect()
-    if len(codes) <= max_inline_rules:
-        rules.exact_codes = tuple(sorted({r["code"] for r in codes if r["match_kind"] == "exact" and r["code"] is not None}))
-        rules.prefix_codes = tuple(sorted({r["code"] for r in codes if r["match_kind"] == "prefix" and r["code"] is not None}))
-    else:
-        rules.excluded_table = excluded_codes
-    branches = country_branches.select("country", "branch", "branch_group").limit(max_inline_rules + 1).collect()
-    if len(branches) <= max_inline_rules:
-        rules.country_branch = {r["country"]: r["branch"] for r in branches if r["country"] is not None}
-        group_of: dict[str, str] = {}
-        for r in branches:
-            if r["branch"] is not None and r["branch_group"] is not None:
-                group_of[r["branch"]] = max(group_of.get(r["branch"], r["branch_group"]), r["branch_group"])
-        rules.branch_group = group_of
-    else:
-        rules.branches_table = country_branches
-    return rules
-
-
-def _flag_non_product_by_join(df: DataFrame, excluded: DataFrame, code_col: str, out: str) -> DataFrame:
-    """Join-based exclusion for rule tables too large to inline.
-
-    Exact codes are one equi-join.  Prefix rules become one equi-join per
-    distinct prefix length on ``substring(code, 1, length)``, so no non-equi
-    join is needed.
-    """
-    exact = (
-        excluded.filter(F.col("match_kind") == "exact")
-        .select(F.col("code").alias("_ex_code"))
-        .distinct()
-        .withColumn("_ex_hit", F.lit(True))
+    """Build a rule set from the two rule tables."""
+    codes = excluded_codes.select("code", "match_kind").where("code is not null").collect()
+    branches = country_branches.select("country", "branch", "branch_group").collect()
+    group_of: dict[str, str] = {}
+    for r in branches:
+        if r["branch"] is not None and r["branch_group"] is not None:
+            group_of[r["branch"]] = max(group_of.get(r["branch"], r["branch_group"]), r["branch_group"])
+    return RuleSet(
+        exact_codes=tuple(sorted({r["code"] for r in codes if r["match_kind"] == "exact"})),
+        prefix_codes=tuple(sorted({r["code"] for r in codes if r["match_kind"] == "prefix"})),
+        country_branch={r["country"]: r["branch"] for r in branches if r["country"] is not None},
+        branch_group=group_of,
+        policy=policy or BranchPolicy(),
     )
-    result = df.join(exact, df[code_col] == exact["_ex_code"], "left").drop("_ex_code")
-    hit = F.coalesce(F.col("_ex_hit"), F.lit(False))
-    prefixes = excluded.filter(F.col("match_kind") == "prefix").select(F.col("code").alias("_px_code"))
-    lengths = [r[0] for r in prefixes.select(F.length("_px_code")).distinct().collect() if r[0]]
-    for i, length in enumerate(sorted(lengths)):
-        sub = (
-            prefixes.filter(F.length("_px_code") == length)
-            .distinct()
-            .withColumnRenamed("_px_code", f"_px_code{i}")
-            .withColumn(f"_px_hit{i}", F.lit(True))
-        )
-        result = result.join(sub, F.substring(result[code_col], 1, length) == sub[f"_px_code{i}"], "left").drop(
-            f"_px_code{i}"
-        )
-        hit = hit | F.coalesce(F.col(f"_px_hit{i}"), F.lit(False))
-    drop = ["_ex_hit"] + [f"_px_hit{i}" for i in range(len(lengths))]
-    return result.withColumn(out, hit).drop(*drop)

@@ -11,14 +11,18 @@ read back.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType
 
 from tallyspark.operators import (
     approx,
     audit,
+    changes,
     customers,
+    deliveries,
     insights,
     invoices,
     models,
@@ -37,12 +41,14 @@ from tallyspark.operators.cleaning import (
 )
 from tallyspark.operators.rules import RuleSet, load_rules
 from tallyspark.plans import refresh
-from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
+from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS, SUM_MONEY_TYPE
 from tallyspark.session import checkpoint_root, job_folder
 from tallyspark.sources import ingest, sinks
 from tallyspark.sources.tables import (
+    read_account_moves,
     read_country_branches,
     read_excluded_codes,
+    read_extract_manifests,
     read_extracts,
     read_invoice_lines,
 )
@@ -219,6 +225,18 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage
 
 
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.extract_reconciliation(
+        read_invoice_lines(spark, data_dir), read_extracts(spark, data_dir), read_extract_manifests(spark, data_dir)
+    )
+
+
+def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.month_restatements(
+        read_invoice_lines(spark, data_dir), read_extracts(spark, data_dir), rules_for(spark, data_dir)
+    )
+
+
 # ---- headline reports -----------------------------------------------------------
 
 
@@ -305,6 +323,18 @@ def monthly_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_trend_change(_reporting_sales(spark, data_dir))
 
 
+def decline_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.decline_drivers(clean_sales_frame(spark, data_dir))
+
+
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.sales_change_drivers(_reporting_sales(spark, data_dir))
+
+
+def total_market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.total_market_sales(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+
+
 # ---- accounts ---------------------------------------------------------------------
 
 
@@ -340,6 +370,16 @@ def top_accounts_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.top_accounts_per_branch(_reporting_sales(spark, data_dir))
 
 
+def account_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.account_silences(_reporting_sales(spark, data_dir))
+
+
+def account_branch_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.account_branch_moves(
+        _reporting_sales(spark, data_dir), read_account_moves(spark, data_dir), rules_for(spark, data_dir)
+    )
+
+
 # ---- products and invoices ----------------------------------------------------------
 
 
@@ -367,8 +407,22 @@ def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.invoice_totals(_reporting_sales(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.products_bought_together(clean_sales_frame(spark, data_dir))
+
+
+def _sold_and_returned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that match returns to sales, cleaned once and written."""
+    columns = ("customer_id", "stock_code", "invoice_no", "invoice_date", "quantity", "is_return", "revenue", "branch_group")
+    return sinks.write_stage(_reporting_sales(spark, data_dir).select(*columns), job_folder(spark, "cancellations"))
+
+
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoices.match_cancellations(_reporting_sales(spark, data_dir))
+    return invoices.match_cancellations(_sold_and_returned(spark, data_dir))
+
+
+def return_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return invoices.return_lag_distribution(_sold_and_returned(spark, data_dir))
 
 
 # ---- learned views ----------------------------------------------------------------------
@@ -408,6 +462,11 @@ def approx_top_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- publishing ---------------------------------------------------------------------------
 
 
+def _publish(sales: DataFrame, table: str) -> None:
+    root = os.path.join(checkpoint_root(sales.sparkSession), "tallyspark", "tables")
+    sinks.publish_table(sales, table, root)
+
+
 def load_sales_table(spark: SparkSession, data_dir: str, table: str = "sales", jdbc_url: str | None = None) -> DataFrame:
     """Publish the clean sales rows and reconcile control totals from the published copy.
 
@@ -421,8 +480,7 @@ def load_sales_table(spark: SparkSession, data_dir: str, table: str = "sales", j
     if jdbc_url is not None:
         sinks.publish_jdbc(sales, jdbc_url, table)
     else:
-        root = os.path.join(checkpoint_root(spark), "tallyspark", "tables")
-        sinks.publish_table(sales, table, root)
+        _publish(sales, table)
     totals = f"SELECT count(*) AS lines, count(DISTINCT customer_id) AS customers, sum(revenue) AS revenue FROM {table}"
     return sinks.read_query(spark, totals, jdbc_url).select(
         F.col("lines").cast("bigint").alias("rows"),
@@ -431,6 +489,36 @@ def load_sales_table(spark: SparkSession, data_dir: str, table: str = "sales", j
     )
 
 
+def reports_from_published_table(spark: SparkSession, data_dir: str, table: str = "sales") -> DataFrame:
+    """Publish the clean sales rows and answer the main reports from that table.
+
+    Returns one row per figure: ``report``, ``row_key`` (the values of the
+    report's key columns), ``measure`` and ``value``.
+    """
+    _publish(clean_sales_frame(spark, data_dir), table)
+    sales = spark.table(table)
+    keyed = [
+        (reports.baseline_metrics, ()),
+        (reports.monthly_trend, ("invoice_month", "branch_group")),
+        (reports.declining_accounts, ("customer_id",)),
+        (reports.product_opportunity, ("stock_code", "description")),
+        (reports.return_risk, ("customer_id", "branch_group")),
+        (reports.branch_summary, ("branch_group",)),
+    ]
+    figures = [_figures(report(sales), report.__name__, key) for report, key in keyed]
+    return reduce(DataFrame.unionAll, figures)
+
+
+def _figures(report: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
+    measures = [
+        F.struct(F.lit(field.name).alias("measure"), F.col(field.name).cast(SUM_MONEY_TYPE).alias("value"))
+        for field in report.schema.fields
+        if field.name not in key and isinstance(field.dataType, (LongType, DecimalType))
+    ]
+    row_key = F.array(*(F.col(column).cast("string") for column in key)).cast("array<string>")
+    return report.select(F.lit(name).alias("report"), row_key.alias("row_key"), F.inline(F.array(*measures)))
+
+
 REPORT_FEEDS = ("monthly_trend", "declining_accounts", "product_opportunity", "return_risk", "branch_summary")
 
 

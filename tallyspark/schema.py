@@ -46,6 +46,26 @@ EXTRACTS_SCHEMA = T.StructType(
     ]
 )
 
+# The sender's own figures for the one to three batches of an extract.
+EXTRACT_MANIFESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("manifest_id", T.LongType(), True),
+        T.StructField("extract_id", T.LongType(), True),
+        T.StructField("row_count", T.LongType(), True),
+        T.StructField("unit_total", T.LongType(), True),
+    ]
+)
+
+# Accounts that moved their business to another country.
+ACCOUNT_MOVES_SCHEMA = T.StructType(
+    [
+        T.StructField("move_id", T.LongType(), True),
+        T.StructField("customer_id", T.LongType(), True),
+        T.StructField("moved_at", T.TimestampNTZType(), True),
+        T.StructField("country", T.StringType(), True),
+    ]
+)
+
 COUNTRY_BRANCHES_SCHEMA = T.StructType(
     [
         T.StructField("country", T.StringType(), True),

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.schema import (
+    ACCOUNT_MOVES_SCHEMA,
     COUNTRY_BRANCHES_SCHEMA,
     EXCLUDED_CODES_SCHEMA,
+    EXTRACT_MANIFESTS_SCHEMA,
     EXTRACTS_SCHEMA,
     RAW_SCHEMA,
 )
@@ -74,3 +76,11 @@ def read_country_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_excluded_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EXCLUDED_CODES_SCHEMA).parquet(table_path(data_dir, "excluded_codes"))
+
+
+def read_extract_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(EXTRACT_MANIFESTS_SCHEMA).parquet(table_path(data_dir, "extract_manifests"))
+
+
+def read_account_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(ACCOUNT_MOVES_SCHEMA).parquet(table_path(data_dir, "account_moves"))

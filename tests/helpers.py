@@ -54,10 +54,10 @@ def raw_frame(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-def rules(spark: SparkSession, inline: bool = True) -> RuleSet:
+def rules(spark: SparkSession) -> RuleSet:
     excluded = spark.createDataFrame(EXCLUDED, EXCLUDED_CODES_SCHEMA)
     branches = spark.createDataFrame(BRANCHES, COUNTRY_BRANCHES_SCHEMA)
-    return load_rules(excluded, branches, max_inline_rules=1000 if inline else 1)
+    return load_rules(excluded, branches)
 
 
 def normalise(value):
@@ -74,7 +74,9 @@ def as_multiset(rows) -> list[str]:
     return sorted(repr(tuple(normalise(v) for v in r)) for r in rows)
 
 
-PROJECT_TABLES = ("invoice_lines", "extracts", "excluded_codes", "country_branches")
+PROJECT_TABLES = (
+    "invoice_lines", "extracts", "excluded_codes", "country_branches", "extract_manifests", "account_moves",
+)
 
 
 def data_folder(root: str, name: str) -> str:

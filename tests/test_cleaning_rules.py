@@ -13,9 +13,9 @@ from tallyspark.schema import CLEAN_COLUMNS
 from helpers import line, raw_frame, rules
 
 
-@pytest.fixture(params=[True, False], ids=["inline-rules", "joined-rules"])
-def rule_set(request, spark):
-    return rules(spark, inline=request.param)
+@pytest.fixture
+def rule_set(spark):
+    return rules(spark)
 
 
 def clean(spark, rows, rule_set):

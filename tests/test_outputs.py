@@ -31,6 +31,14 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     sinks.export_csv(df, path, single_file=True)
     back = sinks.read_csv(spark, path, schema)
     assert as_multiset(back.collect()) == as_multiset(df.collect())
+    [file] = sinks.csv_part_files(spark, path)
+    with open(file.replace("file:", "")) as f:
+        assert f.read().splitlines() == [
+            "a,b,t,m",
+            '"A, B","say ""hi""",2010-01-02 03:04:00,1.50',
+            '"  lead","trail  ",,',
+            '"",,2011-12-09 00:00:00,-2.00',
+        ]
 
 
 def test_dashboard_feeds_are_written_in_report_order(spark, data_root):

@@ -21,6 +21,8 @@ QUERIES = [
     "customer_monthly_activity", "purchase_intervals", "revenue_concentration", "top_accounts_per_branch",
     "declining_products", "product_return_rates", "product_buyer_overlap", "top_products_per_branch",
     "product_monthly_prices", "invoice_totals", "match_cancellations", "load_sales_table",
+    "decline_drivers", "sales_change_drivers", "total_market_sales", "account_silences", "account_branch_moves",
+    "extract_reconciliation", "month_restatements", "products_bought_together", "return_lag_distribution",
 ]
 
 # Reports whose row order is part of their definition.
