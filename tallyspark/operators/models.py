@@ -9,26 +9,29 @@
 * ``product_recommendations`` -- implicit-feedback ALS over purchase history,
   recommending products an account has not bought yet.
 
-Training and scoring run on the executors; the Spark driver only loops over folds
-or purchase-count tiers, a bounded number of iterations.
+Training and scoring run on the executors; the Spark driver only loops over folds.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.config import DeclineParams
 from tallyspark.functions.numeric import dec_lit
 from tallyspark.functions.predicates import in_year_two, ntz_literal
 from tallyspark.operators import customers, reports
+from tallyspark.operators.ranking import rank_with_running_total
 from tallyspark.schema import SUM_MONEY_TYPE
-from tallyspark.session import checkpoint_root
+from tallyspark.session import checkpoint_root, job_folder
+from tallyspark.sources.sinks import write_stage
 
 CHURN_FEATURES = [
     "log_revenue",
@@ -204,66 +207,87 @@ def demand_forecast(sales: DataFrame) -> DataFrame:
     ).orderBy("stock_code")
 
 
+# Accounts and products that are scored against each other in one task.
+SCORE_BLOCK = 2048
+
+
 def product_recommendations(sales: DataFrame, k: int = 5, rank: int = 10, seed: int = 42) -> DataFrame:
     """Top-k merchandise products per account that the account has not bought.
 
-    Implicit ALS on log-scaled units bought.  To exclude bought products
-    exactly, accounts are grouped into tiers by how many products they
-    bought (p <= 2^t); each tier asks ALS for k + 2^t candidates, enough that
-    k unbought ones always remain.  The candidate rows stay proportional to
-    accounts x k plus the purchase history.
+    Implicit ALS on log-scaled units bought.  Accounts and products are numbered
+    densely, because ALS takes ids of 32 bits.  Blocks of accounts are scored
+    against blocks of products; bought products are left out while scoring, so
+    each pair of blocks gives at most k rows per account.
     """
-    merch = reports.merchandise_sales(sales)
-    # Dense item numbers for ALS; one row per product code, so this window is
-    # bounded by the catalogue.  Account ids are used as ALS user ids directly
-    # (ALS rejects ids outside the 32-bit range).
-    ids = merch.select("stock_code").distinct().withColumn(
-        "item", F.dense_rank().over(Window.orderBy("stock_code")).cast("int") - 1
+    bought = write_stage(
+        reports.merchandise_sales(sales)
+        .groupBy("customer_id", "stock_code")
+        .agg(F.log1p(F.greatest(F.sum("quantity"), F.lit(0))).cast("float").alias("rating")),
+        job_folder(sales.sparkSession, "purchases"),
     )
-    bought = (
-        merch.groupBy("customer_id", "stock_code")
-        .agg(F.sum("quantity").alias("units"))
-        .filter(F.col("units") > 0)
-        .join(ids, "stock_code")
-        .select(
-            F.col("customer_id").cast("int").alias("user"),
-            "customer_id",
-            "item",
-            "stock_code",
-            F.log1p("units").cast("float").alias("rating"),
+    accounts, products = (
+        rank_with_running_total(bought.groupBy(column).count(), "count", column).select(
+            column, (F.col("rank") - 1).cast("int").alias(number)
         )
+        for column, number in (("customer_id", "account"), ("stock_code", "product"))
     )
-    checkpoint_root(bought.sparkSession)
-    bought = bought.checkpoint(eager=True)
-    als = ALS(
-        userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True, rank=rank, seed=seed,
+    rated = write_stage(
+        bought.join(accounts, "customer_id").join(products, "stock_code").select("account", "product", "rating"),
+        job_folder(sales.sparkSession, "ratings"),
+    )
+    sizes = rated.agg(F.max("account"), F.max("product")).first()
+    if sizes[0] is None:
+        return sales.sparkSession.createDataFrame([], "customer_id long, stock_code string, rank int, score double")
+    account_blocks, product_blocks = (size // SCORE_BLOCK for size in sizes)
+    model = ALS(
+        userCol="account", itemCol="product", ratingCol="rating", implicitPrefs=True, rank=rank, seed=seed,
         maxIter=10, regParam=0.1, coldStartStrategy="drop", nonnegative=True,
+    ).fit(rated)
+
+    def block(column: str) -> Column:
+        return F.floor(F.col(column) / SCORE_BLOCK).cast("int")
+
+    own = rated.groupBy(F.col("account").alias("id"), block("product").alias("product_block")).agg(
+        F.collect_list("product").alias("bought")
     )
-    model = als.fit(bought)
-    counts = bought.groupBy("user").agg(F.count(F.lit(1)).alias("p"))
-    tiers = counts.withColumn("tier", F.ceil(F.log2(F.greatest(F.col("p"), F.lit(1)))).cast("int"))
-    results = []
-    for row in tiers.select("tier").distinct().collect():
-        tier = row["tier"]
-        users = tiers.filter(F.col("tier") == tier).select("user")
-        recs = model.recommendForUserSubset(users, k + 2**tier)
-        results.append(recs)
-    if not results:
-        return sales.sparkSession.createDataFrame([], "customer_id bigint, stock_code string, rank int, score double")
-    recs = results[0]
-    for part in results[1:]:
-        recs = recs.unionByName(part)
-    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
+    buyers = (
+        model.userFactors.withColumn("account_block", block("id"))
+        .withColumn("product_block", F.explode(F.sequence(F.lit(0), F.lit(product_blocks))))
+        .join(own, ["id", "product_block"], "left")
     )
-    unbought = flat.join(bought.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = unbought.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    users = bought.select("user", "customer_id").distinct()
+    offered = model.itemFactors.withColumn("product_block", block("id")).withColumn(
+        "account_block", F.explode(F.sequence(F.lit(0), F.lit(account_blocks)))
+    )
+
+    def best(buyers: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if buyers.empty or offered.empty:
+            return pd.DataFrame({"account": [], "product": [], "score": []})
+        offered = offered.sort_values("id")
+        ids = offered["id"].to_numpy()
+        scores = np.stack(buyers["features"]).astype(float) @ np.stack(offered["features"]).astype(float).T
+        for row, known in enumerate(buyers["bought"]):
+            if known is not None:
+                scores[row, np.searchsorted(ids, known)] = -np.inf
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame(
+            {
+                "account": np.repeat(buyers["id"].to_numpy(), top.shape[1]),
+                "product": ids[top].ravel(),
+                "score": np.take_along_axis(scores, top, axis=1).ravel(),
+            }
+        )
+        return found[np.isfinite(found["score"])]
+
+    blocks = ("account_block", "product_block")
+    ranked = Window.partitionBy("account").orderBy(F.col("score").desc(), "product")
     return (
-        top.join(users, "user")
-        .join(ids, "item")
+        buyers.groupBy(*blocks)
+        .cogroup(offered.groupBy(*blocks))
+        .applyInPandas(best, "account int, product int, score double")
+        .withColumn("rank", F.row_number().over(ranked))
+        .filter(F.col("rank") <= k)
+        .join(accounts, "account")
+        .join(products, "product")
         .select("customer_id", "stock_code", "rank", "score")
         .orderBy("customer_id", "rank")
     )
-

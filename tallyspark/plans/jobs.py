@@ -141,7 +141,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str, extracts_per_run: int
     stage = job_folder(spark, "incremental_ingest")
     lines = read_invoice_lines(spark, data_dir)
     extracts = read_extracts(spark, data_dir)
-    while ingest.land_increment(lines, extracts, stage, max_extracts=extracts_per_run):
+    order = ingest.arrival_order(lines, extracts)
+    while ingest.land_increment(lines, extracts, stage, max_extracts=extracts_per_run, order=order):
         pass
     return ingest.read_stage(spark, stage)
 
@@ -156,7 +157,8 @@ def incremental_month_refresh(spark: SparkSession, data_dir: str, extracts_per_r
     lines = read_invoice_lines(spark, data_dir)
     extracts = read_extracts(spark, data_dir)
     rules = rules_for(spark, data_dir)
-    while refresh.refresh(lines, extracts, rules, state, max_extracts=extracts_per_run) is not None:
+    order = ingest.arrival_order(lines, extracts)
+    while refresh.refresh(lines, extracts, rules, state, max_extracts=extracts_per_run, order=order) is not None:
         pass
     return refresh.published_sales(spark, state)
 

@@ -2,6 +2,7 @@
 
 State under ``state_dir``:
 
+* ``arrived/run=R/`` -- clean lines of the extracts that run R applies;
 * ``lines/run=R/invoice_month=M/`` -- kept, de-duplicated normalised lines
   first seen by run R;
 * ``votes/run=R/``                -- kept lines per (code, description) after run R;
@@ -39,8 +40,8 @@ from tallyspark.operators.cleaning import (
 )
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_SCHEMA, SOURCE_COLUMNS
-from tallyspark.sources.ingest import _exists, arrival_order
-from tallyspark.sources.sinks import laid_out
+from tallyspark.sources.ingest import _exists, arrival_order, of_extracts
+from tallyspark.sources.sinks import laid_out, write_stage
 
 LINES_SCHEMA = T.StructType(
     [f for f in RAW_SCHEMA.fields if f.name in SOURCE_COLUMNS]
@@ -108,29 +109,31 @@ def refresh(
     state_dir: str,
     max_extracts: int | None = None,
     stop_before_commit: bool = False,
+    order: list[int | None] | None = None,
 ) -> int | None:
     """Apply pending extracts (all, or the next ``max_extracts``); return the run id.
 
-    Returns None when nothing is pending.  ``stop_before_commit`` leaves the
+    Returns None when nothing is pending.  ``order`` is the ``arrival_order`` of
+    the lines, if the caller knows it; otherwise the lines are read to find it.  ``stop_before_commit`` leaves the
     run's data written but not committed, the state a run interrupted before
     its last step leaves behind.
     """
     spark = lines.sparkSession
     manifest = latest_manifest(spark, state_dir) or {"run": 0, "applied": [], "line_runs": [], "months": {}}
     applied = manifest["applied"]
-    todo = [i for i in arrival_order(lines, extracts) if i not in applied]
+    todo = [i for i in (arrival_order(lines, extracts) if order is None else order) if i not in applied]
     if max_extracts is not None:
         todo = todo[:max_extracts]
     if not todo:
         return None
     run = manifest["run"] + 1
 
-    known = [i for i in todo if i is not None]
-    chosen = F.col("extract_id").isin(known) if known else F.lit(False)
-    if None in todo:
-        chosen = chosen | F.col("extract_id").isNull()
-    candidates = surviving_lines(lines.filter(chosen), rules).withColumn(
-        "invoice_month", F.date_format("invoice_date", "yyyy-MM")
+    # Written once, because the months, the duplicate check and the layout read them.
+    candidates = write_stage(
+        surviving_lines(lines.filter(of_extracts(todo)), rules).withColumn(
+            "invoice_month", F.date_format("invoice_date", "yyyy-MM")
+        ),
+        os.path.join(state_dir, "arrived", f"run={run}"),
     )
     fresh = candidates
     if manifest["line_runs"]:

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import broadcast_if_small
-from tallyspark.sources.sinks import laid_out
+from tallyspark.sources.sinks import hashed_layout, laid_out
 from tallyspark.schema import RAW_SCHEMA
 
 STAGE_COLUMNS = [f.name for f in RAW_SCHEMA.fields] + ["sheet_name", "exported_at"]
@@ -78,12 +78,17 @@ def arrival_order(lines: DataFrame, extracts: DataFrame) -> list[int | None]:
     return [r["extract_id"] for r in ordered.select("extract_id").collect()]
 
 
-def pending_extracts(lines: DataFrame, extracts: DataFrame, stage_dir: str) -> list[int | None]:
-    """Extract ids with rows that are not yet landed, in arrival order."""
-    spark = lines.sparkSession
+def pending_extracts(spark: SparkSession, order: list[int | None], stage_dir: str) -> list[int | None]:
+    """The extract ids of ``order`` that are not yet landed."""
     landed = _landed_ids(spark, stage_dir)
     done = {r["extract_id"] for r in landed.collect()} if landed is not None else set()
-    return [i for i in arrival_order(lines, extracts) if i not in done]
+    return [i for i in order if i not in done]
+
+
+def of_extracts(ids: list[int | None]) -> Column:
+    """Whether a line came with one of the extracts ``ids`` (None: an unknown one)."""
+    chosen = F.col("extract_id").isin([i for i in ids if i is not None])
+    return chosen | F.col("extract_id").isNull() if None in ids else chosen
 
 
 def land_increment(
@@ -92,27 +97,25 @@ def land_increment(
     stage_dir: str,
     max_extracts: int | None = None,
     record: bool = True,
+    order: list[int | None] | None = None,
 ) -> list[int | None]:
     """Land the next pending extracts (all, or the first ``max_extracts``).
 
-    Returns the ids landed.  ``record=False`` writes the rows but not the
+    Returns the ids landed.  ``order`` is the ``arrival_order`` of the lines, if
+    the caller knows it; otherwise the lines are read to find it.  ``record=False`` writes the rows but not the
     landed record, which is exactly the state a run stopped between the two
     steps leaves behind; the next run lands those extracts again and
     overwrites their partitions.
     """
     spark = lines.sparkSession
-    todo = pending_extracts(lines, extracts, stage_dir)
+    todo = pending_extracts(spark, arrival_order(lines, extracts) if order is None else order, stage_dir)
     if max_extracts is not None:
         todo = todo[:max_extracts]
     if not todo:
         return []
-    known = [i for i in todo if i is not None]
-    chosen = F.col("extract_id").isin(known) if known else F.lit(False)
-    if None in todo:
-        chosen = chosen | F.col("extract_id").isNull()
-    rows = with_extract_info(lines.filter(chosen), extracts)
+    rows = with_extract_info(lines.filter(of_extracts(todo)), extracts)
     (
-        laid_out(rows, ["extract_id"], ["invoice_date"])
+        hashed_layout(rows, ["extract_id"], ["invoice_no"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_id")

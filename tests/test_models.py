@@ -76,3 +76,24 @@ def test_recommendations_skip_bought_products(spark, data_root):
     assert recs.join(bought, ["customer_id", "stock_code"]).count() == 0
     per_account = recs.groupBy("customer_id").agg(F.max("rank").alias("m"), F.count("*").alias("n")).collect()
     assert per_account and all(r["n"] == r["m"] <= 3 for r in per_account)
+
+
+def test_recommendations_fit_the_accounts_taste_and_take_large_ids(spark):
+    # Made-up accounts with ids beyond 32 bits: half buy products 20000 to 20009,
+    # half 21000 to 21009, each leaving one of them out.
+    when = dt.datetime(2011, 3, 1)
+    rows, left_out = [], {}
+    for account in range(40):
+        own = [str(20000 + 1000 * (account % 2) + n) for n in range(10)]
+        customer = 10_000_000_000 + account
+        left_out[customer] = own.pop(account // 2 % 10)
+        for code in own:
+            sale = list(_sale(code, when, 5))
+            sale[6] = customer
+            rows.append(tuple(sale))
+    recs = models.product_recommendations(spark.createDataFrame(rows, CLEAN_SCHEMA), k=1, rank=4).collect()
+    assert {r["customer_id"]: r["stock_code"] for r in recs} == left_out
+
+
+def test_recommendations_of_nothing_are_empty(spark):
+    assert models.product_recommendations(spark.createDataFrame([], CLEAN_SCHEMA)).collect() == []

@@ -149,3 +149,16 @@ def test_country_sales_add_up(spark, data_root):
     folder = data_folder(data_root, "sf0.001")
     by_country = jobs.sales_by_country(spark, folder).agg(F.sum("net_revenue")).first()[0]
     assert by_country == jobs.baseline_metrics(spark, folder).first()["net_revenue"]
+
+
+def test_figures_of_the_published_table_equal_the_reports(spark, data_root):
+    folder = data_folder(data_root, "odd")
+    rows = jobs.reports_from_published_table(spark, folder, table="sales_figures_test").collect()
+    figures = {(r["report"], tuple(r["row_key"]), r["measure"]): r["value"] for r in rows}
+    assert len(figures) == len(rows)
+    for name, key in (("monthly_trend", ["invoice_month", "branch_group"]), ("return_risk", ["customer_id", "branch_group"])):
+        for row in getattr(jobs, name)(spark, folder).collect():
+            at = tuple(str(row[column]) for column in key)
+            for measure in set(row.asDict()) - set(key):
+                assert figures[name, at, measure] == row[measure]
+    assert figures["baseline_metrics", (), "total_lines"] == jobs.baseline_metrics(spark, folder).first()["total_lines"]
