@@ -140,7 +140,7 @@ def revenue_concentration(sales: DataFrame) -> DataFrame:
     """Accounts ranked by gross sales with their cumulative share of the total."""
     per_customer = sales.filter(~F.col("is_return")).groupBy("customer_id").agg(money_sum("revenue").alias("gross_sales"))
     ranked = rank_with_running_total(per_customer, "gross_sales", "customer_id")
-    total = per_customer.agg(F.sum("gross_sales").alias("t")).scalar()
+    total = ranked.agg(F.sum("gross_sales")).scalar()
     share = F.when(total != 0, F.col("running_total").cast("double") / total.cast("double") * 100)
     return ranked.select("customer_id", "gross_sales", "rank", share.alias("cumulative_share_pct")).orderBy("rank")
 
