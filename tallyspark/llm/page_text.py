@@ -155,11 +155,20 @@ def _main_path(shares: dict[str, float]) -> str:
     return max(large, key=lambda path: (path.count("/"), path), default="")
 
 
+def _whole_article(path: str) -> str:
+    """``path`` up to its innermost article, whose headings may lie beside the winning container."""
+    parts = path.split("/")
+    while parts and parts[-1].partition(".")[0] not in ARTICLE_ELEMENTS:
+        parts.pop()
+    return "/".join(parts) or path
+
+
 def main_text(page: str | None, host_path: str | None) -> str:
     """The text of ``page`` under ``host_path``, or else under its own best path."""
     blocks = text_blocks(page or "")
 
     def under(path: str) -> list[str]:
+        path = _whole_article(path)
         return [text for own, text in blocks if own == path or own.startswith(f"{path}/")]
 
     found = under(host_path) if host_path else []

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyspark.llm.language import identify_languages
-from tallyspark.llm.page_text import extract_main_text
+from tallyspark.llm.page_text import extract_main_text, main_text
 from tallyspark.llm.url_rules import judge_addresses, split_name
 from tallyspark.llm.vector_duplicates import group_near_vectors
 
@@ -108,3 +108,10 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     assert got.sum() >= 0.97 * links.sum()
     assert all(found[500 + n].n_links == 0 and found[500 + n].kept for n in range(len(odd)))
     assert group_near_vectors(frame.limit(0)).count() == 0
+
+
+def test_headings_beside_the_main_container_stay():
+    # Made-up page whose article keeps its heading outside of the body's container.
+    body = "A long story about gardens and the people who keep them. " * 5
+    page = f"<body><div>Hello</div><article><h1>Gardens</h1><div class='body'><p>{body}</p></div></article></body>"
+    assert main_text(page, None) == f"Gardens\n{body.strip()}"
