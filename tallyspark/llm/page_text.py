@@ -26,6 +26,9 @@ MAIN_SHARE = 0.75
 # Pages that a task turns into Python strings together.
 PAGES_AT_ONCE = 64
 
+# Parts that the pages of each host are dealt to, so that a large host is no single task.
+HOST_PARTS = 32
+
 # Elements whose whole content is no text.
 UNREAD = {"script", "style", "title", "template", "noscript", "textarea", "svg", "iframe"}
 
@@ -230,8 +233,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 [part.column(0), part.column(1), pa.array(text, pa.string())], names=["page_id", "url", "text"]
             )
 
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
     return (
-        hosted.join(host_paths(hosted), "host", "left")
+        hosted.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int"))
+        .join(host_paths(hosted).withColumn("part", parts), ["host", "part"], "left")
         .select("page_id", "url", "html", "main_path")
         .mapInArrow(extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
