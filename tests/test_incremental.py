@@ -1,6 +1,5 @@
 """Incremental landing and refresh survive stops and equal one full load."""
 
-import duckdb
 import pytest
 
 from tallyspark.operators.reference_sql import reference_sql

@@ -1,7 +1,6 @@
 """Learned views: held-out quality, determinism and brute-force checks."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 import numpy as np
