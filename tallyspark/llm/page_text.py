@@ -1,15 +1,16 @@
 """Main text of web pages by containers that the pages of a host agree on.
 
-Pages of a host mostly share a template.  Each page scores its containers by the
-share of its running text that lies in them; the pages of a host vote on
-generalised paths of tags and classes; and the deepest path that holds most of
-the text wins.  Each page is then read again and gives the text under its host's
-path.  A page without that path uses its own best one.
+Pages of a host mostly share a template.  Each page votes for the containers that
+hold all of its article text, by generalised paths of tags and classes, and the
+deepest path that most pages of the host vote for wins.  Each page is then read
+again and gives the text under its host's path.  A page with article text outside
+of that path uses its own smallest container that holds all of it.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections.abc import Iterator
 
@@ -20,8 +21,11 @@ from pyspark.sql import Window as W
 
 from tallyspark.llm.urls import url_host
 
-# Share of a host's running text that the winning container must hold.
-MAIN_SHARE = 0.75
+# Share of a host's pages whose whole article text the winning container must hold.
+AGREEING_SHARE = 0.5
+
+# Characters from which text beside an article element belongs to the article in any case.
+LONG_BLOCK = 80
 
 # Pages that a task turns into Python strings together.
 PAGES_AT_ONCE = 64
@@ -45,6 +49,7 @@ LEFT_OUT_WORDS = {
 }
 HEADER_WORDS = {"header", "masthead", "topbar"}
 ARTICLE_ELEMENTS = {"article", "main"}
+PROSE_ELEMENTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Elements inside a line of text; all others begin a new block.
 INLINE = {
@@ -73,9 +78,9 @@ def _is_left_out(tag: str, words: set[str], path: str) -> bool:
     return not in_article and (tag == "header" or bool(words & HEADER_WORDS))
 
 
-def text_blocks(page: str) -> list[tuple[str, str]]:
-    """(container path, text) of each block outside of menus and the like."""
-    blocks: list[tuple[str, str]] = []
+def text_blocks(page: str) -> list[tuple[str, str, str]]:
+    """(container path, innermost element, text) of each block outside of menus and the like."""
+    blocks: list[tuple[str, str, str]] = []
     # Open elements: (tag, path of containers, left out).
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     pieces: list[str] = []
@@ -85,7 +90,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text and not stack[-1][2]:
-                blocks.append((stack[-1][1], text))
+                blocks.append((stack[-1][1], stack[-1][0], text))
 
     at = 0
     while found := _TOKEN.match(page, at):
@@ -142,40 +147,36 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
-def container_shares(blocks: list[tuple[str, str]]) -> dict[str, float]:
-    """Share of the text that lies in each container, at any depth."""
-    total = sum(len(text) for _, text in blocks)
-    shares: dict[str, float] = {}
-    for path, text in blocks:
-        while path:
-            shares[path] = shares.get(path, 0.0) + len(text) / total
-            path = path.rpartition("/")[0]
-    return shares
+def _in_article(path: str) -> bool:
+    return any(part.partition(".")[0] in ARTICLE_ELEMENTS for part in path.split("/"))
+
 
+def article_path(blocks: list[tuple[str, str, str]]) -> str:
+    """The smallest container that holds all article text of a page.
 
-def _main_path(shares: dict[str, float]) -> str:
-    large = [path for path, share in shares.items() if share >= MAIN_SHARE]
-    return max(large, key=lambda path: (path.count("/"), path), default="")
+    Where elements mark the article, short loose text beside them is none of it;
+    headings, paragraphs and long text are.
+    """
+    paths = {path for path, _, _ in blocks}
+    if any(map(_in_article, paths)):
+        paths = {
+            path
+            for path, tag, text in blocks
+            if tag in PROSE_ELEMENTS or len(text) >= LONG_BLOCK or _in_article(path)
+        }
+    return "/".join(os.path.commonprefix([path.split("/") for path in paths]))
 
 
-def _whole_article(path: str) -> str:
-    """``path`` up to its innermost article, whose headings may lie beside the winning container."""
-    parts = path.split("/")
-    while parts and parts[-1].partition(".")[0] not in ARTICLE_ELEMENTS:
-        parts.pop()
-    return "/".join(parts) or path
+def _holds(container: str, path: str) -> bool:
+    return path == container or path.startswith(f"{container}/") or not container
 
 
 def main_text(page: str | None, host_path: str | None) -> str:
-    """The text of ``page`` under ``host_path``, or else under its own best path."""
+    """The text of ``page`` under ``host_path`` if its whole article is there, or else under its own path."""
     blocks = text_blocks(page or "")
-
-    def under(path: str) -> list[str]:
-        path = _whole_article(path)
-        return [text for own, text in blocks if own == path or own.startswith(f"{path}/")]
-
-    found = under(host_path) if host_path else []
-    return "\n".join(found or under(_main_path(container_shares(blocks))) or [text for _, text in blocks])
+    own = article_path(blocks)
+    path = host_path if host_path and _holds(host_path, own) else own
+    return "\n".join(text for place, _, text in blocks if _holds(path, place))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,19 +190,21 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            votes: dict[tuple[str, str], float] = {}
+            votes: dict[tuple[str, str], int] = {}
             for host, page in zip(*(column.to_pylist() for column in part.columns), strict=True):
-                for path, share in container_shares(text_blocks(page or "")).items():
-                    votes[host, path] = votes.get((host, path), 0.0) + share
+                path = article_path(text_blocks(page or ""))
+                while path:
+                    votes[host, path] = votes.get((host, path), 0) + 1
+                    path = path.rpartition("/")[0]
             hosts, paths = ([key[n] for key in votes] for n in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.float64())],
+                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.int64())],
                 names=["host", "path", "votes"],
             )
 
     votes = (
         pages.select("host", "html")
-        .mapInArrow(score, "host string, path string, votes double")
+        .mapInArrow(score, "host string, path string, votes long")
         .groupBy("host", "path")
         .agg(F.sum("votes").alias("votes"))
     )
@@ -209,7 +212,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     depth = F.size(F.split("path", "/"))
     return (
         votes.withColumn("most", most)
-        .where(F.col("votes") >= MAIN_SHARE * F.col("most"))
+        .where(F.col("votes") > AGREEING_SHARE * F.col("most"))
         .groupBy("host")
         .agg(F.max_by("path", F.struct(depth, F.col("votes"), F.col("path"))).alias("main_path"))
     )

@@ -115,3 +115,26 @@ def test_headings_beside_the_main_container_stay():
     body = "A long story about gardens and the people who keep them. " * 5
     page = f"<body><div>Hello</div><article><h1>Gardens</h1><div class='body'><p>{body}</p></div></article></body>"
     assert main_text(page, None) == f"Gardens\n{body.strip()}"
+
+
+def test_no_part_of_an_article_is_dropped():
+    # Made-up pages.
+    body = "A long story about gardens and the people who keep them. " * 8
+    short = body[:100].strip()
+    body = body.strip()
+    intro = f"<body><div class='intro'>{short}</div><div class='text'><p>{body}</p></div></body>"
+    assert main_text(intro, None) == f"{short}\n{body}"
+    assert main_text(intro, "/body/div.text") == f"{short}\n{body}"
+    title = f"<body><main><h1>Gardens</h1><article><p>{body}</p></article></main></body>"
+    assert main_text(title, None) == f"Gardens\n{body}"
+    beside = f"<body><h1>Gardens</h1><div class='lead'>{short}</div><article>{body}</article></body>"
+    assert main_text(beside, "/body/article") == f"Gardens\n{short}\n{body}"
+
+
+def test_a_page_built_unlike_its_host_stays_whole(spark):
+    # Made-up pages of one host.
+    usual = "<body><div class='post'><p>A story of the usual kind</p></div></body>"
+    other = "<body><div class='post'><p>First part</p></div><div class='more'><p>Second part</p></div></body>"
+    rows = [(n, "http://a.example.org/", usual if n else other, "", "") for n in range(9)]
+    found = {row.page_id: row.text for row in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {0: "First part\nSecond part"} | dict.fromkeys(range(1, 9), "A story of the usual kind")
