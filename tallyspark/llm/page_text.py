@@ -37,9 +37,13 @@ HOST_PARTS = 32
 UNREAD = {"script", "style", "title", "template", "noscript", "textarea", "svg", "iframe"}
 
 # Elements that never belong to the main text.
-LEFT_OUT = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
+LEFT_OUT = {"head", "nav", "footer", "aside", "menu", "dialog", "button", "select"}
 
-# Words of a class, id or role that mark menus, notices, adverts and comments.
+# Elements that no class, id or role leaves out.
+NEVER_LEFT_OUT = {"html", "body", "main", "article"}
+
+# Words of a class, id or role that mark menus, notices, adverts and comments.  A
+# container with most of the page's text has them for what else it holds.
 LEFT_OUT_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "alert", "aside", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "consent", "cookie", "cookies", "disqus", "discussion", "footer", "form", "login",
@@ -68,29 +72,49 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# The rest of a span that ends in its line.
+_LINE_SPAN = re.compile(
+    rf"((?:[^<]|<span\b[^>]*>|</?(?:{'|'.join(sorted(INLINE - {'span'}))})\b[^>]*>)*+)</span[^>]*>", re.IGNORECASE
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_left_out(tag: str, words: set[str], path: str) -> bool:
-    if tag in LEFT_OUT or words & LEFT_OUT_WORDS:
-        return True
-    in_article = any(f"/{name}" in path for name in ARTICLE_ELEMENTS)
-    return not in_article and (tag == "header" or bool(words & HEADER_WORDS))
+def _is_marked(tag: str, words: set[str], path: str) -> bool:
+    """Whether an element is left out unless it holds most of the page's text."""
+    if tag in NEVER_LEFT_OUT:
+        return False
+    return tag == "form" or bool(words & LEFT_OUT_WORDS) or (
+        not _in_article(path) and (tag == "header" or bool(words & HEADER_WORDS))
+    )
+
+
+def _in_article(path: str) -> bool:
+    return any(part.partition(".")[0] in ARTICLE_ELEMENTS for part in path.split("/"))
 
 
-def text_blocks(page: str) -> list[tuple[str, str, str]]:
-    """(container path, innermost element, text) of each block outside of menus and the like."""
-    blocks: list[tuple[str, str, str]] = []
-    # Open elements: (tag, path of containers, left out).
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+def text_blocks(page: str, with_spans: bool = False) -> list[tuple[str, str, str]]:
+    """(container path, innermost element, text) of each block outside of menus and the like.
+
+    ``with_spans`` keeps spans named like adverts or notices, as a page does that
+    has most of its text in them.
+    """
+    blocks: list[tuple[str, str, str, tuple[int, ...]]] = []
+    # Open elements: (tag, path of containers, left out, marked elements around it).
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     pieces: list[str] = []
+    # Characters in each marked element.
+    marked: list[int] = []
+    in_spans = 0
 
     def end_block() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
-            if text and not stack[-1][2]:
-                blocks.append((stack[-1][1], stack[-1][0], text))
+            tag, path, left_out, marks = stack[-1]
+            if text and not left_out:
+                blocks.append((path, tag, text, marks))
+                for mark in marks:
+                    marked[mark] += len(text)
 
     at = 0
     while found := _TOKEN.match(page, at):
@@ -116,8 +140,10 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
             names = {word.lower() for found in _NAMES.finditer(attributes) for value in found.groups()[1:] if value for word in _NAME_WORDS.findall(value)}
             if closing or not names & LEFT_OUT_WORDS:
                 continue
-            end = re.compile(r"</span[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            end = None if with_spans else _LINE_SPAN.match(page, at)
+            if end:
+                at = end.end()
+                in_spans += 0 if stack[-1][2] else len(end[1])
             continue
         end_block()
         if closing:
@@ -128,10 +154,10 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
             continue
         if tag in VOID or attributes.endswith("/"):
             continue
-        # A text block ends the open one of its kind, and a paragraph ends at any block.
-        if stack[-1][0] == "p" or (tag in TEXT_BLOCKS and stack[-1][0] == tag):
+        # A text block ends the open one of its kind; a paragraph and the head end at any block.
+        if stack[-1][0] in ("p", "head") or (tag in TEXT_BLOCKS and stack[-1][0] == tag):
             stack.pop()
-        _, path, left_out = stack[-1]
+        _, path, left_out, marks = stack[-1]
         words, classes = set(), []
         for name in _NAMES.finditer(attributes):
             value = name[2] or name[3] or name[4] or ""
@@ -139,16 +165,20 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
             words.update(own)
             if name[1].lower() == "class":
                 classes = own
-        left_out = left_out or _is_left_out(tag, words, path)
+        if tag in ("body", "main"):
+            marks = ()
+        if _is_marked(tag, words, path):
+            marks = (*marks, len(marked))
+            marked.append(0)
         if tag not in TEXT_BLOCKS:
             path = f"{path}/{'.'.join([tag, *classes])}"
-        stack.append((tag, path, left_out))
+        stack.append((tag, path, left_out or tag in LEFT_OUT, marks))
     end_block()
-    return blocks
-
-
-def _in_article(path: str) -> bool:
-    return any(part.partition(".")[0] in ARTICLE_ELEMENTS for part in path.split("/"))
+    total = sum(len(text) for _, _, text, _ in blocks)
+    if in_spans > total:
+        return text_blocks(page, with_spans=True)
+    most = total / 2
+    return [(path, tag, text) for path, tag, text, marks in blocks if all(marked[mark] > most for mark in marks)]
 
 
 def article_path(blocks: list[tuple[str, str, str]]) -> str:

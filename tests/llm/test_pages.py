@@ -138,3 +138,28 @@ def test_a_page_built_unlike_its_host_stays_whole(spark):
     rows = [(n, "http://a.example.org/", usual if n else other, "", "") for n in range(9)]
     found = {row.page_id: row.text for row in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert found == {0: "First part\nSecond part"} | dict.fromkeys(range(1, 9), "A story of the usual kind")
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='single-post has-sidebar'>{}</body>",
+        "<body><div class='content-with-sidebar'>{}<div class='sidebar'>See also</div></div></body>",
+        "<body><article class='post comments-open'>{}</article></body>",
+        "<body><form id='page'>{}<form><p>Your mail</p></form></form></body>",
+        "<html><head><meta charset=utf-8><title>T</title><body>{}</body></html>",
+        "<body><div class='layout-sidebar'><main>{}</main></div><div>{}</div></body>",
+        "<body><span class='search-content'>{}</span></body>",
+    ],
+)
+def test_names_of_wrappers_leave_no_article_out(page):
+    # Made-up pages.
+    body = "A long story about gardens and the people who keep them."
+    times = page.count("{}")
+    assert main_text(page.replace("{}", f"<h1>Gardens</h1><p>{body}</p>"), None) == "\n".join([f"Gardens\n{body}"] * times)
+
+
+def test_spans_named_like_adverts():
+    assert main_text("<p>One <span class=ad>Buy <b>now</b></span>line of text here", None) == "One line of text here"
+    assert main_text("<p><span class='search-text'>All of the text</span></p>", None) == "All of the text"
+    assert main_text("<p>One <span class=ad>line<p>and another", None) == "One line\nand another"
