@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``mixing``            -- choose documents so that sources meet target weights.
 * ``page_text``         -- main text of web pages.
 * ``language``          -- language of web pages.
+* ``filter_audit``      -- what each text filter removes, in every order of them.
+* ``toxicity``          -- toxic documents, also in disguised spelling.
+* ``infilling``         -- documents cut in three for learning to fill gaps.
 
 ``queries`` applies them to the tables of a data folder.
 """

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.filter_audit import audit_filters
+from tallyspark.llm.infilling import fill_in_middle, restored_text
 from tallyspark.llm.language import identify_languages
 from tallyspark.llm.mixing import mix_documents
 from tallyspark.llm.near_duplicates import group_near_duplicates
@@ -18,6 +20,7 @@ from tallyspark.llm.page_text import extract_main_text
 from tallyspark.llm.perplexity import judge_perplexity
 from tallyspark.llm.quality_rules import judge_documents
 from tallyspark.llm.sharding import shard_of, shuffle_into_shards
+from tallyspark.llm.toxicity import score_toxicity
 from tallyspark.llm.url_rules import judge_addresses
 from tallyspark.llm.vector_duplicates import group_near_vectors
 
@@ -95,3 +98,35 @@ def address_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every page by text, markup, address and host."""
     return identify_languages(table(spark, sf_dir, "pages"), table(spark, sf_dir, "documents"))
+
+
+def filter_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of the filters."""
+    return audit_filters(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from four fifths of the labels.
+
+    Labels of documents with ``held_out`` teach nothing, so they can test the scores.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, sf_dir, "labels").where(~held_out)
+    scored = score_toxicity(table(spark, sf_dir, "documents"), labels)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut for learning to fill gaps, with proof that it can be restored."""
+    cut = fill_in_middle(table(spark, sf_dir, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
