@@ -6,8 +6,10 @@ stands for one of a few letters or for none, at a cost, and the likeliest word u
 letter model of all documents is read instead (Viterbi decoding).  Words with a single
 reading, which are nearly all, are taken as they stand.
 
-Which restored words speak for toxic text is learnt from labelled documents.  A word
-counts by the different words it follows, so a copied passage counts once.
+Naive Bayes then scores the restored words by their first letters, which stand for a
+word with its endings.  It learns from labelled documents which of them speak for toxic
+text.  Only those seen after enough different words count, so that a passage copied many
+times proves nothing.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.letters import text_chunks
+from tallyspark.llm.stages import stored
 
 # Letters that a character may stand for.
 STANDS_FOR = {
@@ -56,8 +60,11 @@ ORDER = 4
 # of their ids.
 MAX_LABELLED = 200_000
 
-# A word counts if at least this share of the places it appears in is toxic.
-MIN_TOXIC_SHARE = 0.75
+# So many letters stand for a word with its endings.
+STEM_LETTERS = 5
+
+# A stem counts if it is at least so many times as frequent in toxic text.
+MIN_TIMES = 5
 
 # Words followed are told apart by this many hash values.
 PLACES = 63
@@ -184,8 +191,23 @@ def word_reader(costs: np.ndarray) -> Callable[[str], list[str]]:
     return read
 
 
-def toxic_words(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> dict[str, float]:
-    """Restored words that speak for toxic text, with the chance that they are right."""
+@dataclass(frozen=True)
+class ToxicStems:
+    """What the labels teach: log odds of each toxic stem, of any word, and of a document."""
+
+    weights: dict[str, float]
+    any_word: float
+    prior: float
+
+    def score(self, words: list[str]) -> tuple[float, list[str]]:
+        """Chance that a text of ``words`` is toxic, and the words that speak for it."""
+        found = [word for word in words if word[:STEM_LETTERS] in self.weights]
+        odds = self.prior + self.any_word * len(words) + sum(self.weights[word[:STEM_LETTERS]] for word in found)
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))), sorted(set(found))
+
+
+def toxic_stems(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> ToxicStems | None:
+    """Learn from ``labels`` which stems speak for toxic text; None if all are alike."""
     sample = (
         labels.where("toxic is not null and doc_id is not null")
         .groupBy("doc_id")
@@ -195,44 +217,59 @@ def toxic_words(documents: DataFrame, labels: DataFrame, costs: np.ndarray) -> d
     )
     toxic, labelled = sample.agg(F.sum("toxic"), F.count("*")).first()
     if not toxic or toxic == labelled:
-        return {}
+        return None
 
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = word_reader(costs)
         for batch in batches:
-            seen: tuple[dict[str, int], dict[str, int]] = {}, {}
+            # For each class, how often each stem occurs and after which words.
+            seen: tuple[dict, dict] = {}, {}
             for text, is_toxic in zip(batch["text"], batch["toxic"], strict=True):
                 own, before = seen[is_toxic], 0
                 for word in read(text or ""):
-                    own[word] = own.get(word, 0) | 1 << before
+                    stem = word[:STEM_LETTERS]
+                    times, places = own.get(stem, (0, 0))
+                    own[stem] = times + 1, places | 1 << before
                     before = zlib.crc32(word.encode()) % PLACES
-            words = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame(
-                {"word": words, **{name: [own.get(word, 0) for word in words] for name, own in zip(("clean", "toxic"), seen)}}
-            )
+            none = 0, 0
+            rows = [(stem, *seen[0].get(stem, none), *seen[1].get(stem, none)) for stem in seen[0].keys() | seen[1].keys()]
+            yield pd.DataFrame(rows, columns=["stem", "clean", "clean_places", "toxic", "toxic_places"])
 
-    def different(places: str) -> F.Column:
+    def different(places: Column) -> Column:
         """How many different words were followed, from the hash values that were seen."""
         return -PLACES * F.log(1 - F.least(F.bit_count(places), F.lit(PLACES - 1)) / PLACES)
 
-    words = (
+    stems = stored(
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("text", "toxic")
-        .mapInPandas(places, "word string, clean long, toxic long")
-        .groupBy("word")
-        .agg(F.bit_or("clean").alias("clean"), F.bit_or("toxic").alias("toxic"))
-        .select("word", different("clean").alias("clean"), different("toxic").alias("toxic"))
+        .mapInPandas(count, "stem string, clean long, clean_places long, toxic long, toxic_places long")
+        .groupBy("stem")
+        .agg(
+            F.sum("clean").alias("clean"),
+            F.sum("toxic").alias("toxic"),
+            different(F.bit_or("clean_places")).alias("clean_places"),
+            different(F.bit_or("toxic_places")).alias("toxic_places"),
+        )
     )
-    share, usual = F.col("toxic") / (F.col("toxic") + F.col("clean")), toxic / labelled
-    evidence = F.col("toxic") * F.log(share / usual) + F.col("clean") * F.log(
+    known, clean_words, toxic_words = stems.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
+    if not clean_words or not toxic_words:
+        return None
+    usual = toxic / labelled
+    share = F.col("toxic_places") / (F.col("toxic_places") + F.col("clean_places"))
+    evidence = F.col("toxic_places") * F.log(share / usual) + F.col("clean_places") * F.log(
         F.greatest(1 - share, F.lit(1e-9)) / (1 - usual)
     )
-    # Among as many words as texts hold, chance alone gives about one so much evidence.
-    found = words.where("toxic > 0").withColumn("evidence", evidence)
-    chance = math.log(max(2, words.count()))
-    strong = found.where((share >= MIN_TOXIC_SHARE) & (F.col("evidence") > chance))
-    return {row.word: (row.toxic + 0.5) / (row.toxic + row.clean + 1) for row in strong.collect()}
+    # Chance alone gives about one of the known stems so much evidence.
+    times = (F.col("toxic") + 0.5) / toxic_words / ((F.col("clean") + 0.5) / clean_words)
+    frequent = stems.where("toxic > 0 and stem <> ''").where((times >= MIN_TIMES) & (share > usual))
+    strong = frequent.where(evidence > math.log(known + 1)).collect()
+    weights = {
+        row.stem: math.log((row.toxic + 0.5) / toxic_words) - math.log((row.clean + 0.5) / clean_words) for row in strong
+    }
+    # Each further word without such a stem makes a toxic text less likely.
+    any_word = sum(row.clean / clean_words - row.toxic / toxic_words for row in strong)
+    return ToxicStems(weights, min(0.0, any_word), min(0.0, math.log(usual / (1 - usual))))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -241,18 +278,18 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` (``doc_id``, ``toxic``) marks known documents; those without a mark
     teach nothing, and a document with several marks is toxic if one says so.
     Returns ``doc_id``, ``score`` from 0 to 1 and ``evidence``, the restored words
-    that speak for it.  Null and empty texts score 0, as do all documents if the
-    labels show no difference.  Repeated rows are scored each; other columns are
-    ignored.
+    that speak for it.  Null and empty texts score as an unknown text does, never above
+    0.5; all documents score 0 if the labels show no difference.  Repeated rows are
+    scored each; other columns are ignored.
     """
     costs = letter_costs(documents)
-    chances = toxic_words(documents, labels, costs)
+    learnt = toxic_stems(documents, labels, costs)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = word_reader(costs)
         for batch in batches:
-            evidence = [sorted(chances.keys() & set(read(text or ""))) for text in batch["text"]]
-            scores = [1 - math.prod(1 - chances[word] for word in words) for words in evidence]
+            judged = [learnt.score(read(text or "")) if learnt else (0.0, []) for text in batch["text"]]
+            scores, evidence = zip(*judged, strict=True) if judged else ((), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "evidence": evidence})
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
