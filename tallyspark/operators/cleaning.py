@@ -21,7 +21,7 @@ times collapses before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import line_revenue, to_price
@@ -34,6 +34,9 @@ from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
 # the first step that removes it.
 RULE_ORDER = ("duplicate", "no_customer", "non_product", "bad_price")
 
+# One task sorts the lines of a stock code with up to so many of them.
+MIN_COMMON_LINES = 1_000_000
+
 
 def normalize_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stripped text columns; code and description upper-cased; NaN price as NULL."""
@@ -76,9 +79,13 @@ def kept_lines(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("rule").isNull()).select(*SOURCE_COLUMNS)
 
 
+def _surviving(norm: DataFrame, rules: RuleSet) -> DataFrame:
+    return kept_lines(tag_removals(line_groups(norm), rules))
+
+
 def surviving_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Normalised, de-duplicated rows that pass the removal rules."""
-    return kept_lines(tag_removals(line_groups(normalize_lines(raw)), rules))
+    return _surviving(normalize_lines(raw), rules)
 
 
 def description_votes(kept: DataFrame) -> DataFrame:
@@ -204,13 +211,40 @@ def clean_rows(frame: DataFrame) -> DataFrame:
     )
 
 
+def common_codes(norm: DataFrame) -> list[str | None]:
+    """Stock codes with too many lines for one task, at most one for every two partitions.
+
+    A code is common when it has more than ``MIN_COMMON_LINES`` lines and more than
+    twice the lines of an even partition.  Only the code column is read.
+    """
+    partitions = int(norm.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(MIN_COMMON_LINES, 2 * norm.count() // partitions)
+    counts = norm.groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
+    return [row.stock_code for row in counts.where(F.col("lines") > limit).collect()]
+
+
 def clean_transactions(raw: DataFrame, rules: RuleSet, standardize: bool = True) -> DataFrame:
     """The clean sales table (13 columns) from raw invoice lines.
 
+    Lines are dealt to tasks by stock code.  Copies of a line have the same code, and a
+    code's description is decided by its own lines, so this one shuffle serves both, and
+    reports per product need no other.  Codes too common for one task take another way:
+    their lines are dealt by all columns, and look their description up.
+
     With ``standardize=False`` the description replacement is skipped; reports
-    that never read the description use this to avoid the lookup join.
+    that never read the description use this to avoid sorting lines by code.
     """
-    kept = surviving_lines(raw, rules)
-    if standardize:
-        kept = standardize_descriptions(kept, description_stats(kept))
+    if not standardize:
+        return enrich(surviving_lines(raw, rules), rules)
+    norm = normalize_lines(raw)
+    common = common_codes(norm)
+    code = F.col("stock_code")
+    is_common = F.coalesce(code.isin([c for c in common if c is not None]), F.lit(None in common))
+    dealt = norm.where(~is_common) if common else norm
+    kept = _surviving(dealt.repartition("stock_code"), rules)
+    canonical = F.mode("description", True).over(Window.partitionBy("stock_code"))
+    kept = kept.withColumn("description", F.when(code.isNull(), F.col("description")).otherwise(canonical))
+    if common:
+        spread = _surviving(norm.where(is_common), rules)
+        kept = kept.unionByName(standardize_descriptions(spread, description_stats(spread)))
     return enrich(kept, rules)

@@ -90,9 +90,10 @@ def match_cancellations(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         Window.unboundedPreceding, Window.currentRow
     )
     events = sale_events.unionByName(return_events, allowMissingColumns=True)
-    matched_same_day = (
-        events.withColumn("same_day", F.last("sale", ignorenulls=True).over(within_day)).filter(F.col("kind") == 1)
-    )
+    # A line without a code or an account is no sale of the same product.
+    known = F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull()
+    same_day = F.when(known, F.last("sale", ignorenulls=True).over(within_day))
+    matched_same_day = events.withColumn("same_day", same_day).filter(F.col("kind") == 1)
     # One row per key and day, so the window over earlier days stays small.
     per_day = events.groupBy(*key, "day").agg(F.max("sale").alias("day_sale"))
     earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.months import in_months, months_in
 from tallyspark.operators.cleaning import (
     description_votes,
     enrich,
@@ -83,7 +84,7 @@ def _lines(spark: SparkSession, state_dir: str, runs: list[int], months: list[st
     lines = spark.read.schema(LINES_SCHEMA).parquet(os.path.join(state_dir, "lines"))
     keep = F.col("run").isin(runs)
     if months is not None:
-        keep = keep & F.col("invoice_month").isin(months)
+        keep = keep & in_months(months)
     return lines.filter(keep).select(*SOURCE_COLUMNS, "invoice_month")
 
 
@@ -97,11 +98,6 @@ def _state(spark: SparkSession, state_dir: str, name: str, run: int, schema: T.S
     return spark.read.schema(schema).parquet(os.path.join(state_dir, name, f"run={run}"))
 
 
-def _months(df: DataFrame) -> list[str]:
-    """Distinct months of ``df`` (a list bounded by the calendar)."""
-    return sorted(r[0] for r in df.select("invoice_month").distinct().collect())
-
-
 def refresh(
     lines: DataFrame,
     extracts: DataFrame,
@@ -139,7 +135,7 @@ def refresh(
     if manifest["line_runs"]:
         # Only months the new lines fall in can hold their duplicates, so the
         # old lines are read with partition pruning on those months.
-        old = _lines(spark, state_dir, manifest["line_runs"], _months(candidates))
+        old = _lines(spark, state_dir, manifest["line_runs"], months_in(candidates))
         keys = SOURCE_COLUMNS + ["invoice_month"]
         fresh = candidates.join(old, [candidates[c].eqNullSafe(old[c]) for c in keys], "left_anti")
     laid_out(fresh, ["invoice_month"], ["customer_id", "invoice_date"]).write.mode("overwrite").partitionBy(
@@ -169,7 +165,7 @@ def refresh(
         "overwrite"
     ).parquet(os.path.join(state_dir, "canonical", f"run={run}"))
     canonical = _canonical(spark, state_dir, run)
-    months = set(_months(new_lines))
+    months = set(months_in(new_lines))
     if previous:
         before = _canonical(spark, state_dir, previous)
         moved = (
@@ -179,10 +175,10 @@ def refresh(
             .select(F.coalesce(F.col("n.stock_code"), F.col("o.stock_code")).alias("stock_code"))
         )
         index = _state(spark, state_dir, "code_months", run, CODE_MONTHS_SCHEMA)
-        months |= set(_months(index.join(moved, "stock_code", "left_semi")))
+        months |= set(months_in(index.join(moved, "stock_code", "left_semi")))
     months_list = sorted(months)
     if months_list:
-        subset = all_lines.filter(F.col("invoice_month").isin(months_list)).select(*SOURCE_COLUMNS)
+        subset = all_lines.filter(in_months(months_list)).select(*SOURCE_COLUMNS)
         rebuilt = enrich(standardize_descriptions(subset, canonical), rules)
         laid_out(rebuilt, ["invoice_month"], ["customer_id", "invoice_date"]).write.mode("overwrite").partitionBy(
             "invoice_month"
@@ -217,5 +213,5 @@ def published_sales(spark: SparkSession, state_dir: str) -> DataFrame:
         by_run.setdefault(run, []).append(month)
     keep = F.lit(False)
     for run, months in sorted(by_run.items()):
-        keep = keep | ((F.col("run") == run) & F.col("invoice_month").isin(months))
+        keep = keep | ((F.col("run") == run) & in_months(months))
     return sales.filter(keep).select(*CLEAN_COLUMNS)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.config import ReturnRiskParams
+from tallyspark.functions.months import in_months, months_in
 from tallyspark.functions.numeric import dec_lit, line_revenue, money_sum, to_price
 from tallyspark.functions.predicates import is_return_invoice
 from tallyspark.operators import reports
@@ -166,16 +167,17 @@ class _BatchHandler:
         _overwrite_partitions(new_lines, os.path.join(self.state_dir, "lines"), "batch", "invoice_month")
         store = _store(spark, self.state_dir, "lines", LINE_STORE_SCHEMA).filter(F.col("batch") <= batch_id)
         added = store.filter((F.col("batch") == batch_id) & F.col("kept"))
-        months = sorted(r[0] for r in added.select("invoice_month").distinct().collect())
+        months = months_in(added)
         kept = store.filter(F.col("kept"))
         if not months:
             return
         if "trend" in self.outputs:
-            trend = self._trend(kept.filter(F.col("invoice_month").isin(months)))
+            trend = self._trend(kept.filter(in_months(months)))
             _overwrite_partitions(trend, os.path.join(self.state_dir, "trend"), "invoice_month")
         if "daily" in self.outputs:
-            days = added.select("sale_date").distinct()
-            daily = self._daily(kept.filter(F.col("invoice_month").isin(months)).join(days, "sale_date", "left_semi"))
+            days = added.select(F.col("sale_date").alias("day")).distinct()
+            same_day = kept["sale_date"].eqNullSafe(days["day"])
+            daily = self._daily(kept.filter(in_months(months)).join(days, same_day, "left_semi"))
             _overwrite_partitions(daily, os.path.join(self.state_dir, "daily"), "sale_date")
         if "alerts" in self.outputs:
             self._alerts(spark, added, batch_id)
@@ -193,10 +195,10 @@ class _BatchHandler:
         lines = arrivals.groupBy(*SOURCE_COLUMNS).agg(F.min(arrival).alias("first")).withColumn(
             "invoice_month", F.date_format("invoice_date", "yyyy-MM")
         )
-        months = [r[0] for r in lines.select("invoice_month").distinct().collect()]
+        months = months_in(lines)
         seen = (
             _store(spark, self.state_dir, "lines", LINE_STORE_SCHEMA)
-            .filter((F.col("batch") < batch_id) & F.col("invoice_month").isin(months))
+            .filter((F.col("batch") < batch_id) & in_months(months))
             .select(*SOURCE_COLUMNS, "invoice_month")
         )
         keys = SOURCE_COLUMNS + ["invoice_month"]

@@ -1,10 +1,14 @@
 """Physical plans: JVM-only reports, pruned scans, partial top-k, partition pruning."""
 
+from collections import Counter
+
 import pytest
 
+from tallyspark.operators import cleaning
 from tallyspark.plans import jobs
+from tallyspark.sources.tables import read_invoice_lines
 
-from helpers import data_folder
+from helpers import as_multiset, data_folder
 
 
 def executed_plan(df) -> str:
@@ -50,12 +54,38 @@ def test_month_filter_prunes_the_published_table(spark, small):
 
 
 def test_cleaning_frame_computes_the_deduplication_once(spark, small):
-    from tallyspark.operators.cleaning import cleaning_frame
-    from tallyspark.sources.tables import read_invoice_lines
-
-    frame = cleaning_frame(read_invoice_lines(spark, small), jobs.rules_for(spark, small))
+    frame = cleaning.cleaning_frame(read_invoice_lines(spark, small), jobs.rules_for(spark, small))
     frame.collect()
     final = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "isFinalPlan=true" in final
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_cleaning_and_product_reports_shuffle_lines_once(spark, small):
+    sales = jobs.clean_sales_frame(spark, small)
+    sales.collect()
+    final = sales._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+    assert final.count("Exchange hashpartitioning") == 1
+    report = executed_plan(jobs.product_opportunity(spark, small)).split("Initial Plan")[0]
+    # Further exchanges carry sums and distinct keys of each product.
+    assert report.count("FileScan parquet") == report.count("REPARTITION_BY_COL") == 1
+
+
+def test_common_codes_are_spread_over_tasks(spark, small, monkeypatch):
+    expected = as_multiset(jobs.clean_sales_frame(spark, small).collect())
+    monkeypatch.setattr(cleaning, "MIN_COMMON_LINES", 50)
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        norm = cleaning.normalize_lines(read_invoice_lines(spark, small))
+        common = cleaning.common_codes(norm)
+        sales = jobs.clean_sales_frame(spark, small)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    counts = Counter(row.stock_code for row in norm.select("stock_code").collect())
+    limit = max(50, 2 * counts.total() // 200)
+    assert common
+    assert set(common) == {code for code, lines in counts.items() if lines > limit}
+    assert as_multiset(sales.collect()) == expected
+    assert "Union" in executed_plan(sales)
