@@ -465,8 +465,9 @@ def approx_top_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(sales: DataFrame, table: str) -> None:
-    root = os.path.join(checkpoint_root(sales.sparkSession), "tallyspark", "tables")
-    sinks.publish_table(sales, table, root)
+    spark = sales.sparkSession
+    root = os.path.join(checkpoint_root(spark), "tallyspark", "tables")
+    sinks.publish_table(sinks.write_stage(sales, job_folder(spark, "publish")), table, root)
 
 
 def load_sales_table(spark: SparkSession, data_dir: str, table: str = "sales", jdbc_url: str | None = None) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
+from tallyspark.sources.layout import for_lookups
+
 # How files written by ``export_csv`` are read: an unquoted empty field is NULL and
 # a quoted one ("") is empty text, told apart by a null marker that no text holds.
 CSV_OPTIONS = {
@@ -143,20 +145,22 @@ def publish_table(
     name: str,
     root: str,
     partition_by: Sequence[str] = ("invoice_month",),
-    cluster_by: Sequence[str] = ("branch_group", "customer_id", "invoice_date"),
+    group_by: Sequence[str] = ("branch_group",),
+    lookup_by: Sequence[str] = ("customer_id", "stock_code", "invoice_date"),
 ) -> str:
     """Publish ``df`` under catalog name ``name``, replacing the previous version.
 
-    Layout for lookups: one folder per ``partition_by`` value (month pruning),
-    rows range-partitioned and sorted by ``cluster_by`` inside it so Parquet
-    row-group statistics skip data on customer and date predicates, and a
-    bloom filter on the stock code.  Returns the new version's location.
+    Layout for lookups: one folder per ``partition_by`` value (month pruning), and
+    inside it an order in which a filter on any one of ``group_by`` and ``lookup_by``
+    skips most data (``layout.for_lookups``), with a bloom filter on the stock code.
+    The layout reads ``df`` several times, so pass a written table.  Returns the new
+    version's location.
     """
     spark = df.sparkSession
     version = f"v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     location = os.path.join(root, name, version)
     (
-        laid_out(df, partition_by, cluster_by)
+        for_lookups(df, partition_by, group_by, lookup_by)
         .write.mode("error")
         .option("parquet.bloom.filter.enabled#stock_code", "true")
         .partitionBy(*partition_by)
