@@ -29,6 +29,7 @@ from tallyspark.operators import (
     products,
     profiling,
     reports,
+    rollups,
     sampling,
 )
 from tallyspark.operators.cleaning import (
@@ -274,6 +275,12 @@ def branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.branch_summary(_reporting_sales(spark, data_dir))
 
 
+def moving_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of every twelve months, merged from one table of monthly invoices."""
+    monthly = rollups.monthly_invoices(_reporting_sales(spark, data_dir))
+    return rollups.moving_annual_totals(sinks.write_stage(monthly, job_folder(spark, "monthly_invoices")))
+
+
 # ---- findings -------------------------------------------------------------------
 
 
