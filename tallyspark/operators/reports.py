@@ -152,10 +152,16 @@ def product_opportunity(sales: DataFrame, params: ProductParams = ProductParams(
     )
 
 
+def _invoice_sums(sales: DataFrame, *keys: str) -> DataFrame:
+    """Revenue per invoice and account, a fraction of the lines, for counting either."""
+    return sales.groupBy(*keys, "customer_id", "invoice_no", "is_return").agg(money_sum("revenue").alias("revenue"))
+
+
 def monthly_trend(sales: DataFrame) -> DataFrame:
     """Per month and branch group: sales, returns, active customers and invoices."""
     return (
-        sales.groupBy("invoice_month", "branch_group")
+        _invoice_sums(sales, "invoice_month", "branch_group")
+        .groupBy("invoice_month", "branch_group")
         .agg(
             sales_sum().alias("sales"),
             returns_abs().alias("returns"),
@@ -196,7 +202,8 @@ def return_risk(sales: DataFrame, params: ReturnRiskParams = ReturnRiskParams())
 def branch_summary(sales: DataFrame) -> DataFrame:
     """Per branch group: customers, invoices, gross sales and returns."""
     return (
-        sales.groupBy("branch_group")
+        _invoice_sums(sales, "branch_group")
+        .groupBy("branch_group")
         .agg(
             F.countDistinct("customer_id").alias("customers"),
             F.countDistinct("invoice_no").alias("orders"),

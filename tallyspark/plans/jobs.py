@@ -36,7 +36,6 @@ from tallyspark.operators.cleaning import (
     clean_rows,
     clean_transactions,
     cleaning_frame,
-    cleaning_frame_from_tagged,
     surviving_lines,
     tagged_lines,
 )
@@ -75,14 +74,13 @@ def _reporting_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean sales table and publish it with its audit.
 
-    The distinct, rule-tagged lines are materialised once; from them the job writes
-    the sales table as Parquet partitioned by month, the same rows as CSV and
+    What cleaning decides about each distinct line is written once; from that the job
+    writes the sales table as Parquet partitioned by month, the same rows as CSV and
     the one-row audit of the run.  Returns the written sales table.
     """
     out = job_folder(spark, "clean_sales")
-    rules = rules_for(spark, data_dir)
-    tagged = sinks.write_stage(tagged_lines(read_invoice_lines(spark, data_dir), rules), os.path.join(out, "lines"))
-    frame = cleaning_frame_from_tagged(tagged, rules)
+    frame = cleaning_frame(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
+    frame = sinks.write_stage(frame, os.path.join(out, "lines"))
     sales = sinks.write_stage(
         clean_rows(frame), os.path.join(out, "sales"), partition_by=["invoice_month"], cluster_by=["customer_id", "invoice_date"]
     )
@@ -529,30 +527,29 @@ def _figures(report: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
     return report.select(F.lit(name).alias("report"), row_key.alias("row_key"), F.inline(F.array(*measures)))
 
 
-REPORT_FEEDS = ("monthly_trend", "declining_accounts", "product_opportunity", "return_risk", "branch_summary")
+# The dashboard's reports, and whether their size is bounded.  The others have a row
+# for each account, so several tasks write them.
+REPORT_FEEDS = {
+    "monthly_trend": True,
+    "declining_accounts": False,
+    "product_opportunity": True,
+    "return_risk": False,
+    "branch_summary": True,
+}
 
 
 def export_dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five dashboard reports as named CSV files; list what was written.
+    """Write the five dashboard reports as named CSV folders; list what was written.
 
-    The clean rows are materialised once and all five reports read them.  Each
-    report is small and ordered, so it is written by a single task, which
-    keeps its row order in the file.
+    The clean rows are materialised once and all five reports read them.  The files
+    of a folder, in name order, keep the order of the report.
     """
     out = job_folder(spark, "dashboard_feeds")
     sales = sinks.write_stage(clean_sales_frame(spark, data_dir), os.path.join(out, "_sales"))
-    builders = {
-        "monthly_trend": reports.monthly_trend,
-        "declining_accounts": reports.declining_accounts,
-        "product_opportunity": reports.product_opportunity,
-        "return_risk": reports.return_risk,
-        "branch_summary": reports.branch_summary,
-    }
     written = []
-    for name in REPORT_FEEDS:
-        report = builders[name](sales)
-        path = os.path.join(out, f"{name}.csv")
-        sinks.export_csv(report, path, single_file=True)
+    for name, bounded in REPORT_FEEDS.items():
+        report = getattr(reports, name)(sales)
+        path = sinks.export_csv(report, os.path.join(out, f"{name}.csv"), single_file=bounded)
         rows = sinks.read_csv(spark, path, report.schema).count()
         written.append((name, rows, path))
     return spark.createDataFrame(written, "report string, rows bigint, path string")

@@ -8,21 +8,18 @@ a mix.
 
 from __future__ import annotations
 
-import csv
-import io
 import os
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
 
 from tallyspark.sources.layout import for_lookups
 
-# How files written by ``export_csv`` are read: an unquoted empty field is NULL and
-# a quoted one ("") is empty text, told apart by a null marker that no text holds.
+# How CSV files are written and read: an unquoted empty field is NULL and a quoted one
+# ("") is empty text, told apart when read by a null marker that no text holds.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -84,45 +81,18 @@ def write_stage(
     return back.select(*df.columns)
 
 
-def _csv_text(text: Column) -> Column:
-    """Text for a CSV field, in quotes where it would not survive without them."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'(?U)^$|^\s|\s$|[",\r\n]'), quoted).otherwise(text)
-
-
-def csv_line(df: DataFrame) -> Column:
-    """One CSV line from all columns of ``df``; NULL is an empty field."""
-    fields = []
-    for field in df.schema.fields:
-        value = df[f"`{field.name}`"]
-        if isinstance(field.dataType, TimestampNTZType):
-            value = F.date_format(value, CSV_OPTIONS["timestampNTZFormat"])
-        text = value.cast("string")
-        fields.append(F.coalesce(_csv_text(text) if isinstance(field.dataType, StringType) else text, F.lit("")))
-    return F.concat_ws(",", *fields)
-
-
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header; returns the folder written.
 
-    With ``single_file`` the rows go through one writer task and keep the
-    frame's order (use for small, ordered reports).  Otherwise each task
-    writes its own part file, with a header if it has rows.
+    NULL is an empty field and empty text a quoted one.  Part files in name order keep
+    the frame's order.  With ``single_file`` one task writes them all; use it for
+    reports whose size is bounded.
     """
-    names = io.StringIO()
-    csv.writer(names, lineterminator="").writerow(df.columns)
-    at = F.monotonically_increasing_id()
     if single_file:
-        header = df.sparkSession.createDataFrame([(-1, names.getvalue())], "at long, line string")
         # Ids grow in the order of the frame, so the one task can restore it.
-        numbered = header.unionAll(df.select(at.alias("at"), csv_line(df).alias("line")))
-        lines = numbered.repartition(1).sortWithinPartitions("at").select("line")
-    else:
-        # The lower 33 bits of the id count the rows of a task from zero.
-        first = at.bitwiseAND(F.lit((1 << 33) - 1)) == 0
-        header = F.lit(names.getvalue() + "\n")
-        lines = df.select(F.concat(F.when(first, header).otherwise(""), csv_line(df)).alias("line"))
-    lines.write.mode("overwrite").text(path)
+        numbered = df.withColumn("_at", F.monotonically_increasing_id())
+        df = numbered.repartition(1).sortWithinPartitions("_at").drop("_at")
+    df.write.mode("overwrite").options(**CSV_OPTIONS | {"nullValue": ""}).csv(path)
     return path
 
 

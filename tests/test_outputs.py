@@ -36,7 +36,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
         assert f.read().splitlines() == [
             "a,b,t,m",
             '"A, B","say ""hi""",2010-01-02 03:04:00,1.50',
-            '"  lead","trail  ",,',
+            "  lead,trail  ,,",
             '"",,2011-12-09 00:00:00,-2.00',
         ]
 
@@ -55,6 +55,24 @@ def test_dashboard_feeds_are_written_in_report_order(spark, data_root):
     assert listing["monthly_trend"]["rows"] == len(trend)
 
 
+def test_reports_per_account_keep_their_order_over_several_files(spark, tmp_path):
+    accounts = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("customer_id"), F.lit("a\nb").alias("note"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        path = sinks.export_csv(accounts.orderBy("customer_id"), str(tmp_path / "accounts.csv"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = sinks.csv_part_files(spark, path)
+    assert len(files) > 1
+    found = []
+    for file in files:
+        with open(file.replace("file:", ""), newline="") as f:
+            header, *rows = csv.reader(f)
+        assert header == ["customer_id", "note"]
+        found += [int(row[0]) for row in rows]
+    assert found == list(range(5000))
+
+
 def test_review_sample_holds_whole_accounts_and_extras(spark, data_root):
     raw = read_invoice_lines(spark, data_folder(data_root, "odd"))
     sample = sampling.review_sample(raw, n=5, seed=3, extras=7)
