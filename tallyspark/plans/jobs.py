@@ -40,7 +40,7 @@ from tallyspark.operators.cleaning import (
     tagged_lines,
 )
 from tallyspark.operators.rules import RuleSet, load_rules
-from tallyspark.plans import refresh
+from tallyspark.plans import arrivals, refresh
 from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS, SUM_MONEY_TYPE
 from tallyspark.session import checkpoint_root, job_folder
 from tallyspark.sources import ingest, sinks
@@ -162,6 +162,16 @@ def incremental_month_refresh(spark: SparkSession, data_dir: str, extracts_per_r
     return refresh.published_sales(spark, state)
 
 
+def extract_profiles(spark: SparkSession, data_dir: str, extracts_per_run: int = 9) -> DataFrame:
+    """Profile extracts a few per run, as they would arrive; return all profiles."""
+    state = job_folder(spark, "extract_profiles")
+    lines, extracts = read_invoice_lines(spark, data_dir), read_extracts(spark, data_dir)
+    order = arrivals.known_order(lines, extracts)
+    while arrivals.profile_arrivals(lines, extracts, state, extracts_per_run, order):
+        pass
+    return arrivals.extract_profiles(spark, state)
+
+
 # ---- raw profiles ---------------------------------------------------------------
 
 

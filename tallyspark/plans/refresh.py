@@ -75,7 +75,7 @@ def latest_manifest(spark: SparkSession, state_dir: str) -> dict | None:
     return json.loads(rows[0]["doc"]) if rows else None
 
 
-def _write_manifest(spark: SparkSession, state_dir: str, doc: dict) -> None:
+def write_manifest(spark: SparkSession, state_dir: str, doc: dict) -> None:
     frame = spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "doc string").coalesce(1)
     frame.write.mode("overwrite").json(os.path.join(state_dir, "manifests", f"run={doc['run']}"))
 
@@ -189,7 +189,7 @@ def refresh(
         return None
     month_runs = dict(manifest["months"])
     month_runs.update({m: run for m in months_list})
-    _write_manifest(
+    write_manifest(
         spark,
         state_dir,
         {

@@ -8,7 +8,7 @@ import pytest
 from tallyspark.operators import invoices, reports
 from tallyspark.operators.cleaning import clean_transactions
 from tallyspark.operators.reference_sql import reference_sql
-from tallyspark.plans import jobs, refresh
+from tallyspark.plans import arrivals, jobs, refresh
 from tallyspark.session import job_folder
 from tallyspark.sources import ingest
 from tallyspark.schema import EXTRACTS_SCHEMA
@@ -104,3 +104,20 @@ def test_returns_without_a_code_match_no_sale(spark):
     rows.append(line(invoice_no="C7", stock_code=None, quantity=-1, invoice_date=day + dt.timedelta(hours=40)))
     found = invoices.match_cancellations(clean_transactions(raw_frame(spark, rows), rule_set(spark))).collect()
     assert [row.sale_invoice_no for row in found] == [None, None]
+
+
+def test_profiles_of_earlier_extracts_never_change(spark, odd):
+    lines, extracts = read_invoice_lines(spark, odd), read_extracts(spark, odd)
+    state, order = job_folder(spark, "test_profiles"), arrivals.known_order(lines, extracts)
+    first = arrivals.profile_arrivals(lines, extracts, state, 6, order)
+    assert first == order[:6]
+    before = arrivals.extract_profiles(spark, state).collect()
+    # A run that wrote its profiles but stopped before recording them.
+    assert arrivals.profile_arrivals(lines, extracts, state, 4, order, stop_before_commit=True) == []
+    assert as_multiset(arrivals.extract_profiles(spark, state).collect()) == as_multiset(before)
+    assert arrivals.profile_arrivals(lines, extracts, state, None, order) == order[6:]
+    after = arrivals.extract_profiles(spark, state)
+    assert as_multiset(after.where(after.extract_id.isin(first)).collect()) == as_multiset(before)
+    expected = duck_for(odd).execute(reference_sql("extract_profiles")).fetchall()
+    assert as_multiset(after.collect()) == as_multiset(expected)
+    assert arrivals.profile_arrivals(lines, extracts, state, None, order) == []
