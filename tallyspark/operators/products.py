@@ -138,44 +138,45 @@ def product_monthly_prices(sales: DataFrame) -> DataFrame:
     )
 
 
-def linked_product_codes(kept: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def linked_product_codes(kept: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Stock codes linked through shared descriptions, as connected components.
 
-    The graph is bipartite (code - description).  Labels start as the code
-    itself and the smallest label is propagated code -> description -> code
-    with two grouped aggregations per round until no label changes.  Every
-    round is a pair of partial aggregations, so a description shared by very
-    many codes is pre-aggregated before the shuffle.  Lineage is cut with a
-    checkpoint every few rounds.  The loop runs until labels are stable; the
-    iteration limit only guards against a non-terminating run and raises.
+    Every code points to a smaller linked code, at first to itself.  A round looks up
+    where each code's pointer leads in two steps, passes the smallest of these on to
+    all codes with the same description, and points codes, and what they pointed to,
+    there.  Pointers reach twice as far each time, so the rounds grow with the logarithm
+    of the longest chain.  All steps are grouped with partial sums, so a description of
+    very many codes is no burden, and each round is checkpointed.  ``max_rounds`` only
+    guards against a run that does not end.
     """
     checkpoint_root(kept.sparkSession)
     edges = (
         kept.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
         .select("stock_code", "description")
         .distinct()
-        .checkpoint(eager=True)
+        .checkpoint()
     )
-    labels = edges.select("stock_code").distinct().withColumn("label", F.col("stock_code"))
-    for i in range(max_iterations):
-        desc_label = edges.join(labels, "stock_code").groupBy("description").agg(F.min("label").alias("label"))
-        new_labels = edges.join(desc_label, "description").groupBy("stock_code").agg(F.min("label").alias("label"))
-        if i % 3 == 2:
-            new_labels = new_labels.checkpoint(eager=True)
-        else:
-            new_labels = new_labels.persist()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "stock_code")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+    labels = edges.select("stock_code", F.col("stock_code").alias("label")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        targets = labels.select(F.col("stock_code").alias("label"), F.col("label").alias("target"))
+        ahead = labels.join(targets, "label")
+        least = edges.join(ahead, "stock_code").groupBy("description").agg(F.min("target").alias("target"))
+        near = edges.join(least, "description").groupBy("stock_code").agg(F.min("target").alias("target"))
+        found = labels.join(near, "stock_code")
+        pointed = (
+            found.select("stock_code", "target")
+            .unionAll(found.select("label", "target"))
+            .groupBy("stock_code")
+            .agg(F.min("target").alias("label"))
+            .checkpoint()
         )
-        labels.unpersist()
-        labels = new_labels
-        if changed == 0:
+        before = labels.withColumnRenamed("label", "old")
+        unchanged = pointed.join(before, "stock_code").where("label <> old").isEmpty()
+        labels = pointed
+        if unchanged:
             break
     else:
-        raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+        raise RuntimeError(f"codes were still being linked after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("codes"))
     return (
         labels.join(sizes, "label")

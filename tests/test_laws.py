@@ -115,3 +115,14 @@ def test_every_return_matches_an_earlier_sale_when_one_exists(spark, odd, frame)
     matches = invoices.match_cancellations(clean_rows(frame))
     assert matches.count() == clean_rows(frame).filter("is_return").count()
     assert matches.filter("sale_date > return_date").count() == 0
+
+
+def test_a_long_chain_of_codes_is_linked_in_few_rounds(spark):
+    # Each made-up code shares a description with the next one; names are in mixed order.
+    codes = [f"{number * 389 % 1000:05d}" for number in range(1000)]
+    rows = [(code, f"D{number + step}") for number, code in enumerate(codes) for step in (0, 1)]
+    rows += [("A1", "ALONE"), ("B1", "PAIR"), ("B2", "PAIR")]
+    kept = spark.createDataFrame(rows, "stock_code string, description string")
+    found = products.linked_product_codes(kept, max_rounds=15).collect()
+    assert {(row.component, row.codes) for row in found} == {("00000", 1000), ("B1", 2)}
+    assert len(found) == 1002
