@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.config import DeclineParams, ProductParams
+from tallyspark.config import DeclineParams, ProductParams, ReturnRiskParams
 from tallyspark.functions.numeric import dec_lit, money_sum, pct_of
 from tallyspark.functions.predicates import in_year_two
 from tallyspark.operators import reports
@@ -138,6 +138,44 @@ def product_monthly_prices(sales: DataFrame) -> DataFrame:
     )
 
 
+def return_causes(sales: DataFrame, params: ReturnRiskParams = ReturnRiskParams()) -> DataFrame:
+    """What accounts with high return rates return, and whether others return it too.
+
+    One row per account of ``return_risk`` and product it returned, with its own
+    returns and sales and those of all other accounts.  ``product_fault`` tells whether
+    the others' return rate is above ``min_rate`` as well; NULL if they bought none.
+    ``sales`` is read twice, so pass a written table.
+    """
+    signed = [
+        money_sum(F.when(kind, F.col("revenue")).otherwise(0)).alias(name)
+        for name, kind in (("returned", F.col("is_return")), ("sold", ~F.col("is_return")))
+    ]
+    pairs = sales.groupBy("customer_id", "stock_code").agg(
+        F.max("description").alias("description"), *signed, F.bool_or("is_return").alias("returns_any")
+    )
+    totals = pairs.groupBy(F.col("stock_code").alias("code")).agg(
+        F.sum("returned").alias("all_returned"), F.sum("sold").alias("all_sold")
+    )
+    accounts = reports.return_risk(sales, params).select("customer_id").distinct()
+    others_returns = F.abs(F.col("all_returned") - F.col("returned")).cast(SUM_MONEY_TYPE)
+    others_sales = (F.col("all_sold") - F.col("sold")).cast(SUM_MONEY_TYPE)
+    return (
+        pairs.where("returns_any")
+        .join(accounts, "customer_id", "left_semi")
+        .join(totals, F.col("stock_code").eqNullSafe(F.col("code")))
+        .select(
+            "customer_id",
+            "stock_code",
+            "description",
+            F.abs("returned").cast(SUM_MONEY_TYPE).alias("returns"),
+            F.col("sold").alias("sales"),
+            others_returns.alias("others_returns"),
+            others_sales.alias("others_sales"),
+            F.when(others_sales != 0, others_returns > others_sales * dec_lit(params.min_rate)).alias("product_fault"),
+        )
+    )
+
+
 def linked_product_codes(kept: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Stock codes linked through shared descriptions, as connected components.
 

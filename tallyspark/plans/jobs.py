@@ -442,6 +442,12 @@ def return_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.return_lag_distribution(_sold_and_returned(spark, data_dir))
 
 
+def return_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("customer_id", "branch_group", "stock_code", "description", "invoice_no", "is_return", "revenue")
+    sales = clean_sales_frame(spark, data_dir).select(*columns)
+    return products.return_causes(sinks.write_stage(sales, job_folder(spark, "return_causes")))
+
+
 # ---- learned views ----------------------------------------------------------------------
 
 
