@@ -31,18 +31,23 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id are one document and stay together.
+    """
     groups = group_near_duplicates(docs)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    times = mix_documents(docs).groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0")
+    times = mix_documents(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("times").alias("times")).where("times > 0")
+    # Packed into one column, so that no column of the documents can clash.
+    rows = docs.select(F.struct("*").alias("record"))
     return (
-        docs.join(times, "doc_id")
-        .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
-        .select(docs.columns)
+        rows.join(times, F.col("record.doc_id").eqNullSafe(F.col("id")))
+        .select("record", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("record.*")
     )
 
 
