@@ -218,7 +218,10 @@ def common_codes(norm: DataFrame) -> list[str | None]:
     twice the lines of an even partition.  Only the code column is read.
     """
     partitions = int(norm.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(MIN_COMMON_LINES, 2 * norm.count() // partitions)
+    lines = norm.count()
+    limit = max(MIN_COMMON_LINES, 2 * lines // partitions)
+    if lines <= limit:
+        return []
     counts = norm.groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
     return [row.stock_code for row in counts.where(F.col("lines") > limit).collect()]
 
