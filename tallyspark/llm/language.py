@@ -70,7 +70,7 @@ def trigram_chances(documents: DataFrame, languages: tuple[str, ...] = LANGUAGES
 
 def text_beliefs(pages: list[str | None], chances: np.ndarray) -> np.ndarray:
     """Probability of each language for each page from its text alone."""
-    texts = ["\n".join(text for _, _, text in text_blocks(page or "")) for page in pages]
+    texts = ["\n".join(block.text for block in text_blocks(page or "")) for page in pages]
     beliefs = np.full((len(texts), len(chances)), 1 / len(chances))
     for first, chunk in text_chunks(texts):
         grams, text_of = letter_grams(chunk, ORDER)

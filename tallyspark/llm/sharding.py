@@ -16,6 +16,9 @@ from pyspark.sql import Window as W
 # Bytes of text that one bucket holds on average.
 BUCKET_BYTES = 8 << 20
 
+# Most tasks that shuffle buckets; beyond it a task shuffles several, one after another.
+MAX_TASKS = 10_000
+
 
 def shard_of(key: Column, shards: int, seed: int) -> Column:
     """The shard (from 0) whose hash with ``key`` is highest."""
@@ -46,8 +49,14 @@ def shuffle_into_shards(
     place = records.withColumn("shard", shard_of(F.col("doc_id"), shards, seed)).withColumn(
         "bucket", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed + 1)), F.lit(buckets)).cast("int")
     )
-    shuffled = place.groupBy("shard", "bucket").agg(
-        F.shuffle(F.array_sort(F.collect_list(F.struct("doc_id", "text", "size"))), seed).alias("records")
+    # F.shuffle is a Fisher-Yates shuffle that draws by task.  With a number of tasks that
+    # follows from the documents, and buckets in order, it draws alike in every session.
+    shuffled = (
+        place.repartition(min(shards * buckets, MAX_TASKS), "shard", "bucket")
+        .groupBy("shard", "bucket")
+        .agg(F.array_sort(F.collect_list(F.struct("doc_id", "text", "size"))).alias("records"))
+        .sortWithinPartitions("shard", "bucket")
+        .withColumn("records", F.shuffle("records", seed))
     )
     before = W.partitionBy("shard").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
     starts = (

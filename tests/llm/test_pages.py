@@ -131,6 +131,36 @@ def test_no_part_of_an_article_is_dropped():
     assert main_text(beside, "/body/article") == f"Gardens\n{short}\n{body}"
 
 
+def test_a_host_agrees_on_its_template(spark):
+    # Made-up pages whose containers have no telling names.
+    names = ["one", "two", "three", "four", "five", "six"]
+    page = (
+        "<body><div class='top'>Our site</div><div class='qa'><a href=/>Home of {0}</a> <a href=/a>About</a></div>"
+        "<div class='text'><h1>Story {0}</h1><p>A long story about {0} gardens and the people who keep them.</p>"
+        "<p>They met {0} times.</p></div><div class='qb'><p>I liked {0}</p></div><div class='bottom'>Our rights</div></body>"
+    )
+    rows = [(n, "http://a.example.org/", page.format(name), "", "") for n, name in enumerate(names)]
+    # A page with more comments than article, and one that is built in another way.
+    rows.append((6, "http://a.example.org/", page.format("no").replace("I liked no", "I liked it very much. " * 20), "", ""))
+    rows.append((7, "http://a.example.org/", "<body><div class='bottom'>A story that stands where others have their rights</div></body>", "", ""))
+    story = "Story {0}\nA long story about {0} gardens and the people who keep them.\nThey met {0} times."
+    found = {row.page_id: row.text for row in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert {n: found[n] for n in range(6)} == {n: story.format(name) for n, name in enumerate(names)}
+    assert found[6] == story.format("no")
+    assert found[7] == "A story that stands where others have their rights"
+    assert extract_main_text(spark.createDataFrame(rows, PAGES).limit(0)).count() == 0
+
+
+def test_copies_of_an_article_are_no_template(spark, monkeypatch):
+    monkeypatch.setattr("tallyspark.llm.page_text.PAGES_PER_PART", 3)
+    # Made-up pages of one host with the same article beside other text.
+    page = "<body><div class='note'>Visit {0}</div><div class='text'><p>The one story that all pages tell again</p></div></body>"
+    rows = [(n, "http://a.example.org/", page.format(n), "", "") for n in range(9)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert len(found) == 9
+    assert all("The one story that all pages tell again" in row.text for row in found)
+
+
 def test_a_page_built_unlike_its_host_stays_whole(spark):
     # Made-up pages of one host.
     usual = "<body><div class='post'><p>A story of the usual kind</p></div></body>"
