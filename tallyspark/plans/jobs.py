@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from tallyspark.operators import (
+    accounts,
     approx,
     audit,
     changes,
@@ -31,6 +32,7 @@ from tallyspark.operators import (
     reports,
     rollups,
     sampling,
+    settlement,
 )
 from tallyspark.operators.cleaning import (
     clean_rows,
@@ -448,6 +450,28 @@ def return_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.return_causes(sinks.write_stage(sales, job_folder(spark, "return_causes")))
 
 
+def settle_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = (
+        "customer_id", "stock_code", "invoice_no", "invoice_date", "invoice_month", "quantity", "unit_price", "is_return",
+    )
+    sales = _reporting_sales(spark, data_dir).select(*columns)
+    return settlement.settle_returns(sinks.write_stage(sales, job_folder(spark, "settlement")))
+
+
+def account_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("customer_id", "stock_code", "invoice_month", "quantity", "unit_price", "revenue", "is_return")
+    sales = _reporting_sales(spark, data_dir).select(*columns)
+    return accounts.account_price_levels(sinks.write_stage(sales, job_folder(spark, "price_levels")))
+
+
+def account_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = (
+        "customer_id", "branch_group", "stock_code", "description", "invoice_no", "invoice_date", "is_return", "revenue",
+    )
+    sales = clean_sales_frame(spark, data_dir).select(*columns)
+    return accounts.account_review_lists(sinks.write_stage(sales, job_folder(spark, "account_reviews")))
+
+
 # ---- learned views ----------------------------------------------------------------------
 
 

@@ -23,7 +23,8 @@ QUERIES = [
     "product_monthly_prices", "invoice_totals", "match_cancellations", "load_sales_table",
     "decline_drivers", "sales_change_drivers", "total_market_sales", "account_silences", "account_branch_moves",
     "extract_reconciliation", "month_restatements", "products_bought_together", "return_lag_distribution",
-    "moving_annual_totals", "extract_profiles", "return_causes",
+    "moving_annual_totals", "extract_profiles", "return_causes", "settle_returns", "account_price_levels",
+    "account_review_lists",
 ]
 
 # Reports whose row order is part of their definition.
