@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from tallyspark.llm.urls import url_host
+from tallyspark.operators.joins import broadcast_if_small
 
 # Pages on which a host must use a container to agree on it, and the share of the pages
 # with its most common container.  The share bounds the containers that a host agrees on.
@@ -369,8 +370,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 [part.column(0), part.column(1), pa.array(text, pa.string())], names=["page_id", "url", "text"]
             )
 
-    # At most one host in PAGES_PER_PART pages is large, so this table is small enough to broadcast.
-    large = (
+    # At most one host in PAGES_PER_PART pages is large.
+    large = broadcast_if_small(
         hosted.groupBy("host")
         .agg(F.ceil(F.count("*") / F.lit(PAGES_PER_PART)).cast("int").alias("parts"))
         .where("parts > 1")
@@ -379,11 +380,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = (
         host_templates(hosted)
         .where(F.size("template") > 0)
-        .join(F.broadcast(large), "host", "left")
+        .join(large, "host", "left")
         .select("host", "article", "template", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     )
     return (
-        hosted.join(F.broadcast(large), "host", "left")
+        hosted.join(large, "host", "left")
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), parts).cast("int"))
         .join(templates, ["host", "part"], "left")
         .select("page_id", "url", "html", "article", "template")
