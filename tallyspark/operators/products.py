@@ -253,3 +253,45 @@ def products_bought_together(sales: DataFrame, min_orders: int = 5) -> DataFrame
         .filter(F.col("orders_both") >= min_orders)
         .withColumn("lift", lift)
     )
+
+
+def sibling_product_reach(buyers: DataFrame) -> DataFrame:
+    """Products whose descriptions differ in one word, and how many accounts buy each.
+
+    ``buyers`` has one row per ``stock_code``, its ``description`` and
+    ``customer_id``, and is read several times, so pass a written table.  Each
+    description is keyed by its words with one left out, so siblings meet in a
+    join on equal keys.  The last word names the product and must agree.
+    """
+    words = F.filter(F.split("description", r"\s+"), lambda word: word != "")
+    variants = (
+        buyers.filter(F.col("description").isNotNull())
+        .groupBy("stock_code")
+        .agg(F.max("description").alias("description"), F.count_distinct("customer_id").alias("buyers"))
+        .select("stock_code", "buyers", words.alias("words"))
+        .select("stock_code", "buyers", "words", F.posexplode("words").alias("place", "word"))
+        .filter(F.col("place") < F.size("words") - 1)
+        .select(
+            "stock_code",
+            "buyers",
+            "word",
+            "place",
+            F.transform("words", lambda word, n: F.when(n != F.col("place"), word)).alias("others"),
+        )
+    )
+    first = variants.toDF("code_a", "buyers_a", "word_a", "place", "others")
+    second = variants.toDF("code_b", "buyers_b", "word_b", "place", "others")
+    # Arrays compare nulls as equal, so the left-out word matches itself.
+    pairs = first.join(second, ["place", "others"]).filter("code_a < code_b AND word_a <> word_b")
+    bought_a = buyers.select(F.col("stock_code").alias("code_a"), "customer_id")
+    bought_b = buyers.select(F.col("stock_code").alias("code_b"), "customer_id")
+    both = (
+        pairs.select("code_a", "code_b")
+        .join(bought_a, "code_a")
+        .join(bought_b, ["code_b", "customer_id"])
+        .groupBy("code_a", "code_b")
+        .agg(F.count_distinct("customer_id").alias("buyers_both"))
+    )
+    return pairs.join(both, ["code_a", "code_b"], "left").select(
+        "code_a", "code_b", "word_a", "word_b", "buyers_a", "buyers_b", F.coalesce("buyers_both", F.lit(0)).alias("buyers_both")
+    )

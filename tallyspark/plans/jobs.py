@@ -472,6 +472,12 @@ def account_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_review_lists(sinks.write_stage(sales, job_folder(spark, "account_reviews")))
 
 
+def sibling_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = reports.merchandise_sales(clean_sales_frame(spark, data_dir))
+    buyers = sales.select("stock_code", "description", "customer_id").distinct()
+    return products.sibling_product_reach(sinks.write_stage(buyers, job_folder(spark, "product_buyers")))
+
+
 # ---- learned views ----------------------------------------------------------------------
 
 

@@ -79,7 +79,7 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
-PAIR_TOTALS_SCHEMA = T.StructType(
+PAIR_CHANGES_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("branch_group", T.StringType()),
@@ -124,23 +124,6 @@ def _store(spark: SparkSession, state_dir: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(path)
 
 
-def _latest_batch(spark: SparkSession, path: str, before: int) -> int | None:
-    """The newest ``batch=N`` folder under ``path`` with N < ``before`` (a driver-side listing)."""
-    if not _exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                batches.append(n)
-    return max(batches) if batches else None
-
-
 def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
@@ -241,10 +224,10 @@ class _BatchHandler:
     def _alerts(self, spark: SparkSession, added: DataFrame, batch_id: int) -> None:
         """Alert pairs that first meet the return-risk thresholds in this batch.
 
-        Running totals per (account, branch group) and the invoices already
-        counted as orders are kept as state, so a batch reads state the size
-        of the accounts and invoices plus its own new lines, never the whole
-        line store.  Within the batch, the pair's new lines are summed per
+        Each batch keeps what it changed per (account, branch group) and the
+        invoices that it counted as orders.  So a batch writes only the accounts
+        it touches, and reads what earlier batches changed for these, never the
+        whole line store.  Within the batch, the pair's new lines are summed per
         arrival extract and accumulated in arrival order after the previous
         totals (a window over at most one row per extract); an invoice counts
         as an order from the first extract that delivered one of its sale
@@ -254,12 +237,6 @@ class _BatchHandler:
         p = self.risk
         pair = ["customer_id", "branch_group"]
         order_key = F.struct("arrival_unknown", "arrival_at", "first_extract_id")
-        previous = _latest_batch(spark, os.path.join(self.state_dir, "pair_totals"), batch_id)
-        totals = (
-            _store(spark, self.state_dir, "pair_totals", PAIR_TOTALS_SCHEMA).filter(F.col("batch") == previous)
-            if previous is not None
-            else spark.createDataFrame([], PAIR_TOTALS_SCHEMA)
-        )
         counted = _store(spark, self.state_dir, "pair_invoices", PAIR_INVOICES_SCHEMA).filter(F.col("batch") < batch_id)
         new_invoices = (
             added.filter(~F.col("is_return"))
@@ -291,19 +268,23 @@ class _BatchHandler:
             )
             .withColumn("seq", F.lit(1))
         )
-        base = totals.select(
-            *pair,
-            F.lit(None).cast(steps.schema["k"].dataType).alias("k"),
-            "gross",
-            "ret",
-            F.col("orders").alias("new_orders"),
-            F.lit(0).alias("seq"),
-        )
-        history = base.unionByName(steps)
         touched = steps.select(*pair).distinct()
+        base = (
+            _store(spark, self.state_dir, "pair_changes", PAIR_CHANGES_SCHEMA)
+            .filter(F.col("batch") < batch_id)
+            .join(touched, pair, "left_semi")
+            .groupBy(*pair)
+            .agg(
+                money_sum("gross").alias("gross"),
+                money_sum("ret").alias("ret"),
+                F.sum("orders").cast("bigint").alias("new_orders"),
+            )
+            .withColumn("k", F.lit(None).cast(steps.schema["k"].dataType))
+            .withColumn("seq", F.lit(0))
+        )
         w = Window.partitionBy(*pair).orderBy("seq", "k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         zero = F.lit(0).cast("decimal(28,2)")
-        cum = history.join(touched, pair, "left_semi").select(
+        cum = base.unionByName(steps).select(
             *pair,
             "k",
             "seq",
@@ -330,14 +311,14 @@ class _BatchHandler:
             )
         )
         _overwrite_partitions(alerts, os.path.join(self.state_dir, "alerts"), "batch")
-        new_totals = history.groupBy(*pair).agg(
+        changes = steps.groupBy(*pair).agg(
             money_sum("gross").alias("gross"),
             money_sum("ret").alias("ret"),
             F.sum("new_orders").cast("bigint").alias("orders"),
         )
         _overwrite_partitions(
-            new_totals.withColumn("batch", F.lit(batch_id).cast("bigint")),
-            os.path.join(self.state_dir, "pair_totals"),
+            changes.withColumn("batch", F.lit(batch_id).cast("bigint")),
+            os.path.join(self.state_dir, "pair_changes"),
             "batch",
         )
         _overwrite_partitions(

@@ -24,7 +24,7 @@ QUERIES = [
     "decline_drivers", "sales_change_drivers", "total_market_sales", "account_silences", "account_branch_moves",
     "extract_reconciliation", "month_restatements", "products_bought_together", "return_lag_distribution",
     "moving_annual_totals", "extract_profiles", "return_causes", "settle_returns", "account_price_levels",
-    "account_review_lists",
+    "account_review_lists", "sibling_product_reach",
 ]
 
 # Reports whose row order is part of their definition.
