@@ -3,9 +3,9 @@
 Rules for hosts and paths come first.  For other pages, names that are run
 together are split into words by the likeliest way to write them (Viterbi over
 word counts of the pages' own texts), and a naive Bayes model over the words of
-host and path decides.  It learns from the pages' own addresses: hosts with a
-word known to be unwanted count as blocked, all others as allowed, so words that
-come along with unwanted ones count against a page too.
+host and path decides.  It learns from the pages' own addresses: hosts and paths
+with a word known to be unwanted count as blocked, all others as allowed, so words
+that come along with unwanted ones count against a page too.
 """
 
 from __future__ import annotations
@@ -131,24 +131,34 @@ def judge_addresses(
     hosts = located.select("host").distinct().withColumn(
         "name", F.explode_outer(_names(F.regexp_replace("host", r"\.[^.]*$", "")))
     )
-    split = name_words(hosts.select("name").where("name is not null").distinct(), counts)
+    paths = located.select("path").distinct().withColumn("name", F.explode(_names(F.col("path"))))
+    names = hosts.select("name").where("name is not null").unionAll(paths.select("name")).distinct()
+    split = stored(name_words(names, counts))
     host_words = stored(
         hosts.join(split, "name", "left")
         .groupBy("host")
         .agg(F.flatten(F.collect_list("words")).alias("words"))
         .withColumn("blocked", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))))
     )
-    paths = located.select("path").distinct().select("path", F.explode(_names(F.col("path"))).alias("word"))
+    path_words = stored(
+        paths.join(split, "name")
+        .groupBy("path")
+        .agg(F.flatten(F.collect_list("words")).alias("words"))
+        .withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))))
+        .select("path", "unwanted", F.explode("words").alias("word"))
+    )
+    classes = (F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
+    # A path counts once for each host that has it, and as blocked if it has an unwanted word itself.
+    bad_paths = F.col("bad") + F.when(F.col("unwanted"), F.col("good")).otherwise(0)
+    good_paths = F.when(F.col("unwanted"), 0).otherwise(F.col("good"))
+    of_paths = located.select("host", "path").distinct().join(host_words, "host").groupBy("path").agg(*classes)
     seen = (
         host_words.select(F.explode("words").alias("word"), "blocked")
-        .unionAll(
-            located.select("host", "path")
-            .distinct()
-            .join(host_words, "host")
-            .select(F.explode(_names(F.col("path"))).alias("word"), "blocked")
-        )
         .groupBy("word")
-        .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"))
+        .agg(*classes)
+        .unionAll(path_words.join(of_paths, "path").select("word", bad_paths, good_paths))
+        .groupBy("word")
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     )
     totals = seen.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
     bad, good = (math.log((totals[n] or 0) + SMOOTHING * (totals[2] + 1)) for n in (0, 1))
@@ -162,7 +172,7 @@ def judge_addresses(
         .groupBy("host")
         .agg(F.sum("weight").alias("host_score"))
     )
-    path_scores = paths.join(weights, "word").groupBy("path").agg(F.sum("weight").alias("path_score"))
+    path_scores = path_words.join(weights, "word").groupBy("path").agg(F.sum("weight").alias("path_score"))
     shares = host_words.agg(F.count_if("blocked"), F.count_if(~F.col("blocked"))).first()
     prior = math.log(((shares[0] or 0) + 1) / ((shares[1] or 0) + 1))
     score = reduce(
