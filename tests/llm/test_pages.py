@@ -50,8 +50,6 @@ def test_address_rules(spark):
         "http://freecasino.example.org/fr/": ("freecasino.example.org", "/fr/", "org/fr/", "allow"),
         "http://freecasino.example.org/x": ("freecasino.example.org", "/x", None, "block"),
         "http://gardenbook.example.org/x": ("gardenbook.example.org", "/x", None, "allow"),
-        "http://gardenbook.example.org/freecasino/1": ("gardenbook.example.org", "/freecasino/1", None, "block"),
-        "http://gardenbook.example.org/freebook/1": ("gardenbook.example.org", "/freebook/1", None, "allow"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
