@@ -30,11 +30,16 @@ def sort_number(df: DataFrame, column: str) -> Column:
     return value.cast("double")
 
 
-def _range_of(number: Column, ends: list[float]) -> Column:
-    """How many of ``ends`` a number has reached; 0 for NULL."""
+def _by_range(number: Column, ends: list[float], values: list[int]) -> Column:
+    """The value for the range of a number, found by halving; the first one for NULL.
+
+    A number that has reached n of the sorted ``ends`` takes ``values[n]``.
+    """
     if not ends:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= number))
+        return F.lit(values[0]).cast("long")
+    half = len(ends) // 2
+    above = _by_range(number, ends[half + 1 :], values[half + 1 :])
+    return F.when(number >= ends[half], above).otherwise(_by_range(number, ends[:half], values[: half + 1]))
 
 
 def curve_position(df: DataFrame, columns: Sequence[str], bits: int = RANGE_BITS) -> Column:
@@ -49,10 +54,11 @@ def curve_position(df: DataFrame, columns: Sequence[str], bits: int = RANGE_BITS
     position = F.lit(0).cast("long")
     # The first column is cut in two first.
     for place, (number, own) in enumerate(reversed(list(zip(numbers, ends, strict=True)))):
-        cell = _range_of(number, sorted(set(own or ())))
-        for bit in range(bits):
-            own_bit = F.shiftright(cell, bit).bitwiseAND(1).cast("long")
-            position = position + F.shiftleft(own_bit, bit * len(columns) + place)
+        own = sorted(set(own or ()))
+        spread = [
+            sum((cell >> bit & 1) << (bit * len(columns) + place) for bit in range(bits)) for cell in range(len(own) + 1)
+        ]
+        position = position + _by_range(number, own, spread)
     return position
 
 

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.sources.layout import for_lookups, sort_number
+from tallyspark.sources.layout import curve_position, for_lookups, sort_number
 
 LOOKUPS = ["customer_id", "stock_code", "invoice_date"]
 
@@ -51,3 +51,14 @@ def test_sort_numbers_keep_the_order_of_texts(spark):
     frame = spark.createDataFrame([(text,) for text in texts], "stock_code string")
     ordered = frame.orderBy(sort_number(frame, "stock_code")).collect()
     assert [row.stock_code for row in ordered] == texts
+
+
+def test_positions_interleave_the_ranges_without_a_loop_for_each_row(spark):
+    frame = spark.range(64).select(F.when(F.col("id") > 0, F.col("id")).alias("a"), (63 - F.col("id")).alias("b"))
+    placed = frame.withColumn("at", curve_position(frame, ["a", "b"], bits=2))
+    assert "lambda" not in placed._jdf.queryExecution().toString()
+    rows = placed.collect()
+    ends = {name: frame.agg(F.percentile_approx(name, [0.25, 0.5, 0.75])).first()[0] for name in ("a", "b")}
+    for row in rows:
+        a, b = (sum(end <= (row[name] or 0) for end in ends[name]) for name in ("a", "b"))
+        assert row["at"] == (a & 1) << 1 | (a >> 1) << 3 | (b & 1) | (b >> 1) << 2
