@@ -6,7 +6,7 @@ micro-batch:
 
 1. normalises the batch's lines and keeps, per distinct line, its earliest
    arrival (the extract delivered first; unknown extracts count as last);
-2. drops lines already seen in earlier batches (an anti-join against the
+2. drops lines already seen in earlier batches (grouped with those of the
    line store, pruned to the months the batch touches) -- no line is ever
    dropped for being late, whatever its invoice date;
 3. appends the new lines, with their cleaning decision and derived values,
@@ -175,17 +175,23 @@ class _BatchHandler:
             F.col("exported_at").alias("at"),
             F.col("extract_id").alias("id"),
         )
-        lines = arrivals.groupBy(*SOURCE_COLUMNS).agg(F.min(arrival).alias("first")).withColumn(
-            "invoice_month", F.date_format("invoice_date", "yyyy-MM")
+        month = F.date_format("invoice_date", "yyyy-MM").alias("invoice_month")
+        # Reads the dates alone; the lines are grouped once, when they are written.
+        months = months_in(batch.select(month))
+        seen = _store(spark, self.state_dir, "lines", LINE_STORE_SCHEMA).filter(
+            (F.col("batch") < batch_id) & in_months(months)
         )
-        months = months_in(lines)
-        seen = (
-            _store(spark, self.state_dir, "lines", LINE_STORE_SCHEMA)
-            .filter((F.col("batch") < batch_id) & in_months(months))
-            .select(*SOURCE_COLUMNS, "invoice_month")
+        # Old and new lines are grouped together, so that each is shuffled once.
+        arrived = arrivals.select(*SOURCE_COLUMNS, arrival.alias("arrival"), F.lit(False).alias("seen"))
+        arrival_type = arrived.schema["arrival"].dataType
+        before = seen.select(*SOURCE_COLUMNS, F.lit(None).cast(arrival_type).alias("arrival"), F.lit(True).alias("seen"))
+        fresh = (
+            arrived.unionByName(before)
+            .groupBy(*SOURCE_COLUMNS)
+            .agg(F.min("arrival").alias("first"), F.bool_or("seen").alias("seen"))
+            .where(~F.col("seen"))
+            .select(*SOURCE_COLUMNS, "first", month)
         )
-        keys = SOURCE_COLUMNS + ["invoice_month"]
-        fresh = lines.join(seen, [lines[c].eqNullSafe(seen[c]) for c in keys], "left_anti")
         tagged = tag_removals(fresh, self.rules)
         kept = F.col("rule").isNull()
         price = F.when(kept, to_price("unit_price")).cast(PRICE_TYPE)
