@@ -76,31 +76,23 @@ def removed_lines(frame: DataFrame) -> DataFrame:
     (``cleaning.tagged_lines`` or a ``cleaning_frame``).
 
     A line with k copies yields k - 1 'duplicate' rows and, when its kept copy
-    fails a later rule, one row for that rule.  Copies are expanded in chunks
-    that are hash-spread over tasks before expansion, so a heavily repeated
-    line does not land in one task.
+    fails a later rule, one row for that rule.  Both come from one pass over ``frame``.
+    Copies are expanded in chunks that are hash-spread over tasks before expansion,
+    so a heavily repeated line does not land in one task.
     """
-    dupes = frame.filter(F.col("copies") > 1).select(
-        *SOURCE_COLUMNS, (F.col("copies") - 1).alias("surplus")
+    removals = F.array(
+        F.struct(F.lit("duplicate").alias("rule"), (F.col("copies") - 1).alias("n")),
+        F.struct(F.col("rule"), F.when(F.col("rule").isNotNull(), 1).otherwise(0).cast("bigint").alias("n")),
     )
-    chunk_index = F.explode(F.sequence(F.lit(0), F.floor((F.col("surplus") - 1) / QUARANTINE_CHUNK).cast("int")))
-    chunks = dupes.select(*SOURCE_COLUMNS, "surplus", chunk_index.alias("chunk"))
-    chunk_size = F.least(
-        F.lit(QUARANTINE_CHUNK).cast("bigint"), F.col("surplus") - F.col("chunk") * QUARANTINE_CHUNK
-    ).cast("int")
-    chunks = chunks.withColumn("size", chunk_size)
-    # Split only when a line has more than one chunk of copies; otherwise
-    # expand in place without a shuffle.
-    small = chunks.filter(F.col("surplus") <= QUARANTINE_CHUNK)
-    large = chunks.filter(F.col("surplus") > QUARANTINE_CHUNK).repartition(
-        F.xxhash64(*SOURCE_COLUMNS, F.col("chunk"))
-    )
-    duplicate_rows = small.unionByName(large).select(
-        *SOURCE_COLUMNS,
-        F.explode(F.array_repeat(F.lit("duplicate"), F.col("size"))).alias("rule"),
+    counted = frame.select(*SOURCE_COLUMNS, F.inline(F.filter(removals, lambda one: one["n"] > 0)))
+    last = F.floor((F.col("n") - 1) / QUARANTINE_CHUNK).cast("int")
+    chunks = counted.select("*", F.explode(F.sequence(F.lit(0), last)).alias("chunk"))
+    size = F.least(F.lit(QUARANTINE_CHUNK).cast("bigint"), F.col("n") - F.col("chunk") * QUARANTINE_CHUNK).cast("int")
+    return (
+        chunks.withColumn("size", size)
+        .repartition(F.xxhash64(*SOURCE_COLUMNS, "rule", "chunk"))
+        .select(*SOURCE_COLUMNS, F.explode(F.array_repeat("rule", F.col("size"))).alias("rule"))
     )
-    rule_rows = frame.filter(F.col("rule").isNotNull()).select(*SOURCE_COLUMNS, "rule")
-    return duplicate_rows.unionByName(rule_rows)
 
 
 def rule_overlap(raw: DataFrame, rules: RuleSet) -> DataFrame:

@@ -47,8 +47,14 @@ def match_cancellations(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     # One row per sale invoice, code and time of its lines, with the units that
     # the invoice had sold by then.
     so_far = Window.partitionBy(*key, "invoice_no").orderBy("invoice_date")
+    # Most products that an account buys never come back; their sales go no further.
+    returned = sales.filter(F.col("is_return")).select(*key).distinct()
     entries = (
         sales.filter(~F.col("is_return"))
+        .select(*key, "invoice_no", "invoice_date", "quantity")
+        .join(returned, key, "left_semi")
+        # By invoice, as one account and code may have a large part of the rows.
+        .repartition(*key, "invoice_no")
         .groupBy(*key, "invoice_no", "invoice_date")
         .agg(F.sum("quantity").alias("units"))
         .withColumn("sold_quantity", F.sum("units").over(so_far).cast("bigint"))

@@ -4,11 +4,11 @@ from collections import Counter
 
 import pytest
 
-from tallyspark.operators import cleaning
+from tallyspark.operators import audit, cleaning, invoices
 from tallyspark.plans import jobs
 from tallyspark.sources.tables import read_invoice_lines
 
-from helpers import as_multiset, data_folder
+from helpers import as_multiset, data_folder, line, raw_frame, rules
 
 
 def executed_plan(df) -> str:
@@ -89,3 +89,20 @@ def test_common_codes_are_spread_over_tasks(spark, small, monkeypatch):
     assert set(common) == {code for code, lines in counts.items() if lines > limit}
     assert as_multiset(sales.collect()) == expected
     assert "Union" in executed_plan(sales)
+
+
+def test_removed_lines_come_from_one_pass_over_the_lines(spark):
+    raw = raw_frame(spark, [line()] * 3 + [line(customer_id=None)] * 2 + [line(stock_code="10002")])
+    removed = audit.removed_lines(cleaning.tagged_lines(raw, rules(spark)))
+    assert removed._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+    assert Counter(row.rule for row in removed.collect()) == {"duplicate": 3, "no_customer": 1}
+
+
+def test_returns_are_matched_among_products_that_came_back(spark):
+    rows = [line(invoice_no=f"5{n:05d}", stock_code=f"2{n % 50:04d}", quantity=n) for n in range(500)]
+    rows.append(line(invoice_no="C600001", stock_code="20007", quantity=-1))
+    sales = cleaning.clean_transactions(raw_frame(spark, rows), rules(spark), standardize=False)
+    matched = invoices.match_cancellations(sales)
+    [found] = matched.collect()
+    assert (found.return_invoice_no, found.sale_invoice_no, found.sold_quantity) == ("C600001", "500457", 457)
+    assert "Join LeftSemi" in matched._jdf.queryExecution().optimizedPlan().toString()
