@@ -14,14 +14,14 @@ Steps, in order:
 Steps 2-5 are computed as one aggregation: the normalised rows are grouped by
 all eight columns with a copy count, and each distinct row is tagged with the
 first rule that removes it.  The kept rows, the audit counts and the
-quarantine of removed rows all come from that one grouped frame, and the
-grouping is a partial (map-side) aggregation, so a line repeated millions of
-times collapses before the shuffle.
+quarantine of removed rows all come from that one grouped frame.  Lines are dealt
+to as many tasks as the table needs before they are grouped, so what a task holds
+does not grow with the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import line_revenue, to_price
@@ -37,6 +37,9 @@ RULE_ORDER = ("duplicate", "no_customer", "non_product", "bad_price")
 # One task sorts the lines of a stock code with up to so many of them.
 MIN_COMMON_LINES = 1_000_000
 
+# Lines that a task groups at once, about half a kilobyte each.
+LINES_PER_TASK = 1_000_000
+
 
 def normalize_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stripped text columns; code and description upper-cased; NaN price as NULL."""
@@ -54,9 +57,36 @@ def normalize_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def tasks_for(lines: int, spark: SparkSession) -> int:
+    """The session's shuffle partitions, or more if ``lines`` would overfill them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-lines // LINES_PER_TASK))
+
+
+def deal_lines(df: DataFrame, *keys: str, lines: int | None = None) -> DataFrame:
+    """Rows with equal ``keys`` in one task, about ``LINES_PER_TASK`` rows in each at most.
+
+    ``lines`` is the number of rows, if the caller knows it.
+    """
+    spark = df.sparkSession
+    tasks = tasks_for(df.count() if lines is None else lines, spark)
+    # Without a number, Spark may merge the partitions of a small table.
+    grown = tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if grown else df.repartition(*keys)
+
+
+def deal_copies(df: DataFrame) -> DataFrame:
+    """Rows dealt so that all copies of a line meet in one task."""
+    # Not by price: Spark groups 0.0 with -0.0, but deals them apart.
+    return deal_lines(df, *(column for column in SOURCE_COLUMNS if column != "unit_price"))
+
+
+def _grouped(dealt: DataFrame) -> DataFrame:
+    return dealt.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def line_groups(norm: DataFrame) -> DataFrame:
     """One row per distinct normalised line with its number of ``copies``."""
-    return norm.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return _grouped(deal_copies(norm))
 
 
 def tag_removals(groups: DataFrame, rules: RuleSet) -> DataFrame:
@@ -79,13 +109,13 @@ def kept_lines(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("rule").isNull()).select(*SOURCE_COLUMNS)
 
 
-def _surviving(norm: DataFrame, rules: RuleSet) -> DataFrame:
-    return kept_lines(tag_removals(line_groups(norm), rules))
+def _surviving(groups: DataFrame, rules: RuleSet) -> DataFrame:
+    return kept_lines(tag_removals(groups, rules))
 
 
 def surviving_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Normalised, de-duplicated rows that pass the removal rules."""
-    return _surviving(normalize_lines(raw), rules)
+    return _surviving(line_groups(normalize_lines(raw)), rules)
 
 
 def description_votes(kept: DataFrame) -> DataFrame:
@@ -211,15 +241,14 @@ def clean_rows(frame: DataFrame) -> DataFrame:
     )
 
 
-def common_codes(norm: DataFrame) -> list[str | None]:
+def common_codes(norm: DataFrame, lines: int | None = None) -> list[str | None]:
     """Stock codes with too many lines for one task, at most one for every two partitions.
 
     A code is common when it has more than ``MIN_COMMON_LINES`` lines and more than
-    twice the lines of an even partition.  Only the code column is read.
+    twice the ``lines`` of an even partition.  Only the code column is read.
     """
-    partitions = int(norm.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = norm.count()
-    limit = max(MIN_COMMON_LINES, 2 * lines // partitions)
+    lines = norm.count() if lines is None else lines
+    limit = max(MIN_COMMON_LINES, 2 * lines // tasks_for(lines, norm.sparkSession))
     if lines <= limit:
         return []
     counts = norm.groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
@@ -240,14 +269,15 @@ def clean_transactions(raw: DataFrame, rules: RuleSet, standardize: bool = True)
     if not standardize:
         return enrich(surviving_lines(raw, rules), rules)
     norm = normalize_lines(raw)
-    common = common_codes(norm)
+    lines = norm.count()
+    common = common_codes(norm, lines)
     code = F.col("stock_code")
     is_common = F.coalesce(code.isin([c for c in common if c is not None]), F.lit(None in common))
     dealt = norm.where(~is_common) if common else norm
-    kept = _surviving(dealt.repartition("stock_code"), rules)
+    kept = _surviving(_grouped(deal_lines(dealt, "stock_code", lines=lines)), rules)
     canonical = F.mode("description", True).over(Window.partitionBy("stock_code"))
     kept = kept.withColumn("description", F.when(code.isNull(), F.col("description")).otherwise(canonical))
     if common:
-        spread = _surviving(norm.where(is_common), rules)
+        spread = _surviving(line_groups(norm.where(is_common)), rules)
         kept = kept.unionByName(standardize_descriptions(spread, description_stats(spread)))
     return enrich(kept, rules)

@@ -106,3 +106,13 @@ def test_returns_are_matched_among_products_that_came_back(spark):
     [found] = matched.collect()
     assert (found.return_invoice_no, found.sale_invoice_no, found.sold_quantity) == ("C600001", "500457", 457)
     assert "Join LeftSemi" in matched._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("standardize", [True, False])
+def test_larger_tables_are_cleaned_by_more_tasks(spark, small, monkeypatch, standardize):
+    expected = as_multiset(jobs.clean_sales_frame(spark, small, standardize).collect())
+    lines = read_invoice_lines(spark, small).count()
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", lines // 20)
+    sales = jobs.clean_sales_frame(spark, small, standardize)
+    assert sales.rdd.getNumPartitions() >= 20
+    assert as_multiset(sales.collect()) == expected
