@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tallyspark.config import MERCHANDISE_CODE_PATTERN, RETURN_PREFIX
 from tallyspark.functions.numeric import round_ratio
 from tallyspark.functions.text import strip_edges
+from tallyspark.operators.cleaning import deal_copies
+from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import SHARE_TYPE, SOURCE_COLUMNS
 
@@ -143,11 +145,13 @@ def cross_extract_duplicates(raw: DataFrame, extracts: DataFrame) -> DataFrame:
 
     Lines are first collapsed per (line, extract); a line then has at most one
     row per extract, so the window over a line's extracts is bounded by the
-    number of extracts however often the line repeats.
+    number of extracts however often the line repeats.  Lines are dealt once for
+    both, to as many tasks as the table needs.
     """
     ex = extracts.select("extract_id", "sheet_name", "exported_at")
     per_line = (
-        raw.join(ex, "extract_id", "inner")
+        deal_copies(raw)
+        .join(broadcast_if_small(ex), "extract_id", "inner")
         .groupBy(*SOURCE_COLUMNS, "extract_id", "sheet_name", "exported_at")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -116,3 +116,9 @@ def test_larger_tables_are_cleaned_by_more_tasks(spark, small, monkeypatch, stan
     sales = jobs.clean_sales_frame(spark, small, standardize)
     assert sales.rdd.getNumPartitions() >= 20
     assert as_multiset(sales.collect()) == expected
+
+
+def test_copies_across_extracts_are_found_with_one_shuffle_of_the_lines(spark, small):
+    plan = executed_plan(jobs.cross_extract_duplicates(spark, small)).split("Initial Plan")[0]
+    by_line = [part for part in plan.splitlines() if "Exchange hashpartitioning(" in part and "invoice_no" in part]
+    assert len(by_line) == 1
