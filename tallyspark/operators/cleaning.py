@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.numeric import line_revenue, to_price
 from tallyspark.functions.predicates import is_return_invoice
 from tallyspark.functions.text import normalize_code, strip_edges
+from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
 
@@ -207,8 +208,12 @@ def cleaning_frame(raw: DataFrame, rules: RuleSet) -> DataFrame:
     return cleaning_frame_from_tagged(tagged_lines(raw, rules), rules)
 
 
-def cleaning_frame_from_tagged(tagged: DataFrame, rules: RuleSet) -> DataFrame:
-    """``cleaning_frame`` from already tagged distinct lines (e.g. a written stage)."""
+def cleaning_frame_from_tagged(tagged: DataFrame, rules: RuleSet, written: bool = False) -> DataFrame:
+    """``cleaning_frame`` from already tagged distinct lines.
+
+    If they are ``written``, the codes are counted first, and unless there are very many,
+    their descriptions go to the lines instead of the lines through another shuffle.
+    """
     # The kept-line filter also mentions ``copies``, an aggregate result, so
     # Catalyst keeps it above the de-duplication: both uses of ``tagged`` then
     # share one de-duplication exchange instead of computing it twice.
@@ -219,6 +224,8 @@ def cleaning_frame_from_tagged(tagged: DataFrame, rules: RuleSet) -> DataFrame:
         F.col("canonical"),
         F.col("descriptions"),
     )
+    if written:
+        lookup = broadcast_if_small(lookup)
     joined = tagged.join(lookup, tagged["stock_code"].eqNullSafe(lookup["_canon_code"]), "left").drop("_canon_code")
     kept = F.col("rule").isNull()
     new_description = F.when(F.col("stock_code").isNull(), F.col("description")).otherwise(F.col("canonical"))

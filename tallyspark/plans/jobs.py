@@ -38,6 +38,7 @@ from tallyspark.operators.cleaning import (
     clean_rows,
     clean_transactions,
     cleaning_frame,
+    cleaning_frame_from_tagged,
     surviving_lines,
     tagged_lines,
 )
@@ -76,17 +77,18 @@ def _reporting_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean sales table and publish it with its audit.
 
-    What cleaning decides about each distinct line is written once; from that the job
-    writes the sales table as Parquet partitioned by month, the same rows as CSV and
-    the one-row audit of the run.  Returns the written sales table.
+    The distinct lines are written once, each with the rule that removes it; from these
+    the job writes the sales table as Parquet partitioned by month, the same rows as
+    compressed CSV and the one-row audit of the run.  Returns the written sales table.
     """
     out = job_folder(spark, "clean_sales")
-    frame = cleaning_frame(read_invoice_lines(spark, data_dir), rules_for(spark, data_dir))
-    frame = sinks.write_stage(frame, os.path.join(out, "lines"))
+    rules = rules_for(spark, data_dir)
+    tagged = sinks.write_stage(tagged_lines(read_invoice_lines(spark, data_dir), rules), os.path.join(out, "lines"))
+    frame = cleaning_frame_from_tagged(tagged, rules, written=True)
     sales = sinks.write_stage(
         clean_rows(frame), os.path.join(out, "sales"), partition_by=["invoice_month"], cluster_by=["customer_id", "invoice_date"]
     )
-    sinks.export_csv(sales, os.path.join(out, "sales_csv"))
+    sinks.export_csv(sales, os.path.join(out, "sales_csv"), compression="gzip")
     sinks.write_stage(audit.cleaning_audit(frame), os.path.join(out, "audit"))
     return sales.select(*CLEAN_COLUMNS)
 

@@ -81,18 +81,18 @@ def write_stage(
     return back.select(*df.columns)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def export_csv(df: DataFrame, path: str, single_file: bool = False, compression: str = "none") -> str:
     """Write ``df`` as CSV with a header; returns the folder written.
 
     NULL is an empty field and empty text a quoted one.  Part files in name order keep
     the frame's order.  With ``single_file`` one task writes them all; use it for
-    reports whose size is bounded.
+    reports whose size is bounded.  ``compression`` (such as "gzip") suits whole tables.
     """
     if single_file:
         # Ids grow in the order of the frame, so the one task can restore it.
         numbered = df.withColumn("_at", F.monotonically_increasing_id())
         df = numbered.repartition(1).sortWithinPartitions("_at").drop("_at")
-    df.write.mode("overwrite").options(**CSV_OPTIONS | {"nullValue": ""}).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS | {"nullValue": ""}).csv(path, compression=compression)
     return path
 
 

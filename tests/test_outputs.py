@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators import sampling
+from tallyspark.operators import cleaning, sampling
 from tallyspark.plans import jobs
 from tallyspark.schema import SOURCE_COLUMNS
 from tallyspark.session import job_folder
@@ -180,3 +180,24 @@ def test_figures_of_the_published_table_equal_the_reports(spark, data_root):
             for measure in set(row.asDict()) - set(key):
                 assert figures[name, at, measure] == row[measure]
     assert figures["baseline_metrics", (), "total_lines"] == jobs.baseline_metrics(spark, folder).first()["total_lines"]
+
+
+def test_sales_are_written_with_one_shuffle_for_cleaning_and_as_compressed_csv(spark, data_root, tmp_path):
+    folder = data_folder(data_root, "sf0.001")
+    rules = jobs.rules_for(spark, folder)
+    tagged = sinks.write_stage(cleaning.tagged_lines(read_invoice_lines(spark, folder), rules), str(tmp_path / "lines"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        frame = cleaning.cleaning_frame_from_tagged(tagged, rules, written=True)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    sales = jobs.clean_sales(spark, folder)
+    written = os.path.dirname(os.path.dirname(sales.inputFiles()[0])).removesuffix("/sales")
+    files = sinks.csv_part_files(spark, f"{written}/sales_csv")
+    assert files and all(file.endswith(".csv.gz") for file in files)
+    back = sinks.read_csv(spark, f"{written}/sales_csv", sales.schema)
+    assert as_multiset(back.collect()) == as_multiset(sales.collect())
