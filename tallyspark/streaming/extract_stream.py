@@ -35,12 +35,11 @@ from tallyspark.functions.months import in_months, months_in
 from tallyspark.functions.numeric import dec_lit, line_revenue, money_sum, to_price
 from tallyspark.functions.predicates import is_return_invoice
 from tallyspark.operators import reports
-from tallyspark.operators.cleaning import normalize_lines, tag_removals
+from tallyspark.operators.cleaning import deal_copies, normalize_lines, tag_removals
 from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import LINE_MONEY_TYPE, PRICE_TYPE, RAW_SCHEMA, SOURCE_COLUMNS
 from tallyspark.sources.ingest import _exists
-from tallyspark.sources.sinks import hashed_layout
 
 LINE_STORE_SCHEMA = T.StructType(
     [f for f in RAW_SCHEMA.fields if f.name in SOURCE_COLUMNS]
@@ -146,7 +145,7 @@ class _BatchHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_lines = hashed_layout(self._new_lines(batch, batch_id), ["invoice_month"], ["customer_id", "invoice_no"])
+        new_lines = self._new_lines(batch, batch_id)
         _overwrite_partitions(new_lines, os.path.join(self.state_dir, "lines"), "batch", "invoice_month")
         store = _store(spark, self.state_dir, "lines", LINE_STORE_SCHEMA).filter(F.col("batch") <= batch_id)
         added = store.filter((F.col("batch") == batch_id) & F.col("kept"))
@@ -181,12 +180,13 @@ class _BatchHandler:
         seen = _store(spark, self.state_dir, "lines", LINE_STORE_SCHEMA).filter(
             (F.col("batch") < batch_id) & in_months(months)
         )
-        # Old and new lines are grouped together, so that each is shuffled once.
+        # Old and new lines are dealt and grouped together, so that each is shuffled once,
+        # and written by the task that groups it.
         arrived = arrivals.select(*SOURCE_COLUMNS, arrival.alias("arrival"), F.lit(False).alias("seen"))
         arrival_type = arrived.schema["arrival"].dataType
         before = seen.select(*SOURCE_COLUMNS, F.lit(None).cast(arrival_type).alias("arrival"), F.lit(True).alias("seen"))
         fresh = (
-            arrived.unionByName(before)
+            deal_copies(arrived.unionByName(before))
             .groupBy(*SOURCE_COLUMNS)
             .agg(F.min("arrival").alias("first"), F.bool_or("seen").alias("seen"))
             .where(~F.col("seen"))
