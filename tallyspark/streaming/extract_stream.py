@@ -127,6 +127,15 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def on_days_of(added: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines`` of all days that ``added`` ones fall on.
+
+    The days are bounded by the calendar, so they go to the lines, which are not shuffled.
+    """
+    days = F.broadcast(added.select(F.col("sale_date").alias("day")).distinct())
+    return lines.join(days, lines["sale_date"].eqNullSafe(days["day"]), "left_semi")
+
+
 class _BatchHandler:
     """The per-batch work of ``run_extract_stream``."""
 
@@ -157,9 +166,7 @@ class _BatchHandler:
             trend = self._trend(kept.filter(in_months(months)))
             _overwrite_partitions(trend, os.path.join(self.state_dir, "trend"), "invoice_month")
         if "daily" in self.outputs:
-            days = added.select(F.col("sale_date").alias("day")).distinct()
-            same_day = kept["sale_date"].eqNullSafe(days["day"])
-            daily = self._daily(kept.filter(in_months(months)).join(days, same_day, "left_semi"))
+            daily = self._daily(on_days_of(added, kept.filter(in_months(months))))
             _overwrite_partitions(daily, os.path.join(self.state_dir, "daily"), "sale_date")
         if "alerts" in self.outputs:
             self._alerts(spark, added, batch_id)
