sibling_product_reach: common buyers are counted per product family

Symptom: ten times the lines took fourteen times the CPU and eighteen times the shuffle.
Evidence: every pair of siblings carried all buyers of its first product into a join: 51 million rows, of which 2.4 million matched. Over 0.63 and 6.26 million lines, CPU seconds were 8 and 112, and MB shuffled 34 and 620; 14 MB spilled.
Fix: products that differ in one word form a family, and buyers are joined with each other within a family and account, so only products that an account really bought together make rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2379 -> 1385 s, shuffle 6.84 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.71 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 12838 -> 8205 s, shuffle 41.91 -> 20.99 GB, spill 16.28 -> 0.00 GB, read 10.99 -> 10.22 GB, longest task 120 -> 33 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 2217 -> 1378 s, shuffle 6.18 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.70 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 1107 -> 1107 MB.

@@ -259,12 +259,17 @@ def sibling_product_reach(buyers: DataFrame) -> DataFrame:
     """Products whose descriptions differ in one word, and how many accounts buy each.
 
     ``buyers`` has one row per ``stock_code``, its ``description`` and
-    ``customer_id``, and is read several times, so pass a written table.  Each
-    description is keyed by its words with one left out, so siblings meet in a
-    join on equal keys.  The last word names the product and must agree.
+    ``customer_id``, and is read several times, so pass a written table.  Products
+    whose words agree but for the one at a ``place`` are a family there, named by its
+    smallest code.  The last word names the product and must agree.
+
+    Common buyers are found per family and account, so the work follows what accounts
+    really bought together, not the buyers of every pair.
     """
     words = F.filter(F.split("description", r"\s+"), lambda word: word != "")
-    variants = (
+    # Arrays compare nulls as equal, so the left-out word matches itself.
+    family = Window.partitionBy("place", F.transform("words", lambda word, n: F.when(n != F.col("place"), word)))
+    members = (
         buyers.filter(F.col("description").isNotNull())
         .groupBy("stock_code")
         .agg(F.max("description").alias("description"), F.count_distinct("customer_id").alias("buyers"))
@@ -272,25 +277,33 @@ def sibling_product_reach(buyers: DataFrame) -> DataFrame:
         .select("stock_code", "buyers", "words", F.posexplode("words").alias("place", "word"))
         .filter(F.col("place") < F.size("words") - 1)
         .select(
+            "place",
+            F.min("stock_code").over(family).alias("family"),
             "stock_code",
-            "buyers",
             "word",
-            "place",
-            F.transform("words", lambda word, n: F.when(n != F.col("place"), word)).alias("others"),
+            "buyers",
+            (F.min("word").over(family) < F.max("word").over(family)).alias("has_siblings"),
         )
+        .filter("has_siblings")
+        .drop("has_siblings")
     )
-    first = variants.toDF("code_a", "buyers_a", "word_a", "place", "others")
-    second = variants.toDF("code_b", "buyers_b", "word_b", "place", "others")
-    # Arrays compare nulls as equal, so the left-out word matches itself.
-    pairs = first.join(second, ["place", "others"]).filter("code_a < code_b AND word_a <> word_b")
-    bought_a = buyers.select(F.col("stock_code").alias("code_a"), "customer_id")
-    bought_b = buyers.select(F.col("stock_code").alias("code_b"), "customer_id")
+    siblings = "code_a < code_b AND word_a <> word_b"
+    first = members.toDF("place", "family", "code_a", "word_a", "buyers_a")
+    second = members.toDF("place", "family", "code_b", "word_b", "buyers_b")
+    pairs = first.join(second, ["place", "family"]).filter(siblings)
+    bought = members.join(buyers.select("stock_code", "customer_id"), "stock_code").select(
+        "place", "family", "customer_id", "stock_code", "word"
+    )
+    bought_a = bought.toDF("place", "family", "customer_id", "code_a", "word_a")
+    bought_b = bought.toDF("place", "family", "customer_id", "code_b", "word_b")
+    # A pair has one place and family.  Grouping by these too counts accounts where the
+    # join has brought them together.
     both = (
-        pairs.select("code_a", "code_b")
-        .join(bought_a, "code_a")
-        .join(bought_b, ["code_b", "customer_id"])
-        .groupBy("code_a", "code_b")
+        bought_a.join(bought_b, ["place", "family", "customer_id"])
+        .filter(siblings)
+        .groupBy("place", "family", "code_a", "code_b")
         .agg(F.count_distinct("customer_id").alias("buyers_both"))
+        .select("code_a", "code_b", "buyers_both")
     )
     return pairs.join(both, ["code_a", "code_b"], "left").select(
         "code_a", "code_b", "word_a", "word_b", "buyers_a", "buyers_b", F.coalesce("buyers_both", F.lit(0)).alias("buyers_both")

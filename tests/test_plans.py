@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tallyspark.operators import audit, cleaning, invoices
+from tallyspark.operators import audit, cleaning, invoices, products
 from tallyspark.plans import jobs
 from tallyspark.sources.tables import read_invoice_lines
 
@@ -122,3 +122,51 @@ def test_copies_across_extracts_are_found_with_one_shuffle_of_the_lines(spark, s
     plan = executed_plan(jobs.cross_extract_duplicates(spark, small)).split("Initial Plan")[0]
     by_line = [part for part in plan.splitlines() if "Exchange hashpartitioning(" in part and "invoice_no" in part]
     assert len(by_line) == 1
+
+
+def joined_rows(df) -> int:
+    """Rows that all joins of ``df`` made when it last ran."""
+    rows, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif name.endswith("JoinExec"):
+            rows += node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return rows
+
+
+def test_sibling_products_cost_their_buyers_and_common_buyers_alone(spark):
+    colours, own = 30, 20
+    # Account 0 buys every colour, the others one each.
+    buyers = spark.createDataFrame(
+        [(f"{10000 + c}", f"COLOUR{c} CUP", n and c * own + n) for c in range(colours) for n in range(own + 1)],
+        "stock_code string, description string, customer_id bigint",
+    )
+    found = products.sibling_product_reach(buyers)
+    rows = found.collect()
+    assert len(rows) == colours * (colours - 1) // 2 and {row.buyers_both for row in rows} == {1}
+    # A pair is formed, has one common buyer, and is joined with their number.
+    assert joined_rows(found) <= 3 * len(rows) + colours * (own + 1)
+
+
+def test_sibling_products_with_odd_rows(spark):
+    buyers = spark.createDataFrame(
+        [
+            ("1", "RED  TIN CUP", 1), ("1", "RED  TIN CUP", 1), ("1", "RED  TIN CUP", 2), ("1", "RED  TIN CUP", None),
+            ("2", "BLUE TIN CUP", 1), ("2", "BLUE TIN CUP", None), ("2", None, 2),
+            ("3", "RED TIN CUP", 1), ("4", "RED OLD CUP", 2), ("5", None, 1), ("6", "", 1), (None, "PINK TIN CUP", 1),
+        ],
+        "stock_code string, description string, customer_id bigint",
+    )
+    assert sorted(tuple(row) for row in products.sibling_product_reach(buyers).collect()) == [
+        ("1", "2", "RED", "BLUE", 2, 1, 2),
+        ("1", "4", "TIN", "OLD", 2, 1, 1),
+        ("2", "3", "BLUE", "RED", 1, 1, 1),
+        ("3", "4", "TIN", "OLD", 1, 1, 0),
+    ]
