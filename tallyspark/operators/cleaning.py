@@ -21,7 +21,7 @@ does not grow with the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import line_revenue, to_price
@@ -30,6 +30,7 @@ from tallyspark.functions.text import normalize_code, strip_edges
 from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.operators.rules import RuleSet
 from tallyspark.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
+from tallyspark.sources.sinks import write_stage
 
 # Removal steps in the order they are applied; a removed row is charged to
 # the first step that removes it.
@@ -75,10 +76,28 @@ def deal_lines(df: DataFrame, *keys: str, lines: int | None = None) -> DataFrame
     return df.repartition(tasks, *keys) if grown else df.repartition(*keys)
 
 
-def deal_copies(df: DataFrame) -> DataFrame:
-    """Rows dealt so that all copies of a line meet in one task."""
-    # Not by price: Spark groups 0.0 with -0.0, but deals them apart.
-    return deal_lines(df, *(column for column in SOURCE_COLUMNS if column != "unit_price"))
+# Not the price: Spark groups 0.0 with -0.0, but deals them apart.
+DEAL_COLUMNS = [column for column in SOURCE_COLUMNS if column != "unit_price"]
+
+
+def deal_copies(df: DataFrame, lines: int | None = None) -> DataFrame:
+    """Rows dealt so that all copies of a line meet in one task; ``lines`` as in ``deal_lines``."""
+    return deal_lines(df, *DEAL_COLUMNS, lines=lines)
+
+
+def line_hash() -> Column:
+    """A number that is equal for copies of a line, and seldom for other lines."""
+    return F.xxhash64(*DEAL_COLUMNS)
+
+
+def shared_hashes(old: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """``hash`` of each ``old`` line that may be among ``lines``, written to ``path``.
+
+    Only hashes are shuffled.  As they are written, Spark knows how many there are, and
+    brings a few of them to the lines instead of shuffling these.
+    """
+    old, lines = (df.select(line_hash().alias("hash")) for df in (old, lines))
+    return write_stage(old.join(lines, "hash", "left_semi"), path)
 
 
 def _grouped(dealt: DataFrame) -> DataFrame:

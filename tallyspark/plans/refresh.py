@@ -3,6 +3,7 @@
 State under ``state_dir``:
 
 * ``arrived/run=R/`` -- clean lines of the extracts that run R applies;
+* ``met/run=R/`` -- hashes of stored lines that may be among those;
 * ``lines/run=R/invoice_month=M/`` -- kept, de-duplicated normalised lines
   first seen by run R;
 * ``votes/run=R/``                -- kept lines per (code, description) after run R;
@@ -35,6 +36,8 @@ from tallyspark.functions.months import in_months, months_in
 from tallyspark.operators.cleaning import (
     description_votes,
     enrich,
+    line_hash,
+    shared_hashes,
     standardize_descriptions,
     stats_from_votes,
     surviving_lines,
@@ -98,6 +101,19 @@ def _state(spark: SparkSession, state_dir: str, name: str, run: int, schema: T.S
     return spark.read.schema(schema).parquet(os.path.join(state_dir, name, f"run={run}"))
 
 
+def lines_not_in(old: DataFrame, lines: DataFrame, met_dir: str) -> DataFrame:
+    """The ``lines`` without those that are also among the ``old`` ones.
+
+    Only lines whose hash is on both sides are compared whole, so the others are not
+    shuffled.  These hashes are written to ``met_dir``.
+    """
+    met = shared_hashes(old, lines, met_dir)
+    is_met = line_hash() == met["hash"]
+    maybe, maybe_old = lines.join(met, is_met, "left_semi"), old.join(met, is_met, "left_semi")
+    same = [maybe[c].eqNullSafe(maybe_old[c]) for c in SOURCE_COLUMNS]
+    return lines.join(met, is_met, "left_anti").unionByName(maybe.join(maybe_old, same, "left_anti"))
+
+
 def refresh(
     lines: DataFrame,
     extracts: DataFrame,
@@ -136,8 +152,7 @@ def refresh(
         # Only months the new lines fall in can hold their duplicates, so the
         # old lines are read with partition pruning on those months.
         old = _lines(spark, state_dir, manifest["line_runs"], months_in(candidates))
-        keys = SOURCE_COLUMNS + ["invoice_month"]
-        fresh = candidates.join(old, [candidates[c].eqNullSafe(old[c]) for c in keys], "left_anti")
+        fresh = lines_not_in(old, candidates, os.path.join(state_dir, "met", f"run={run}"))
     laid_out(fresh, ["invoice_month"], ["customer_id", "invoice_date"]).write.mode("overwrite").partitionBy(
         "invoice_month"
     ).parquet(os.path.join(state_dir, "lines", f"run={run}"))
